@@ -1 +1,81 @@
-"""sinks."""
+"""Writers: message topics, post files, CSV exports and snapshot tables.
+
+Every writer is a plain DataFrame write, so Spark's job commit protocol makes
+each write all-or-nothing and a retried task cannot leave half a file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def publish_messages(df: DataFrame, target: str, *, fmt: str = "parquet", options: dict | None = None, mode: str = "append") -> None:
+    """Publish ``(topic, value)`` rows as messages.
+
+    With ``fmt='kafka'`` each row goes to its ``topic`` through the Kafka
+    connector (``options`` carries ``kafka.bootstrap.servers``); ``target``
+    is then unused.  Any file format instead lands the messages under
+    ``target`` grouped into one folder per topic.
+    """
+    out = df.select("topic", F.col("value").cast("string").alias("value"), *[c for c in df.columns if c not in ("topic", "value")])
+    if fmt == "kafka":
+        w = out.select("topic", F.col("value").cast("binary").alias("value")).write.format("kafka")
+        for k, v in (options or {}).items():
+            w = w.option(k, v)
+        w.save()
+        return
+    w = out.write.mode(mode).partitionBy("topic").format(fmt)
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
+    w.save(target)
+
+
+def append_tsv(df: DataFrame, path: str, username: str = "username", tweet: str = "tweet") -> None:
+    """Append ``username TAB tweet`` lines: no header, no quoting, edge spaces kept."""
+    (
+        df.select(username, tweet)
+        .write.mode("append")
+        .option("sep", "\t")
+        .option("quote", "")
+        .option("escape", "")
+        .option("header", "false")
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+
+
+def csv_options() -> dict[str, str]:
+    """CSV options that survive a round trip: every value quoted, quotes doubled,
+    edge spaces and newlines kept, a header and no index column."""
+    return {
+        "header": "true",
+        "quoteAll": "true",
+        "escape": '"',
+        "nullValue": "",
+        "emptyValue": '""',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "multiLine": "true",
+        "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    }
+
+
+def overwrite_csv(df: DataFrame, path: str) -> None:
+    w = df.write.mode("overwrite")
+    for k, v in csv_options().items():
+        w = w.option(k, v)
+    w.csv(path)
+
+
+def read_csv_export(spark, path: str, schema: str) -> DataFrame:
+    r = spark.read.schema(schema)
+    for k, v in csv_options().items():
+        r = r.option(k, v)
+    return r.csv(path)
