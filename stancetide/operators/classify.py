@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from stancetide.functions.labels import LABELS, argmax_label, baseline_label, softmax
 from stancetide.functions.text import clean_text
+from stancetide.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ def score_posts(df: DataFrame, model: TextModel, text: str = "tweet", *, keep_cl
     hashtags and non-letters removed); an empty cleaned text is still scored.
     A null text gives null scores and a null label.
     """
+    ship_package(df.sparkSession)
     src = clean_text(text) if model.preprocess else F.col(text)
     staged = df.withColumn("clean", src)
     # Logits land in their own column first: a Python UDF cannot sit inside

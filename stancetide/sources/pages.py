@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancetide.functions.text import flatten_lines
+from stancetide.session import ship_package
 
 # Selectors of the page layout: (attribute, value) pairs.
 CONTAINER = ("data-testid", "tweet")
@@ -198,6 +199,8 @@ def _spread(pages: DataFrame) -> DataFrame:
     A large scan already has that many splits and is left alone; a small
     table stored in one row group would otherwise parse in a single task.
     """
+    if pages.isStreaming:
+        return pages
     spark = pages.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
@@ -213,6 +216,7 @@ def extract_posts(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     (page metadata such as ``url``) are carried through the parse, so no join
     back to the pages is needed.
     """
+    ship_package(pages.sparkSession)
     keep = tuple(keep)
     extra = ", ".join(f"`{k}` {pages.schema[k].dataType.simpleString()}" for k in keep)
     schema = POSTS_SCHEMA + (", " + extra if extra else "")
@@ -222,6 +226,7 @@ def extract_posts(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def extraction_stats(pages: DataFrame) -> DataFrame:
     """Per page: post containers, extracted posts and other articles."""
+    ship_package(pages.sparkSession)
     return _spread(pages.select("page_id", "html")).mapInPandas(_stats_batches, STATS_SCHEMA)
 
 
