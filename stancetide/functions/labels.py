@@ -43,7 +43,7 @@ def argmax_label(scores: Column | str, labels: tuple[str, ...] = LABELS) -> Colu
     """Label of the highest score; the first of equal maxima wins."""
     s = F.col(scores) if isinstance(scores, str) else scores
     pos = F.array_position(s, F.array_max(s)).cast("int")
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), pos)
+    return F.when(s.isNotNull() & (pos > 0), F.element_at(F.array(*[F.lit(x) for x in labels]), pos))
 
 
 def normalized_rating(rating: Column | str) -> Column:
