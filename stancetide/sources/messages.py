@@ -104,12 +104,18 @@ def message_stream(spark: SparkSession, source: str, *, fmt: str = "parquet", op
     return reader.schema(schema).load(source)
 
 
-def landed_copy_guard(stream: DataFrame, delay: str) -> DataFrame:
+def landed_copy_guard(stream: DataFrame, delay: str, on: str = "arrival") -> DataFrame:
     """Drop landed copies of a record on a stream.
 
-    State per key is kept until the event-time watermark passes the record's
-    timestamp plus ``delay``, so state stays bounded; copies that land further
-    apart than ``delay`` would each pass.
+    State per key lives until the watermark passes it by ``delay``, so it
+    stays bounded however long the stream runs.  With ``on='arrival'`` the
+    watermark follows arrival (micro-batch) time: copies that land within
+    ``delay`` of each other collapse and no record is ever late, so results do
+    not depend on the order in which records arrive.  With ``on='event'`` it
+    follows the record timestamp, for jobs that are event-time by nature;
+    records older than the watermark are then dropped as late.
     """
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-
+    if on == "event":
+        return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    arrived = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", delay)
+    return arrived.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_arrival")

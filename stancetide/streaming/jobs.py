@@ -12,8 +12,10 @@ Exactly-once output comes from two mechanisms:
   partition overwrite, so a replayed batch replaces its own rows.
 
 Landed copies of a record are dropped with ``dropDuplicatesWithinWatermark``
-on ``(topic, partition, offset)``; state per key lives until the event-time
-watermark passes, so it stays bounded however long the stream runs.
+on ``(topic, partition, offset)``, watermarked on arrival time: state stays
+bounded however long the stream runs, and no record is ever dropped as late,
+so totals do not depend on arrival order.  Event-time jobs (hourly windows,
+repost removal) watermark on the record time instead.
 
 ``run`` drives a query with an ``availableNow`` trigger (process everything
 present, then stop), which is how scheduled jobs and the checks use it; a
@@ -34,9 +36,9 @@ from stancetide.operators.classify import TextModel, score_posts
 from stancetide.operators.popularity import pair_sides, with_share
 from stancetide.sources.messages import RECORD_KEY, decode_messages, landed_copy_guard
 
-# Event-time delay that bounds de-duplication state.  Copies of a record land
-# together; late records are created at most two days before their neighbours.
-COPY_DELAY = "3 days"
+# How far apart in arrival time two landed copies of a record may be and still
+# collapse; it bounds the de-duplication state to one day of arrivals.
+COPY_DELAY = "1 day"
 
 
 def run(writer: DataStreamWriter, available_now: bool = True) -> StreamingQuery:
@@ -60,9 +62,9 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def decoded_stream(messages: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+def decoded_stream(messages: DataFrame, delay: str = COPY_DELAY, on: str = "arrival") -> DataFrame:
     """Records once each, decoded, with validity; subject from the topic."""
-    guarded = landed_copy_guard(messages, delay)
+    guarded = landed_copy_guard(messages, delay, on)
     return decode_messages(guarded).withColumn("valid", is_valid_post("username", "tweet"))
 
 
@@ -113,7 +115,7 @@ def stream_unique_posts(messages: DataFrame, out: str, delay: str = "1 day") ->
     """Drop repeated posts: keep the first copy of each (subject, username,
     tweet) seen within ``delay`` of event time; write the rest to ``out/unique``.
     The same event-time watermark bounds both landed-copy and repost state."""
-    posts = decoded_stream(messages, delay).where("valid")
+    posts = decoded_stream(messages, delay, on="event").where("valid")
     uniq = posts.dropDuplicatesWithinWatermark(["subject", "username", "tweet"])
     cols = ["topic", "partition", "offset", "subject", "ts", "username", "tweet"]
     run(uniq.select(*cols).writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/unique").option("path", f"{out}/unique"))
@@ -124,7 +126,7 @@ def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours
     """Posts per subject in hourly event-time windows; a window is written once
     the watermark passes its end plus ``lateness``, and later data is dropped.
     The watermark is the one on record time that also bounds landed copies."""
-    posts = decoded_stream(messages, lateness).where("valid")
+    posts = decoded_stream(messages, lateness, on="event").where("valid")
     counts = posts.groupBy("subject", F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("posts"))
     flat = counts.select("subject", F.col("window.start").alias("hour"), F.col("window.end").alias("hour_end"), "posts")
     run(flat.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out}/_checkpoints/hourly").option("path", f"{out}/hourly"))
