@@ -58,3 +58,31 @@ def softmax_argmax_logits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_p")[2].alias("p_positive"),
         argmax_label(F.col("_p"), LABELS).alias("label"),
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------------------
+
+LINEAR_PREDICTIONS_SQL = """
+SELECT id, score, CASE WHEN score IS NULL THEN NULL WHEN score > 0 THEN 1 ELSE 0 END AS prediction FROM (
+    SELECT id, CASE WHEN features IS NOT NULL AND len(features) >= 8
+                         AND NOT list_bool_or([isnan(x) FOR x IN features[1:8]]) THEN
+               0.1 + CAST(features[1] AS DOUBLE) * 0.5 + CAST(features[2] AS DOUBLE) * -0.25 + CAST(features[3] AS DOUBLE) * 1.0
+                   + CAST(features[4] AS DOUBLE) * 0.0 + CAST(features[5] AS DOUBLE) * 0.75 + CAST(features[6] AS DOUBLE) * -0.5
+                   + CAST(features[7] AS DOUBLE) * 0.25 + CAST(features[8] AS DOUBLE) * -1.0 END AS score
+    FROM feature_rows)
+"""
+
+LOGIT_LABELS_SQL = """
+WITH l AS (
+    SELECT id, CAST(features[1] AS DOUBLE) AS a, CAST(features[2] AS DOUBLE) AS b, CAST(features[3] AS DOUBLE) AS c,
+           features IS NOT NULL AND len(features) >= 3 AND NOT list_bool_or([isnan(x) FOR x IN features[1:3]]) AS ok
+    FROM feature_rows
+), e AS (
+    SELECT id, ok, exp(a - greatest(a, b, c)) AS ea, exp(b - greatest(a, b, c)) AS eb, exp(c - greatest(a, b, c)) AS ec FROM l
+), p AS (
+    SELECT id, ok, ea / (ea + eb + ec) AS pn, eb / (ea + eb + ec) AS pu, ec / (ea + eb + ec) AS pp FROM e
+)
+SELECT id, CASE WHEN ok THEN pn END AS p_negative, CASE WHEN ok THEN pu END AS p_neutral, CASE WHEN ok THEN pp END AS p_positive,
+       CASE WHEN NOT ok THEN NULL WHEN pn >= pu AND pn >= pp THEN 'Negative' WHEN pu >= pp THEN 'Neutral' ELSE 'Positive' END AS label
+FROM p
+"""

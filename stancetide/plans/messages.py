@@ -371,3 +371,207 @@ def model_polarity_totals(spark: SparkSession, tables_dir: str, model: TextModel
         F.count(F.lit(1)).alias("posts"),
     )
 
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------------------
+
+# Every message record once, decoded, with subject, validity and baseline label.
+RECORDS_CTE_SQL = """
+WITH rec AS (
+    SELECT topic, "partition", "offset", any_value("timestamp") AS ts, any_value(value) AS value, count(*) AS landed
+    FROM post_messages GROUP BY topic, "partition", "offset"
+), txt AS (
+    SELECT *, decode(value) AS v FROM rec
+), js AS (
+    SELECT *, CASE WHEN json_valid(v) THEN v END AS jv FROM txt
+), obj AS (
+    SELECT *, CASE WHEN json_type(jv) = 'OBJECT' THEN jv END AS o FROM js
+), dec AS (
+    SELECT topic, "partition", "offset", ts, value, v, landed,
+           regexp_replace(topic, '_posts$', '') AS subject,
+           json_extract_string(o, '$.username') AS username,
+           json_extract_string(o, '$.tweet') AS tweet,
+           o IS NOT NULL AS is_object
+    FROM obj
+), recs AS (
+    SELECT *, coalesce(length(username) > 0 AND length(tweet) > 0, false) AS valid,
+           CASE WHEN substr(md5('42:' || topic || ':' || "partition" || ':' || "offset"), 8, 1)
+                     IN ('1', '3', '5', '7', '9', 'b', 'd', 'f') THEN 'Positive' ELSE 'Negative' END AS label
+    FROM dec
+), posts AS (
+    SELECT * FROM recs WHERE valid
+)
+"""
+
+POSTS_PER_LABEL_SQL = RECORDS_CTE_SQL + """
+SELECT subject, label, count(*) AS posts FROM posts GROUP BY subject, label
+"""
+
+BASELINE_LABELS_SQL = RECORDS_CTE_SQL + """
+SELECT topic, "partition", "offset", subject, label FROM posts
+"""
+
+DECODED_RECORDS_SQL = RECORDS_CTE_SQL + """
+SELECT topic, "partition", "offset", subject, ts, username, tweet FROM recs
+"""
+
+RECORDS_WITH_USER_AND_TEXT_SQL = RECORDS_CTE_SQL + """
+SELECT topic, "partition", "offset", username, tweet FROM recs WHERE username IS NOT NULL AND tweet IS NOT NULL
+"""
+
+QUARANTINE_REASONS_SQL = RECORDS_CTE_SQL + """
+SELECT topic, "partition", "offset", username, tweet, reason IS NULL AS ok, reason FROM (
+    SELECT *, CASE WHEN value IS NULL THEN 'no_value'
+                   WHEN NOT is_object THEN 'bad_json'
+                   WHEN coalesce(length(username), 0) = 0 THEN 'no_username'
+                   WHEN coalesce(length(tweet), 0) = 0 THEN 'no_tweet' END AS reason
+    FROM recs)
+"""
+
+OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "offset") AS present,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS copies
+FROM post_messages GROUP BY topic, "partition"
+"""
+
+HOURLY_TRAFFIC_SQL = RECORDS_CTE_SQL + """
+SELECT topic, date_trunc('hour', ts) AS hour, count(*) AS records, count(*) FILTER (WHERE valid) AS valid,
+       count(*) FILTER (WHERE landed > 1) AS landed_twice
+FROM recs GROUP BY topic, date_trunc('hour', ts)
+"""
+
+DAILY_VOLUME_SQL = RECORDS_CTE_SQL + """
+SELECT subject, CAST(ts AS DATE) AS day, count(*) AS records, count(*) FILTER (WHERE valid) AS valid,
+       count(DISTINCT CASE WHEN valid THEN username END) AS posters
+FROM recs GROUP BY subject, CAST(ts AS DATE)
+"""
+
+LATE_ARRIVALS_SQL = RECORDS_CTE_SQL + """
+SELECT topic, "partition", "offset", ts, CAST((epoch_us(newest) - epoch_us(ts)) // 1000000 AS BIGINT) AS lag_seconds
+FROM (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM recs)
+WHERE epoch_us(newest) - epoch_us(ts) > 3600000000
+"""
+
+TOP_ACCOUNTS_SQL = RECORDS_CTE_SQL + """
+SELECT subject, rank, username, posts, posts / subject_posts AS share FROM (
+    SELECT subject, username, posts, sum(posts) OVER (PARTITION BY subject) AS subject_posts,
+           CAST(row_number() OVER (PARTITION BY subject ORDER BY posts DESC, username COLLATE "binary" ASC) AS INTEGER) AS rank
+    FROM (SELECT subject, username, count(*) AS posts FROM posts GROUP BY subject, username))
+WHERE rank <= 5
+"""
+
+REPEATED_TEXTS_SQL = RECORDS_CTE_SQL + """
+SELECT subject, rank, tweet, copies, users FROM (
+    SELECT subject, tweet, copies, users,
+           CAST(row_number() OVER (PARTITION BY subject ORDER BY copies DESC, tweet COLLATE "binary" ASC) AS INTEGER) AS rank
+    FROM (SELECT subject, tweet, count(*) AS copies, count(DISTINCT username) AS users FROM posts GROUP BY subject, tweet))
+WHERE rank <= 10
+"""
+
+DISTINCT_POSTS_SQL = RECORDS_CTE_SQL + """
+SELECT subject, username, tweet, count(*) AS copies, min(ts) AS first_ts,
+       arg_min("partition", (ts, "partition", "offset")) AS first_partition,
+       arg_min("offset", (ts, "partition", "offset")) AS first_offset
+FROM posts GROUP BY subject, username, tweet
+"""
+
+UNIQUE_POST_LABELS_SQL = RECORDS_CTE_SQL + """
+SELECT subject, count(*) FILTER (WHERE rep_label = 'Positive') AS positive,
+       count(*) FILTER (WHERE rep_label = 'Negative') AS negative,
+       sum(copies) AS posts, count(*) AS unique_posts
+FROM (SELECT subject, count(*) AS copies, arg_min(label, (ts, "partition", "offset")) AS rep_label
+      FROM posts GROUP BY subject, username, tweet)
+GROUP BY subject
+"""
+
+FIRST_POSTS_SQL = RECORDS_CTE_SQL + """
+SELECT subject, rank, "partition", "offset", username, tweet FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY subject ORDER BY ts, "partition", "offset") AS INTEGER) AS rank FROM posts)
+WHERE rank <= 5
+"""
+
+HOURLY_TOTALS_SQL = RECORDS_CTE_SQL + """
+SELECT subject, hour, new_positive, new_negative,
+       sum(new_positive) OVER (PARTITION BY subject ORDER BY hour) AS positive,
+       sum(new_negative) OVER (PARTITION BY subject ORDER BY hour) AS negative
+FROM (SELECT subject, date_trunc('hour', ts) AS hour,
+             count(*) FILTER (WHERE label = 'Positive') AS new_positive,
+             count(*) FILTER (WHERE label = 'Negative') AS new_negative
+      FROM posts GROUP BY subject, date_trunc('hour', ts))
+"""
+
+CONTEST_LEADERS_SQL = RECORDS_CTE_SQL + """
+, totals AS (
+    SELECT subject, count(*) FILTER (WHERE label = 'Positive') AS pos, count(*) FILTER (WHERE label = 'Negative') AS neg
+    FROM posts GROUP BY subject
+), paired AS (
+    SELECT c.contest_id, c.subject_a, c.subject_b,
+           coalesce(a.pos, 0) + coalesce(b.neg, 0) AS favour_a,
+           coalesce(a.pos, 0) + coalesce(a.neg, 0) + coalesce(b.pos, 0) + coalesce(b.neg, 0) AS total
+    FROM contests c LEFT JOIN totals a ON a.subject = c.subject_a LEFT JOIN totals b ON b.subject = c.subject_b
+), shared AS (
+    SELECT *, CAST(floor(CAST(CAST(CAST(favour_a AS FLOAT) / CAST(total AS FLOAT) AS FLOAT) * CAST(100 AS FLOAT) AS FLOAT)) AS INTEGER) AS share_a
+    FROM paired WHERE total > 0
+)
+SELECT contest_id, favour_a, total, share_a, 100 - share_a AS share_b,
+       CASE WHEN share_a > 50 THEN subject_a WHEN share_a < 50 THEN subject_b END AS leader
+FROM shared
+"""
+
+DAILY_SHARES_SQL = RECORDS_CTE_SQL + """
+, daily AS (
+    SELECT subject, CAST(ts AS DATE) AS day, count(*) FILTER (WHERE label = 'Positive') AS pos,
+           count(*) FILTER (WHERE label = 'Negative') AS neg
+    FROM posts GROUP BY subject, CAST(ts AS DATE)
+), days AS (
+    SELECT c.contest_id, d.day FROM contests c JOIN daily d ON d.subject IN (c.subject_a, c.subject_b)
+    GROUP BY c.contest_id, d.day
+), cum AS (
+    SELECT x.contest_id, x.day,
+           (SELECT coalesce(sum(pos), 0) FROM daily WHERE subject = c.subject_a AND day <= x.day) AS pos_a,
+           (SELECT coalesce(sum(neg), 0) FROM daily WHERE subject = c.subject_a AND day <= x.day) AS neg_a,
+           (SELECT coalesce(sum(pos), 0) FROM daily WHERE subject = c.subject_b AND day <= x.day) AS pos_b,
+           (SELECT coalesce(sum(neg), 0) FROM daily WHERE subject = c.subject_b AND day <= x.day) AS neg_b
+    FROM days x JOIN contests c USING (contest_id)
+)
+SELECT contest_id, day, favour_a, total, share_a, 100 - share_a AS share_b FROM (
+    SELECT contest_id, day, pos_a + neg_b AS favour_a, pos_a + neg_a + pos_b + neg_b AS total,
+           CAST(floor(CAST(CAST(CAST(pos_a + neg_b AS FLOAT) / CAST(pos_a + neg_a + pos_b + neg_b AS FLOAT) AS FLOAT) * CAST(100 AS FLOAT) AS FLOAT)) AS INTEGER) AS share_a
+    FROM cum WHERE pos_a + neg_a + pos_b + neg_b > 0)
+"""
+
+DAILY_SNAPSHOTS_SQL = RECORDS_CTE_SQL + """
+SELECT subject, day,
+       sum(pos) OVER (PARTITION BY subject ORDER BY day) AS positive,
+       sum(neg) OVER (PARTITION BY subject ORDER BY day) AS negative
+FROM (SELECT subject, CAST(ts AS DATE) AS day,
+             count(*) FILTER (WHERE valid AND label = 'Positive') AS pos,
+             count(*) FILTER (WHERE valid AND label = 'Negative') AS neg
+      FROM recs GROUP BY subject, CAST(ts AS DATE))
+"""
+
+EMPTY_CLEAN_TEXTS_SQL = RECORDS_CTE_SQL + """
+SELECT subject, count(*) AS posts, count(*) FILTER (WHERE clean = '') AS empty,
+       count(*) FILTER (WHERE clean = '') / count(*) AS empty_rate
+FROM (SELECT subject,
+             trim(lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(tweet,
+                 'http[^\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+', '', 'g'),
+                 '@[\\p{L}\\p{N}_]+', '', 'g'), '#[\\p{L}\\p{N}_]+', '', 'g'),
+                 '[^A-Za-z\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]', '', 'g'),
+                 '[\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+', ' ', 'g'))) AS clean
+      FROM posts)
+GROUP BY subject
+"""
+
+CLEAN_TEXTS_SQL = RECORDS_CTE_SQL + """
+SELECT topic, "partition", "offset",
+       trim(lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(tweet,
+           'http[^\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+', '', 'g'),
+           '@[\\p{L}\\p{N}_]+', '', 'g'), '#[\\p{L}\\p{N}_]+', '', 'g'),
+           '[^A-Za-z\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]', '', 'g'),
+           '[\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+', ' ', 'g'))) AS clean
+FROM recs WHERE tweet IS NOT NULL
+"""

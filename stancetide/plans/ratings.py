@@ -71,3 +71,49 @@ def clean_text_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = read_table(spark, tables_dir, RATED_TABLE)
     stages = clean_stages("tweet")
     return r.select("rating_id", *[c.alias(n) for n, c in stages.items()])
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------------------
+
+# Ratings read with edge whitespace removed and case ignored.
+_RATINGS_CTE_SQL = """
+WITH r AS (
+    SELECT *, lower(regexp_replace(rating, '^[\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+|[\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+$', '', 'g')) AS rated,
+           CASE WHEN substr(md5('42:' || rating_id), 8, 1) IN ('1', '3', '5', '7', '9', 'b', 'd', 'f')
+                THEN 'positive' ELSE 'negative' END AS baseline
+    FROM rated_posts
+)
+"""
+
+RATING_COUNTS_SQL = _RATINGS_CTE_SQL + """
+SELECT subject, count(*) FILTER (WHERE rated = 'positive') AS positive, count(*) FILTER (WHERE rated = 'negative') AS negative,
+       count(*) FILTER (WHERE rated = 'neutral') AS neutral,
+       count(*) FILTER (WHERE rated NOT IN ('positive', 'negative', 'neutral')) AS other,
+       count(*) FILTER (WHERE rated IS NULL) AS unrated
+FROM r GROUP BY subject
+"""
+
+BASELINE_AGREEMENT_SQL = _RATINGS_CTE_SQL + """
+SELECT subject, count(*) AS rated, count(*) FILTER (WHERE rated = baseline) AS agree,
+       count(*) FILTER (WHERE rated = baseline) / count(*) AS accuracy
+FROM r WHERE rated IN ('positive', 'negative', 'neutral') GROUP BY subject
+"""
+
+RATED_VS_BASELINE_SHARES_SQL = _RATINGS_CTE_SQL + """
+, s AS (
+    SELECT subject, count(*) FILTER (WHERE rated = 'positive') AS rp, count(*) FILTER (WHERE rated = 'negative') AS rn,
+           count(*) FILTER (WHERE baseline = 'positive') AS bp, count(*) FILTER (WHERE baseline = 'negative') AS bn
+    FROM r GROUP BY subject
+), j AS (
+    SELECT c.contest_id,
+           coalesce(a.rp, 0) AS rpa, coalesce(a.rn, 0) AS rna, coalesce(b.rp, 0) AS rpb, coalesce(b.rn, 0) AS rnb,
+           coalesce(a.bp, 0) AS bpa, coalesce(a.bn, 0) AS bna, coalesce(b.bp, 0) AS bpb, coalesce(b.bn, 0) AS bnb
+    FROM contests c LEFT JOIN s a ON a.subject = c.subject_a LEFT JOIN s b ON b.subject = c.subject_b
+), shares AS (
+    SELECT contest_id,
+           CASE WHEN rpa + rna + rpb + rnb > 0 THEN CAST(floor(CAST(CAST(CAST(rpa + rnb AS FLOAT) / CAST(rpa + rna + rpb + rnb AS FLOAT) AS FLOAT) * CAST(100 AS FLOAT) AS FLOAT)) AS INTEGER) END AS rated_share,
+           CASE WHEN bpa + bna + bpb + bnb > 0 THEN CAST(floor(CAST(CAST(CAST(bpa + bnb AS FLOAT) / CAST(bpa + bna + bpb + bnb AS FLOAT) AS FLOAT) * CAST(100 AS FLOAT) AS FLOAT)) AS INTEGER) END AS baseline_share
+    FROM j
+)
+SELECT contest_id, rated_share, baseline_share, baseline_share - rated_share AS gap FROM shares
+"""
