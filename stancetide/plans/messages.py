@@ -575,3 +575,10 @@ SELECT topic, "partition", "offset",
            '[\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+', ' ', 'g'))) AS clean
 FROM recs WHERE tweet IS NOT NULL
 """
+
+
+def pretrained_scored_posts(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Every valid post scored by the exported pretrained transformer in ``model_dir``."""
+    from stancetide.models.onnx_text import onnx_text_model
+
+    return model_scored_posts(spark, tables_dir, onnx_text_model(model_dir))

@@ -117,3 +117,16 @@ RATED_VS_BASELINE_SHARES_SQL = _RATINGS_CTE_SQL + """
 )
 SELECT contest_id, rated_share, baseline_share, baseline_share - rated_share AS gap FROM shares
 """
+
+
+def model_agreement(spark: SparkSession, tables_dir: str, model) -> DataFrame:
+    """How often a text model agrees with human ratings, per subject and rated
+    class (the pretrained transformer via :func:`stancetide.models.onnx_text.onnx_text_model`)."""
+    from stancetide.operators.classify import score_posts
+
+    r = _rated(spark, tables_dir).where(F.col("rated").isin(POSITIVE, NEGATIVE, NEUTRAL))
+    scored = score_posts(r.select("rating_id", "subject", "tweet", "rated"), model, "tweet")
+    agg = scored.groupBy("subject", F.col("rated").alias("rating")).agg(
+        F.count(F.lit(1)).alias("rated"), F.count_if(F.col("label") == F.col("rated")).alias("agree")
+    )
+    return agg.withColumn("accuracy", F.col("agree") / F.col("rated"))
