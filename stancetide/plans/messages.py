@@ -68,30 +68,18 @@ def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     value and reason, to a quarantine table; return both as one view.
 
     Reasons, first that applies: ``no_value``, ``bad_json`` (not a JSON
-    object), ``no_username``, ``no_tweet``.
+    object), ``no_username``, ``no_tweet``.  Both tables come from one pass
+    over the log: a single write partitioned by outcome, so ``<out>/records/
+    ok=true`` is the posts table and ``<out>/records/ok=false`` the quarantine.
     """
-    from pyspark import StorageLevel
-
     out = out_dir or run_folder(spark, "message_quarantine")
     rec = decoded_records(read_messages(spark, tables_dir), keep_value=True, with_reason=True)
-    rec = rec.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rec.where("ok").select("topic", "partition", "offset", "subject", "ts", "username", "tweet").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/posts")
-        rec.where("not ok").select("topic", "partition", "offset", "ts", "username", "tweet", "value", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/quarantine")
-    finally:
-        rec.unpersist()
-    spark = rec.sparkSession
-    good = spark.read.parquet(f"{out}/posts").select(
-        "topic", "partition", "offset", "username", "tweet", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("reason")
-    )
-    bad = spark.read.parquet(f"{out}/quarantine").select(
-        "topic", "partition", "offset", "username", "tweet", F.lit(False).alias("ok"), "reason"
-    )
-    return good.unionByName(bad)
+    rec = rec.withColumn("value", F.when(~F.col("ok"), F.col("value")))
+    rec.select("topic", "partition", "offset", "subject", "ts", "username", "tweet", "value", "reason", "ok").write.mode(
+        "overwrite"
+    ).partitionBy("ok").parquet(f"{out}/records")
+    written = spark.read.parquet(f"{out}/records")
+    return written.select("topic", "partition", "offset", "username", "tweet", F.col("ok").cast("boolean").alias("ok"), "reason")
 
 
 def cleaned_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

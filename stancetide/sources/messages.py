@@ -30,7 +30,7 @@ MESSAGES_TABLE = "post_messages"
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, MESSAGES_TABLE)
+    return read_table(spark, tables_dir, MESSAGES_TABLE, heavy=True)
 
 
 def decode_messages(messages: DataFrame, *, keep_value: bool = False, with_reason: bool = False) -> DataFrame:
@@ -40,27 +40,42 @@ def decode_messages(messages: DataFrame, *, keep_value: bool = False, with_reaso
     timestamp).  With ``keep_value`` the raw value text is kept; with
     ``with_reason`` the quarantine ``reason`` and ``ok`` flag are added.
     """
-    d = decode_value("value")
-    cols = [
+    base = [
         F.col("topic"),
         F.col("partition"),
         F.col("offset"),
         subject_of_topic("topic").alias("subject"),
         F.col("timestamp").alias("ts"),
-        d["username"].alias("username"),
-        d["tweet"].alias("tweet"),
     ]
+    if not with_reason:
+        # json_tuple parses each value once for both fields; a value that is
+        # not a JSON object gives nulls, as the full decode does.
+        fields = F.json_tuple(value_text("value"), "username", "tweet").alias("username", "tweet")
+        extra = [value_text("value").alias("value")] if keep_value else []
+        return messages.select(*base, *extra, fields).select(
+            "topic", "partition", "offset", "subject", "ts", "username", "tweet", *(["value"] if keep_value else [])
+        )
+    d = decode_value("value")
+    cols = [*base, d["username"].alias("username"), d["tweet"].alias("tweet")]
     if keep_value:
         cols.append(value_text("value").alias("value"))
-    if with_reason:
-        reason = quarantine_reason(F.col("value"), d)
-        cols += [reason.alias("reason"), reason.isNull().alias("ok")]
+    reason = quarantine_reason(F.col("value"), d)
+    cols += [reason.alias("reason"), reason.isNull().alias("ok")]
     return messages.select(*cols)
 
 
 def unique_records(df: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; landed copies collapse."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per ``(topic, partition, offset)``; landed copies collapse.
+
+    Landed copies are exact copies, so de-duplicating on every projected
+    column is the same as on the record key, and lets Spark use a hash
+    aggregate (partial on the map side) instead of sorting all rows.  The
+    subject is derived from the topic after the shuffle, so it is not shuffled.
+    """
+    cols = df.columns
+    if "subject" in cols:
+        return df.drop("subject").distinct().withColumn("subject", subject_of_topic("topic")).select(*cols)
+    return df.distinct()
 
 
 def decoded_records(messages: DataFrame, **kw) -> DataFrame:

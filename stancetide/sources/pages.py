@@ -194,18 +194,10 @@ def _stats_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound: give it at least one partition per core.
+    """Parsing is CPU-bound: give it at least one partition per core."""
+    from stancetide.sources.tables import spread
 
-    A large scan already has that many splits and is left alone; a small
-    table stored in one row group would otherwise parse in a single task.
-    """
-    if pages.isStreaming:
-        return pages
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    return spread(pages)
 
 
 def extract_posts(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -9,10 +9,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy narrow work (JSON decoding, regexes, HTML parsing) at
+    least one partition per core.
+
+    A large table already scans as many splits and is returned unchanged; a
+    small table stored as a single row group would otherwise be decoded by one
+    task while the other cores wait.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, *, heavy: bool = False) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
 
     Parquet scans prune columns and push filters down, so callers select only
-    what they need and let Catalyst narrow the scan.
+    what they need and let Catalyst narrow the scan.  ``heavy`` marks tables
+    whose rows carry expensive per-row work (see :func:`spread`).
     """
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if heavy else df
