@@ -50,32 +50,42 @@ def append_tsv(df: DataFrame, path: str, username: str = "username", tweet: str
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
-
-def csv_options() -> dict[str, str]:
-    """CSV options that survive a round trip: every value quoted, quotes doubled,
-    edge spaces and newlines kept, a header and no index column."""
-    return {
-        "header": "true",
-        "quoteAll": "true",
-        "escape": '"',
-        "nullValue": "",
-        "emptyValue": '""',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "multiLine": "true",
-        "timestampFormat": CSV_TIMESTAMP_FORMAT,
-    }
+# RFC 4180 CSV that survives a round trip: a header and no index column,
+# quotes doubled inside quoted values, values with separators, quotes or
+# newlines quoted, edge spaces kept, null as an empty field and the empty
+# string as "".
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
+}
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
+}
 
 
 def overwrite_csv(df: DataFrame, path: str) -> None:
+    """Replace the CSV output at ``path`` with ``df``."""
     w = df.write.mode("overwrite")
-    for k, v in csv_options().items():
+    for k, v in CSV_WRITE_OPTIONS.items():
         w = w.option(k, v)
     w.csv(path)
 
 
 def read_csv_export(spark, path: str, schema: str) -> DataFrame:
+    """Read a CSV output written by :func:`overwrite_csv` with its schema."""
     r = spark.read.schema(schema)
-    for k, v in csv_options().items():
+    for k, v in CSV_READ_OPTIONS.items():
         r = r.option(k, v)
     return r.csv(path)

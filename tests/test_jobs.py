@@ -191,3 +191,27 @@ def test_stream_snapshot_totals(spark, tables):
             want[r["subject"]][baseline(r["topic"], r["partition"], r["offset"]) == "Negative"] += 1
     got = {r["subject"]: [r["positive"], r["negative"]] for r in streams.stream_sentiment_snapshots(spark, tables).collect()}
     assert got == dict(want)
+
+
+def test_csv_export_round_trip(spark, tables):
+    written = files.offline_tag_posts_csv(spark, tables)
+    computed = files.tagged_exports(spark, tables)
+    assert _rowset(written, computed.columns) == _rowset(computed)
+
+
+def test_ingest_is_append_only(spark, tables, tmp_path):
+    table = str(tmp_path / "posts")
+    first = files.ingest_post_files(spark, tables, table=table).count()
+    again = files.ingest_post_files(spark, tables, table=table).count()
+    assert first == again
+    ids = spark.read.parquet(table).groupBy("post_id").count().where("count > 1").count()
+    assert ids == 0
+
+
+def test_scraped_post_file_round_trip(spark, tables, tmp_path):
+    from stancetide.sources.post_files import read_tsv_posts
+
+    out = str(tmp_path / "scrape")
+    extracted = pages.scrape_pages_to_post_files(spark, tables, out_dir=out)
+    back = read_tsv_posts(spark, f"{out}/post_files")
+    assert _rowset(back, ["username", "tweet"]) == _rowset(extracted, ["username", "tweet"])
