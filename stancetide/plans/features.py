@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from stancetide.functions.labels import LABELS, argmax_label, softmax
 from stancetide.sources.tables import read_table
@@ -44,6 +45,26 @@ def predict_features(
     return scored.withColumn("prediction", F.when(F.col("score").isNotNull(), (F.col("score") > 0).cast("int")))
 
 
+def predict_with_model(rows: DataFrame, load, n_features: int, *, batch_size: int = 1024) -> DataFrame:
+    """Apply any trained model to ``(id, features)`` rows.
+
+    ``load`` returns a function from an ``(n, n_features)`` array to ``n``
+    predictions; it is loaded once per Python worker and fed Arrow batches of
+    ``batch_size`` rows.  The first ``n_features`` values are used; rows that
+    are null, shorter or hold a NaN among them get a null prediction.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+
+    from stancetide.session import ship_package
+
+    ship_package(rows.sparkSession)
+    udf = predict_batch_udf(load, return_type=DoubleType(), batch_size=batch_size, input_tensor_shapes=[[n_features]])
+    head = F.transform(F.slice(F.col("features"), 1, n_features), lambda x: x.cast("double"))
+    usable = rows.where(_usable(F.col("features"), n_features))
+    scored = usable.select("id", udf(head).alias("prediction"))
+    return rows.select("id").join(scored, "id", "left")
+
+
 def softmax_argmax_logits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probabilities and winning label from the first three feature values taken
     as Negative, Neutral and Positive logits."""

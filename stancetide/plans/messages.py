@@ -350,6 +350,22 @@ def model_scored_posts(spark: SparkSession, tables_dir: str, model: TextModel =
     return scored.select("topic", "partition", "offset", "subject", "p_negative", "p_neutral", "p_positive", "label")
 
 
+def hourly_model_totals(spark: SparkSession, tables_dir: str, model: TextModel = DIGEST_STANDIN) -> DataFrame:
+    """New and cumulative Positive/Negative per subject and hour with posts,
+    under a text model; Neutral adds nothing."""
+    scored = score_posts(_posts(spark, tables_dir), model, "tweet").withColumn("hour", utc_hour("ts"))
+    hourly = polarity_totals(scored, ["subject", "hour"]).withColumnsRenamed({"positive": "new_positive", "negative": "new_negative"})
+    cum = cumulate(hourly, ["subject"], "hour", ["new_positive", "new_negative"], prefix="_cum_")
+    return cum.select(
+        "subject",
+        "hour",
+        "new_positive",
+        "new_negative",
+        F.col("_cum_new_positive").cast("long").alias("positive"),
+        F.col("_cum_new_negative").cast("long").alias("negative"),
+    )
+
+
 def model_polarity_totals(spark: SparkSession, tables_dir: str, model: TextModel = DIGEST_STANDIN) -> DataFrame:
     """Support and oppose totals per subject under a text model; Neutral adds nothing."""
     scored = score_posts(_posts(spark, tables_dir), model, "tweet")

@@ -215,3 +215,40 @@ def test_scraped_post_file_round_trip(spark, tables, tmp_path):
     extracted = pages.scrape_pages_to_post_files(spark, tables, out_dir=out)
     back = read_tsv_posts(spark, f"{out}/post_files")
     assert _rowset(back, ["username", "tweet"]) == _rowset(extracted, ["username", "tweet"])
+
+
+def test_generic_model_matches_native_linear(spark, tables):
+    from pyspark.sql import functions as F
+
+    import linear_model
+    from stancetide.plans import features
+
+    spark.sparkContext.addPyFile(linear_model.__file__)
+    rows = spark.read.parquet(f"{tables}/feature_rows.parquet")
+    clean = rows.where(F.col("features").isNotNull() & (F.size("features") >= 8) & ~F.exists(F.slice("features", 1, 8), lambda x: F.isnan(x)))
+    got = features.predict_with_model(clean, linear_model.load, 8)
+    native = features.predict_features(spark, tables).where(F.col("prediction").isNotNull())
+    assert _rowset(got.select("id", F.col("prediction").cast("int").alias("prediction"))) == _rowset(native, ["id", "prediction"])
+
+
+def test_rejected_lines(spark, tables):
+    want = set()
+    for r in rows(tables, "post_files"):
+        if not r["file_name"].endswith(".tsv"):
+            continue
+        parts = r["line"].split("\t", 2)
+        if parts[0] == "":
+            want.add((r["file_name"], r["line_no"], "no_user"))
+        elif len(parts) < 2 or parts[1] == "":
+            want.add((r["file_name"], r["line_no"], "no_text"))
+    got = {(r["file_name"], r["line_no"], r["reason"]) for r in files.rejected_post_lines(spark, tables).collect()}
+    assert got == want
+
+
+def test_hourly_model_totals_end_at_subject_totals(spark, tables):
+    from pyspark.sql import functions as F
+
+    hourly = messages.hourly_model_totals(spark, tables)
+    last = hourly.groupBy("subject").agg(F.max("positive").alias("positive"), F.max("negative").alias("negative"))
+    totals = messages.model_polarity_totals(spark, tables)
+    assert _rowset(last) == _rowset(totals, ["subject", "positive", "negative"])
