@@ -33,7 +33,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stancetide.functions.labels import NEGATIVE, POSITIVE, baseline_label
 from stancetide.functions.messages import is_valid_post
 from stancetide.operators.classify import TextModel, score_posts
-from stancetide.operators.popularity import pair_sides, with_share
+from stancetide.operators.popularity import broadcast_if_small, with_share
 from stancetide.sources.messages import RECORD_KEY, decode_messages, landed_copy_guard
 
 # How far apart in arrival time two landed copies of a record may be and still
@@ -219,7 +219,7 @@ def stream_popularity(messages: DataFrame, contests: DataFrame, out: str) -> str
     sides = contests.select("contest_id", F.col("subject_a").alias("subject"), F.lit("a").alias("side")).unionByName(
         contests.select("contest_id", F.col("subject_b").alias("subject"), F.lit("b").alias("side"))
     )
-    joined = posts.join(F.broadcast(sides), "subject")
+    joined = posts.join(broadcast_if_small(sides), "subject")
     pos, neg, side = F.col("label") == POSITIVE, F.col("label") == NEGATIVE, F.col("side")
     counts = joined.groupBy("contest_id").agg(
         F.count_if(pos & (side == "a")).alias("pos_a"),
