@@ -39,7 +39,10 @@ def builder(app: str = "stancetide", master: str | None = None) -> SparkSession.
     """A session builder with the settings the engine's jobs assume.
 
     UTC session time, adaptive query execution (partition coalescing and
-    skew-join splitting) and Arrow transfer for the few Python steps.
+    skew-join splitting), Arrow transfer for the few Python steps, and the
+    RocksDB state store, so streaming state (landed-copy keys within the
+    de-duplication delay, running totals) lives off the JVM heap and is
+    checkpointed incrementally.
     """
     b = (
         SparkSession.builder.appName(app)
@@ -48,6 +51,11 @@ def builder(app: str = "stancetide", master: str | None = None) -> SparkSession.
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     return b.master(master) if master else b
 
