@@ -1,6 +1,6 @@
 """Labelling posts: the deterministic baseline and pluggable text models.
 
-One contract serves every classifier, in batch and on a stream: a text column
+One interface serves every classifier, in batch and on a stream: a text column
 goes in, ``label`` comes out, and a model may add class probabilities.
 
 A text model is described by :class:`TextModel`: a loader that returns a
