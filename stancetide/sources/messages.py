@@ -109,7 +109,11 @@ def message_stream(spark: SparkSession, source: str, *, fmt: str = "parquet", op
     ``pathGlobFilter`` or ``maxFilesPerTrigger`` to pace it.
     """
     reader = spark.readStream.format(fmt)
-    for k, v in (options or {}).items():
+    opts = dict(options or {})
+    if fmt == "kafka":
+        # Without a checkpoint a new query would skip everything already sent.
+        opts.setdefault("startingOffsets", "earliest")
+    for k, v in opts.items():
         reader = reader.option(k, v)
     if fmt == "kafka":
         df = reader.load()

@@ -133,6 +133,13 @@ def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours
     return f"{out}/hourly"
 
 
+def stream_preview(messages: DataFrame, n: int = 5, available_now: bool = True) -> StreamingQuery:
+    """Print the first ``n`` decoded posts of every micro-batch to the console,
+    for inspection while a deployment runs."""
+    posts = decoded_stream(messages).select("subject", "partition", "offset", "username", "tweet")
+    return run(posts.writeStream.format("console").option("numRows", n).option("truncate", "false"), available_now)
+
+
 # --- per-batch callbacks and running totals ----------------------------------------------------
 
 
