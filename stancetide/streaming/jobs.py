@@ -17,9 +17,9 @@ bounded however long the stream runs, and no record is ever dropped as late,
 so totals do not depend on arrival order.  Event-time jobs (hourly windows,
 repost removal) watermark on the record time instead.
 
-``run`` drives a query with an ``availableNow`` trigger (process everything
-present, then stop), which is how scheduled jobs and the checks use it; a
-long-running deployment starts the same query with a processing-time trigger.
+Every job takes ``available_now``: with it (the default) the query processes
+everything present and stops, which is how scheduled jobs use it; without it
+the query keeps running on the default trigger and is returned started.
 """
 
 from __future__ import annotations
@@ -77,21 +77,21 @@ def labelled_stream(messages: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
 # --- plain transformations into file sinks ----------------------------------------------
 
 
-def stream_decode(messages: DataFrame, out: str) -> str:
+def stream_decode(messages: DataFrame, out: str, *, available_now: bool = True) -> str:
     """Decode every record of every topic into ``out/decoded``."""
     d = decoded_stream(messages).select("topic", "partition", "offset", "subject", "ts", "username", "tweet")
-    run(d.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/decoded").option("path", f"{out}/decoded"))
+    run(d.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/decoded").option("path", f"{out}/decoded"), available_now)
     return f"{out}/decoded"
 
 
-def stream_label(messages: DataFrame, out: str) -> str:
+def stream_label(messages: DataFrame, out: str, *, available_now: bool = True) -> str:
     """Append every valid post with its baseline label to ``out/scored``."""
     d = labelled_stream(messages).select("topic", "partition", "offset", "subject", "username", "tweet", "label")
-    run(d.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/scored").option("path", f"{out}/scored"))
+    run(d.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/scored").option("path", f"{out}/scored"), available_now)
     return f"{out}/scored"
 
 
-def stream_quarantine(messages: DataFrame, out: str) -> str:
+def stream_quarantine(messages: DataFrame, out: str, *, available_now: bool = True) -> str:
     """Route undecodable or incomplete records to ``out/quarantine`` while good
     records flow on, labelled, to ``out/scored``; both per micro-batch."""
     guarded = landed_copy_guard(messages, COPY_DELAY)
@@ -107,29 +107,29 @@ def stream_quarantine(messages: DataFrame, out: str) -> str:
         finally:
             batch.unpersist()
 
-    run(rec.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/quarantine"))
+    run(rec.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/quarantine"), available_now)
     return f"{out}/quarantine"
 
 
-def stream_unique_posts(messages: DataFrame, out: str, delay: str = "1 day") -> str:
+def stream_unique_posts(messages: DataFrame, out: str, delay: str = "1 day", *, available_now: bool = True) -> str:
     """Drop repeated posts: keep the first copy of each (subject, username,
     tweet) seen within ``delay`` of event time; write the rest to ``out/unique``.
     The same event-time watermark bounds both landed-copy and repost state."""
     posts = decoded_stream(messages, delay, on="event").where("valid")
     uniq = posts.dropDuplicatesWithinWatermark(["subject", "username", "tweet"])
     cols = ["topic", "partition", "offset", "subject", "ts", "username", "tweet"]
-    run(uniq.select(*cols).writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/unique").option("path", f"{out}/unique"))
+    run(uniq.select(*cols).writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/unique").option("path", f"{out}/unique"), available_now)
     return f"{out}/unique"
 
 
-def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours") -> str:
+def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours", *, available_now: bool = True) -> str:
     """Posts per subject in hourly event-time windows; a window is written once
     the watermark passes its end plus ``lateness``, and later data is dropped.
     The watermark is the one on record time that also bounds landed copies."""
     posts = decoded_stream(messages, lateness, on="event").where("valid")
     counts = posts.groupBy("subject", F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("posts"))
     flat = counts.select("subject", F.col("window.start").alias("hour"), F.col("window.end").alias("hour_end"), "posts")
-    run(flat.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out}/_checkpoints/hourly").option("path", f"{out}/hourly"))
+    run(flat.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out}/_checkpoints/hourly").option("path", f"{out}/hourly"), available_now)
     return f"{out}/hourly"
 
 
@@ -144,7 +144,11 @@ def stream_preview(messages: DataFrame, n: int = 5, available_now: bool = True)
 
 
 def stream_batch_counts(
-    messages: DataFrame, out: str, callback: Callable[[DataFrame, int], None] | None = None
+    messages: DataFrame,
+    out: str,
+    callback: Callable[[DataFrame, int], None] | None = None,
+    *,
+    available_now: bool = True,
 ) -> str:
     """Per micro-batch: label the new posts, write per-label counts keyed by
     batch id to ``out/batch_counts`` and hand them to ``callback``."""
@@ -156,7 +160,7 @@ def stream_batch_counts(
         if callback is not None:
             callback(batch.sparkSession.read.parquet(f"{out}/batch_counts").where(F.col("batch_id") == batch_id), batch_id)
 
-    run(posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoints/batch_counts"))
+    run(posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoints/batch_counts"), available_now)
     return f"{out}/batch_counts"
 
 
@@ -174,6 +178,7 @@ def stream_snapshots(
     *,
     model: TextModel | None = None,
     clock: Callable[[], F.Column] = F.current_timestamp,
+    available_now: bool = True,
 ) -> str:
     """Running Positive/Negative totals per subject with a snapshot per micro-batch.
 
@@ -201,8 +206,8 @@ def stream_snapshots(
     )
     if model is None:
         rejects = rec.where("not valid").select("topic", "partition", "offset", "subject", "username", "tweet")
-        run(rejects.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/rejects").option("path", f"{out}/rejects"))
-    run(q)
+        run(rejects.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/rejects").option("path", f"{out}/rejects"), available_now)
+    run(q, available_now)
     return f"{out}/snapshots"
 
 
@@ -213,7 +218,7 @@ def latest_totals(spark: SparkSession, snapshots: str) -> DataFrame:
     return s.groupBy("subject").agg(best.alias("t")).select("subject", "t.positive", "t.negative")
 
 
-def stream_popularity(messages: DataFrame, contests: DataFrame, out: str) -> str:
+def stream_popularity(messages: DataFrame, contests: DataFrame, out: str, *, available_now: bool = True) -> str:
     """Keep each contest's share current: after every micro-batch that changed
     either side, append the contest's new point to ``out/points``.
 
@@ -239,7 +244,7 @@ def stream_popularity(messages: DataFrame, contests: DataFrame, out: str) -> str
         points = with_share(batch).where(F.col("total") > 0).select("contest_id", "favour_a", "total", "share_a", "share_b")
         _overwrite_batch(points, f"{out}/points", batch_id)
 
-    run(counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/points"))
+    run(counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/points"), available_now)
     return f"{out}/points"
 
 
@@ -253,12 +258,12 @@ def last_points(spark: SparkSession, points: str) -> DataFrame:
 # --- pages and post files ----------------------------------------------------------------------------
 
 
-def stream_page_posts(pages: DataFrame, out: str) -> str:
+def stream_page_posts(pages: DataFrame, out: str, *, available_now: bool = True) -> str:
     """Extract posts from stored pages as they land."""
     from stancetide.sources.pages import extract_posts
 
     posts = extract_posts(pages)
-    run(posts.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/pages").option("path", f"{out}/page_posts"))
+    run(posts.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/pages").option("path", f"{out}/page_posts"), available_now)
     return f"{out}/page_posts"
 
 
@@ -281,7 +286,7 @@ def _quote(text: str) -> str:
     return re.escape(text)
 
 
-def stream_publish_files(spark: SparkSession, landing_root: str, out: str, max_files: int = 50) -> str:
+def stream_publish_files(spark: SparkSession, landing_root: str, out: str, max_files: int = 50, *, available_now: bool = True) -> str:
     """Watch a landing folder of tab-separated post files; publish each valid
     line of every new file to its subject's topic (``out/outbox``) and write
     rejected lines to ``out/rejects``.  The checkpoint remembers processed
@@ -309,6 +314,6 @@ def stream_publish_files(spark: SparkSession, landing_root: str, out: str, max_f
         finally:
             batch.unpersist()
 
-    run(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/publish"))
+    run(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/publish"), available_now)
     return f"{out}/outbox"
 
