@@ -61,9 +61,18 @@ def stream_batch_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return counts.groupBy("subject", "label").agg(F.sum("posts").cast("long").alias("posts"))
 
 
+def subject_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic of every tracked subject (a small, checked dimension)."""
+    from stancetide.operators.popularity import broadcast_if_small
+
+    return broadcast_if_small(read_table(spark, tables_dir, "subjects").select("topic").distinct())
+
+
 def stream_sentiment_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One query over every subject's topic: running totals and a snapshot log."""
     s = _session(spark)
-    path = jobs.stream_snapshots(landed_messages(s, tables_dir), run_folder(spark, "stream_sentiment_snapshots"))
+    messages = landed_messages(s, tables_dir).join(subject_topics(s, tables_dir), "topic", "left_semi")
+    path = jobs.stream_snapshots(messages, run_folder(spark, "stream_sentiment_snapshots"))
     return jobs.latest_totals(spark, path)
 
 
