@@ -586,3 +586,57 @@ def pretrained_scored_posts(spark: SparkSession, tables_dir: str, model_dir: str
     from stancetide.models.onnx_text import onnx_text_model
 
     return model_scored_posts(spark, tables_dir, onnx_text_model(model_dir))
+
+_CLEAN_SQL = """trim(lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(tweet,
+           'http[^\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+', '', 'g'),
+           '@[\\p{L}\\p{N}_]+', '', 'g'), '#[\\p{L}\\p{N}_]+', '', 'g'),
+           '[^A-Za-z\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]', '', 'g'),
+           '[\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+', ' ', 'g')))"""
+
+# Valid posts scored by the stand-in model: logit k = (byte k of md5(clean) - 128) / 32.
+_STANDIN_SCORES_CTE_SQL = RECORDS_CTE_SQL + """
+, cleaned AS (
+    SELECT *, """ + _CLEAN_SQL + """ AS clean FROM posts
+), logits AS (
+    SELECT *, (CAST(('0x' || substr(md5(clean), 1, 2)) AS INTEGER) - 128) / 32.0 AS l0,
+              (CAST(('0x' || substr(md5(clean), 3, 2)) AS INTEGER) - 128) / 32.0 AS l1,
+              (CAST(('0x' || substr(md5(clean), 5, 2)) AS INTEGER) - 128) / 32.0 AS l2
+    FROM cleaned
+), scored AS (
+    SELECT *, exp(l0 - greatest(l0, l1, l2)) / (exp(l0 - greatest(l0, l1, l2)) + exp(l1 - greatest(l0, l1, l2)) + exp(l2 - greatest(l0, l1, l2))) AS p_negative,
+              exp(l1 - greatest(l0, l1, l2)) / (exp(l0 - greatest(l0, l1, l2)) + exp(l1 - greatest(l0, l1, l2)) + exp(l2 - greatest(l0, l1, l2))) AS p_neutral,
+              exp(l2 - greatest(l0, l1, l2)) / (exp(l0 - greatest(l0, l1, l2)) + exp(l1 - greatest(l0, l1, l2)) + exp(l2 - greatest(l0, l1, l2))) AS p_positive,
+              CASE WHEN l0 >= l1 AND l0 >= l2 THEN 'Negative' WHEN l1 >= l2 THEN 'Neutral' ELSE 'Positive' END AS model_label
+    FROM logits
+)
+"""
+
+STANDIN_SCORES_SQL = _STANDIN_SCORES_CTE_SQL + """
+SELECT topic, "partition", "offset", subject, p_negative, p_neutral, p_positive, model_label AS label FROM scored
+"""
+
+STANDIN_POLARITY_SQL = _STANDIN_SCORES_CTE_SQL + """
+SELECT subject, count(*) FILTER (WHERE model_label = 'Positive') AS positive,
+       count(*) FILTER (WHERE model_label = 'Negative') AS negative, count(*) AS posts
+FROM scored GROUP BY subject
+"""
+
+STANDIN_TOTALS_SQL = _STANDIN_SCORES_CTE_SQL + """
+SELECT subject, count(*) FILTER (WHERE model_label = 'Positive') AS positive,
+       count(*) FILTER (WHERE model_label = 'Negative') AS negative
+FROM scored GROUP BY subject
+"""
+
+SUBJECT_RECORD_TOTALS_SQL = RECORDS_CTE_SQL + """
+SELECT subject, count(*) FILTER (WHERE valid AND label = 'Positive') AS positive,
+       count(*) FILTER (WHERE valid AND label = 'Negative') AS negative
+FROM recs WHERE topic IN (SELECT topic FROM subjects) GROUP BY subject
+"""
+
+CONTEST_SHARES_SQL = """
+SELECT contest_id, favour_a, total, share_a, share_b FROM (""" + CONTEST_LEADERS_SQL + """)
+"""
+
+LABELLED_POSTS_SQL = RECORDS_CTE_SQL + """
+SELECT topic, "partition", "offset", subject, username, tweet, label FROM posts
+"""
