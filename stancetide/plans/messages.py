@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancetide.functions.labels import NEGATIVE, POSITIVE, baseline_label
-from stancetide.functions.messages import is_valid_post
+from stancetide.functions.messages import is_valid_post, subject_of_topic
 from stancetide.functions.text import clean_text
 from stancetide.functions.timeparts import seconds_between, utc_day, utc_hour
 from stancetide.operators.classify import DIGEST_STANDIN, TextModel, score_posts
@@ -101,16 +101,16 @@ def empty_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per record with its number of landed copies and validity."""
+    """One row per record with its number of landed copies and validity.
+
+    Copies are exact, so grouping on every copy-determined column keeps one
+    row per record while staying a hash aggregate (no sort of all rows); the
+    subject is derived from the topic after the shuffle.
+    """
     dec = decode_messages(read_messages(spark, tables_dir))
-    dec = dec.select(*RECORD_KEY, "subject", "ts", "username", is_valid_post("username", "tweet").alias("valid"))
-    return dec.groupBy(*RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("landed"),
-        F.first("subject").alias("subject"),
-        F.first("ts").alias("ts"),
-        F.first("username").alias("username"),
-        F.first("valid").alias("valid"),
-    )
+    dec = dec.select(*RECORD_KEY, "ts", "username", is_valid_post("username", "tweet").alias("valid"))
+    per = dec.groupBy(*RECORD_KEY, "ts", "username", "valid").agg(F.count(F.lit(1)).alias("landed"))
+    return per.withColumn("subject", subject_of_topic("topic"))
 
 
 def hourly_message_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

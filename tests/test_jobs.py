@@ -252,3 +252,19 @@ def test_hourly_model_totals_end_at_subject_totals(spark, tables):
     last = hourly.groupBy("subject").agg(F.max("positive").alias("positive"), F.max("negative").alias("negative"))
     totals = messages.model_polarity_totals(spark, tables)
     assert _rowset(last) == _rowset(totals, ["subject", "positive", "negative"])
+
+
+def test_backfill_rerun_replaces_one_day(spark, tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    out = str(tmp_path / "snapshots")
+    rows_all = messages.daily_snapshot_rows(spark, tables)
+    messages.write_daily_snapshots(rows_all, out)
+    before = _rowset(spark.read.parquet(out), ["subject", "day", "positive", "negative"])
+    day = sorted({r[1] for r in before})[len(before) // 2 and 1]
+    changed = rows_all.withColumn("positive", F.col("positive") + 1000)
+    messages.write_daily_snapshots(changed, out, days=[day])
+    after = _rowset(spark.read.parquet(out), ["subject", "day", "positive", "negative"])
+    assert [r for r in after if r[1] != day] == [r for r in before if r[1] != day]
+    assert all(r[2] >= 1000 for r in after if r[1] == day)
+    assert len(after) == len(before)
