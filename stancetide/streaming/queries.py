@@ -37,24 +37,28 @@ def landed_messages(spark: SparkSession, tables_dir: str, max_files: int | None
 
 
 def stream_decode_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every subject topic once, decoded, as the stream lands it."""
     s = _session(spark)
     path = jobs.stream_decode(landed_messages(s, tables_dir), run_folder(spark, "stream_decode_subjects"))
     return spark.read.parquet(path)
 
 
 def stream_label_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid posts labelled by the baseline as they stream in, appended to a scored table."""
     s = _session(spark)
     path = jobs.stream_label(landed_messages(s, tables_dir), run_folder(spark, "stream_label_posts"))
     return spark.read.parquet(path)
 
 
 def stream_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecodable or incomplete records routed to a quarantine sink, with reasons."""
     s = _session(spark)
     path = jobs.stream_quarantine(landed_messages(s, tables_dir), run_folder(spark, "stream_message_quarantine"))
     return spark.read.parquet(path).select("topic", "partition", "offset", "value", "reason")
 
 
 def stream_batch_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-batch label counts written by batch id; returns their sum over all batches."""
     s = _session(spark)
     path = jobs.stream_batch_counts(landed_messages(s, tables_dir), run_folder(spark, "stream_batch_label_counts"))
     counts = spark.read.parquet(path)
@@ -77,12 +81,14 @@ def stream_sentiment_snapshots(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_model_totals(spark: SparkSession, tables_dir: str, model: TextModel = DIGEST_STANDIN) -> DataFrame:
+    """Running totals under a text model (Neutral adds nothing); returns the final totals."""
     s = _session(spark)
     path = jobs.stream_snapshots(landed_messages(s, tables_dir), run_folder(spark, "stream_model_totals"), model=model)
     return jobs.latest_totals(spark, path)
 
 
 def stream_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live head-to-head share per contest; returns each contest's last point."""
     s = _session(spark)
     contests = read_table(s, tables_dir, "contests")
     path = jobs.stream_popularity(landed_messages(s, tables_dir), contests, run_folder(spark, "stream_popularity_share"))
@@ -90,18 +96,21 @@ def stream_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_unique_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reposts dropped within a day of event time; the first copy of each post is kept."""
     s = _session(spark)
     path = jobs.stream_unique_posts(landed_messages(s, tables_dir), run_folder(spark, "stream_unique_posts"))
     return spark.read.parquet(path)
 
 
 def stream_hourly_volume_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per subject in hourly event-time windows closed after a lateness delay."""
     # Windows close on the watermark, which advances in empty micro-batches.
     path = jobs.stream_hourly_volume(landed_messages(spark, tables_dir), run_folder(spark, "stream_hourly_volume_windowed"))
     return spark.read.parquet(path)
 
 
 def stream_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts extracted from stored pages as they land."""
     s = _session(spark)
     schema = spark.read.parquet(table_path(tables_dir, "feed_pages")).schema
     pages = s.readStream.schema(schema).option("pathGlobFilter", "feed_pages.parquet").parquet(tables_dir)
