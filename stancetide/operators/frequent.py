@@ -1,0 +1,98 @@
+"""Frequent items per group in one pass with bounded memory (Misra-Gries).
+
+A Misra-Gries summary with ``k`` counters undercounts every item by at most
+``n / (k + 1)`` for a stream of ``n`` rows, and two summaries merge into one
+with the same bound (add the counters, then subtract the ``(k + 1)``-th
+largest count and drop what is not positive).  So:
+
+1. each input partition counts its own (group, item) pairs and reduces them
+   to ``k`` counters per group, also emitting the group's exact row count;
+2. summaries merge in two shuffled levels — first by (group, salt), then by
+   group — so no task ever holds more than ``fanout * k`` rows of a group,
+   however many partitions feed it.
+
+Only summaries cross the network: at most ``k`` rows per group and partition,
+instead of one row per distinct item.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+COLUMNS = ["item", "n", "total", "is_total"]
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summaries(pdf: pd.DataFrame, keys: list[str], k: int) -> pd.DataFrame:
+    """Merge summary rows into one summary per group.
+
+    A summary is item rows ``(keys..., item, n)`` plus one total row
+    ``(keys..., total)`` with the group's exact number of rows.
+    """
+    out = []
+    for g, part in pdf.groupby(keys, sort=False, dropna=False):
+        g = g if isinstance(g, tuple) else (g,)
+        total = int(part.loc[part["is_total"], "total"].sum())
+        items = part.loc[~part["is_total"]]
+        counts = _reduce(items.groupby("item", sort=False)["n"].sum(), k)
+        out.extend((*g, it, int(n), 0, False) for it, n in counts.items())
+        out.append((*g, None, 0, total, True))
+    return pd.DataFrame(out, columns=[*keys, *COLUMNS])
+
+
+def _count_rows(batches: Iterator[pd.DataFrame], keys: list[str]) -> pd.DataFrame:
+    """Exact (group, item) counts of one partition as summary rows."""
+    frames = [b.groupby([*keys, "item"], sort=False, dropna=False).size().rename("n") for b in batches]
+    if not frames:
+        return pd.DataFrame(columns=[*keys, *COLUMNS])
+    counts = pd.concat(frames).groupby(level=list(range(len(keys) + 1)), sort=False, dropna=False).sum().reset_index()
+    counts = counts.assign(total=0, is_total=False)
+    totals = counts.groupby(keys, sort=False, dropna=False)["n"].sum().reset_index()
+    totals = totals.assign(item=None, total=totals["n"], n=0, is_total=True)
+    return pd.concat([counts[[*keys, *COLUMNS]], totals[[*keys, *COLUMNS]]], ignore_index=True)
+
+
+def frequent_items(df: DataFrame, group: Sequence[str], item: str, min_share: float, error: float, fanout: int = 64) -> DataFrame:
+    """Items holding at least ``min_share`` of their group's rows.
+
+    Every item with a share of at least ``min_share`` is returned, none with
+    a share below ``min_share - error``, and ``estimate`` is at most
+    ``error * rows`` below the true count, where ``rows`` is the exact group
+    size.  Returns ``(group..., item, estimate, rows)``.  Rows with a null
+    item count towards the group size only.
+    """
+    keys = list(group)
+    k = math.ceil(1.0 / error)
+    src = df.select(*[F.col(c) for c in keys], F.col(item).cast("string").alias("item"))
+    key_types = ", ".join(f"`{c}` {src.schema[c].dataType.simpleString()}" for c in keys)
+    schema = f"{key_types}, item string, n long, total long, is_total boolean"
+
+    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = _count_rows(batches, keys)
+        if len(rows):
+            yield _summaries(rows, keys, k)
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _summaries(pdf.drop(columns=["_salt"], errors="ignore"), keys, k)
+
+    partial = src.mapInPandas(local, schema)
+    salted = partial.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(fanout)))
+    level1 = salted.groupBy(*keys, "_salt").applyInPandas(merge, schema)
+    final = level1.groupBy(*keys).applyInPandas(merge, schema)
+    totals = final.where("is_total").select(*keys, F.col("total").alias("rows"))
+    counters = final.where("not is_total and item is not null").select(*keys, "item", F.col("n").alias("estimate"))
+    joined = counters.join(totals, keys)
+    return joined.where(F.col("estimate") >= F.lit(min_share - error) * F.col("rows"))

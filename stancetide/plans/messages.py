@@ -19,6 +19,7 @@ from stancetide.functions.messages import is_valid_post, subject_of_topic
 from stancetide.functions.text import clean_text
 from stancetide.functions.timeparts import seconds_between, utc_day, utc_hour
 from stancetide.operators.classify import DIGEST_STANDIN, TextModel, score_posts
+from stancetide.operators.frequent import frequent_items
 from stancetide.operators.popularity import broadcast_if_small, leader, pair_sides, with_share
 from stancetide.operators.posts import top_n_per_group, unique_posts
 from stancetide.operators.scans import running
@@ -341,6 +342,15 @@ def heavy_posters(spark: SparkSession, tables_dir: str, min_share: float = 0.01)
     return heavy.select("subject", "username", F.col("n").cast("double").alias("posts_estimate"))
 
 
+def approx_heavy_posters(spark: SparkSession, tables_dir: str, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Accounts sending at least ``min_share`` of a subject's posts, found in one
+    pass with a mergeable Misra-Gries summary per subject: every such account
+    is listed, none below ``min_share - error``, and each estimate is within
+    ``error`` times the subject's posts of the true count."""
+    found = frequent_items(_posts(spark, tables_dir), ["subject"], "username", min_share, error)
+    return found.select("subject", F.col("item").alias("username"), F.col("estimate").cast("double").alias("posts_estimate"))
+
+
 # --- model labels -----------------------------------------------------------------------
 
 

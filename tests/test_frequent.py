@@ -1,0 +1,24 @@
+import random
+from collections import Counter
+
+from stancetide.operators.frequent import frequent_items
+
+
+def test_bounds_hold_with_a_hot_item_over_many_partitions(spark):
+    rnd = random.Random(3)
+    rows = []
+    for i in range(30000):
+        g = "g1" if rnd.random() < 0.7 else "g2"
+        r = rnd.random()
+        item = "hot" if r < 0.33 else (f"warm{rnd.randint(0, 20)}" if r < 0.6 else f"cold{rnd.randint(0, 5000)}")
+        rows.append((g, item))
+    df = spark.createDataFrame(rows, "g string, u string").repartition(40)
+    got = {(r["g"], r["item"]): (r["estimate"], r["rows"]) for r in frequent_items(df, ["g"], "u", 0.01, 0.001, fanout=4).collect()}
+    sizes = Counter(g for g, _ in rows)
+    for (g, u), c in Counter(rows).items():
+        n = sizes[g]
+        if c >= 0.01 * n:
+            est, total = got[(g, u)]
+            assert total == n and c - 0.001 * n <= est <= c
+        elif c < 0.009 * n:
+            assert (g, u) not in got
