@@ -267,12 +267,25 @@ def stream_page_posts(pages: DataFrame, out: str, *, available_now: bool = True)
     return f"{out}/page_posts"
 
 
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _path_only(uri: str) -> str:
+    """The path part of a URI (``file:/a``, ``file:///a``, ``hdfs://nn/a`` -> ``/a``)."""
+    import re
+
+    return re.sub(_SCHEME, "", uri).rstrip("/")
+
+
 def post_file_lines(files: DataFrame, landing_root: str) -> DataFrame:
     """Whole files (``wholetext`` rows with their path) to ``(file_name, line_no,
     line)``; ``file_name`` is the path below ``landing_root``.  Each line of a
     file is followed by a newline, so a final empty piece is not a line."""
-    root = landing_root.rstrip("/")
-    rel = F.regexp_extract(F.col("_path"), r"^.*?" + _quote(root.split("://")[-1]) + r"/(.*)$", 1)
+    import re
+
+    root = _path_only(landing_root)
+    path = F.regexp_replace(F.col("_path"), _SCHEME, "")
+    rel = F.regexp_extract(path, "^" + re.escape(root) + "/(.*)$", 1)
     text = F.col("value")
     pieces = F.split(text, "\n", -1)
     lines = F.when(text.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
@@ -280,12 +293,6 @@ def post_file_lines(files: DataFrame, landing_root: str) -> DataFrame:
     return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def _quote(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def stream_publish_files(spark: SparkSession, landing_root: str, out: str, max_files: int = 50, *, available_now: bool = True) -> str:
     """Watch a landing folder of tab-separated post files; publish each valid
     line of every new file to its subject's topic (``out/outbox``) and write
