@@ -39,12 +39,15 @@ from stancetide.sources.tables import read_table
 OFFSET_BLOCK = 1 << 16
 
 
-def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_posts(read_messages(spark, tables_dir))
+def _posts(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Valid posts once each, with the record key, subject and ``fields``
+    (all of ``ts``, ``username``, ``tweet`` when none are named)."""
+    return valid_posts(read_messages(spark, tables_dir), fields or ("ts", "username", "tweet"))
 
 
-def _labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _posts(spark, tables_dir).withColumn("label", baseline_label(*RECORD_KEY))
+def _labelled_posts(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    posts = valid_posts(read_messages(spark, tables_dir), fields)
+    return posts.withColumn("label", baseline_label(*RECORD_KEY))
 
 
 # --- decoding and validation ------------------------------------------------------
@@ -93,7 +96,7 @@ def cleaned_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def empty_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject, valid posts whose cleaned text is empty."""
-    p = _posts(spark, tables_dir).withColumn("clean", clean_text("tweet"))
+    p = _posts(spark, tables_dir, "tweet").withColumn("clean", clean_text("tweet"))
     agg = p.groupBy("subject").agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.col("clean") == "").alias("empty"))
     return agg.withColumn("empty_rate", F.col("empty") / F.col("posts"))
 
@@ -174,7 +177,7 @@ def late_records(spark: SparkSession, tables_dir: str, delay_seconds: int = 3600
 
 def top_posters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` accounts with most posts per subject and their share of its posts."""
-    counts = _posts(spark, tables_dir).groupBy("subject", "username").agg(F.count(F.lit(1)).alias("posts"))
+    counts = _posts(spark, tables_dir, "username").groupBy("subject", "username").agg(F.count(F.lit(1)).alias("posts"))
     totals = counts.groupBy("subject").agg(F.sum("posts").alias("_subject_posts"))
     ranked = top_n_per_group(counts, ["subject"], [F.desc("posts"), F.asc("username")], k)
     return ranked.join(totals, "subject").select(
@@ -184,7 +187,7 @@ def top_posters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 
 def most_repeated_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most repeated texts per subject, with copies and distinct senders."""
-    per_user = _posts(spark, tables_dir).groupBy("subject", "tweet", "username").agg(F.count(F.lit(1)).alias("n"))
+    per_user = _posts(spark, tables_dir, "username", "tweet").groupBy("subject", "tweet", "username").agg(F.count(F.lit(1)).alias("n"))
     per_text = per_user.groupBy("subject", "tweet").agg(
         F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("users")
     )
@@ -235,7 +238,7 @@ def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New and cumulative Positive/Negative per subject for every hour with posts."""
-    p = _labelled_posts(spark, tables_dir).withColumn("hour", utc_hour("ts"))
+    p = _labelled_posts(spark, tables_dir, "ts").withColumn("hour", utc_hour("ts"))
     hourly = polarity_totals(p, ["subject", "hour"]).withColumnsRenamed({"positive": "new_positive", "negative": "new_negative"})
     cum = cumulate(hourly, ["subject"], "hour", ["new_positive", "new_negative"], prefix="_cum_")
     return cum.select(
@@ -264,7 +267,7 @@ def contest_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contest's share on every day either side has posts, from cumulative counts."""
-    p = _labelled_posts(spark, tables_dir).withColumn("day", utc_day("ts"))
+    p = _labelled_posts(spark, tables_dir, "ts").withColumn("day", utc_day("ts"))
     daily = polarity_totals(p, ["subject", "day"])
     contests = broadcast_if_small(read_table(spark, tables_dir, "contests").select("contest_id", "subject_a", "subject_b"))
     zero = F.lit(0).cast("long")
@@ -315,7 +318,7 @@ def backfill_daily_snapshots(spark: SparkSession, tables_dir: str, out_dir: str
 
 def approx_distinct_posts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact post count and HyperLogLog estimate of distinct (username, tweet) pairs."""
-    p = _posts(spark, tables_dir)
+    p = _posts(spark, tables_dir, "username", "tweet")
     return p.groupBy("subject").agg(
         F.count(F.lit(1)).alias("posts"),
         F.approx_count_distinct(F.struct("username", "tweet"), rsd).cast("double").alias("distinct_posts"),
@@ -324,7 +327,7 @@ def approx_distinct_posts(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 def approx_daily_posters(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct posting accounts per subject and UTC day."""
-    p = _posts(spark, tables_dir)
+    p = _posts(spark, tables_dir, "ts", "username")
     return p.groupBy("subject", utc_day("ts").alias("day")).agg(
         F.approx_count_distinct("username", rsd).cast("double").alias("posters")
     )
@@ -336,7 +339,7 @@ def heavy_posters(spark: SparkSession, tables_dir: str, min_share: float = 0.01)
     One scan and one shuffle of per-account counts, combined map-side, so the
     shuffle carries one row per account and map task; counts are exact.
     """
-    counts = _posts(spark, tables_dir).groupBy("subject", "username").agg(F.count(F.lit(1)).alias("n"))
+    counts = _posts(spark, tables_dir, "username").groupBy("subject", "username").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("subject").agg(F.sum("n").alias("_total"))
     heavy = counts.join(totals, "subject").where(F.col("n") >= F.lit(min_share) * F.col("_total"))
     return heavy.select("subject", "username", F.col("n").cast("double").alias("posts_estimate"))
@@ -347,7 +350,7 @@ def approx_heavy_posters(spark: SparkSession, tables_dir: str, min_share: float
     pass with a mergeable Misra-Gries summary per subject: every such account
     is listed, none below ``min_share - error``, and each estimate is within
     ``error`` times the subject's posts of the true count."""
-    found = frequent_items(_posts(spark, tables_dir), ["subject"], "username", min_share, error)
+    found = frequent_items(_posts(spark, tables_dir, "username"), ["subject"], "username", min_share, error)
     return found.select("subject", F.col("item").alias("username"), F.col("estimate").cast("double").alias("posts_estimate"))
 
 
@@ -356,14 +359,14 @@ def approx_heavy_posters(spark: SparkSession, tables_dir: str, min_share: float
 
 def model_scored_posts(spark: SparkSession, tables_dir: str, model: TextModel = DIGEST_STANDIN) -> DataFrame:
     """Every valid post scored by a three-class text model after cleaning."""
-    scored = score_posts(_posts(spark, tables_dir), model, "tweet")
+    scored = score_posts(_posts(spark, tables_dir, "tweet"), model, "tweet")
     return scored.select("topic", "partition", "offset", "subject", "p_negative", "p_neutral", "p_positive", "label")
 
 
 def hourly_model_totals(spark: SparkSession, tables_dir: str, model: TextModel = DIGEST_STANDIN) -> DataFrame:
     """New and cumulative Positive/Negative per subject and hour with posts,
     under a text model; Neutral adds nothing."""
-    scored = score_posts(_posts(spark, tables_dir), model, "tweet").withColumn("hour", utc_hour("ts"))
+    scored = score_posts(_posts(spark, tables_dir, "ts", "tweet"), model, "tweet").withColumn("hour", utc_hour("ts"))
     hourly = polarity_totals(scored, ["subject", "hour"]).withColumnsRenamed({"positive": "new_positive", "negative": "new_negative"})
     cum = cumulate(hourly, ["subject"], "hour", ["new_positive", "new_negative"], prefix="_cum_")
     return cum.select(
@@ -378,7 +381,7 @@ def hourly_model_totals(spark: SparkSession, tables_dir: str, model: TextModel =
 
 def model_polarity_totals(spark: SparkSession, tables_dir: str, model: TextModel = DIGEST_STANDIN) -> DataFrame:
     """Support and oppose totals per subject under a text model; Neutral adds nothing."""
-    scored = score_posts(_posts(spark, tables_dir), model, "tweet")
+    scored = score_posts(_posts(spark, tables_dir, "tweet"), model, "tweet")
     return scored.groupBy("subject").agg(
         F.count_if(F.col("label") == POSITIVE).alias("positive"),
         F.count_if(F.col("label") == NEGATIVE).alias("negative"),

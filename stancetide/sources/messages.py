@@ -83,15 +83,20 @@ def decoded_records(messages: DataFrame, **kw) -> DataFrame:
     return unique_records(decode_messages(messages, **kw))
 
 
-def valid_posts(messages: DataFrame) -> DataFrame:
+POST_FIELDS = ("ts", "username", "tweet")
+
+
+def valid_posts(messages: DataFrame, fields: tuple[str, ...] = POST_FIELDS) -> DataFrame:
     """Records once each whose username and tweet are non-null and non-empty
-    (tested before stripping), decoded, with ``subject`` and ``ts``.
+    (tested before stripping), decoded: the record key, ``subject`` and the
+    requested ``fields`` (any of ``ts``, ``username``, ``tweet``).
 
     The validity filter runs before copies are removed, since both copies of a
-    record agree on it; that shrinks the shuffle further.
+    record agree on it, and only the requested fields are carried through the
+    de-duplication shuffle: a job that counts posts shuffles record keys only.
     """
-    decoded = decode_messages(messages)
-    return unique_records(decoded.where(is_valid_post("username", "tweet")))
+    decoded = decode_messages(messages).where(is_valid_post("username", "tweet"))
+    return unique_records(decoded.select(*RECORD_KEY, "subject", *fields))
 
 
 def with_validity(decoded: DataFrame) -> DataFrame:
