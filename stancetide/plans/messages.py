@@ -64,7 +64,7 @@ def posts_with_user_and_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     whitespace-only strings stay unchanged."""
     dec = decode_messages(read_messages(spark, tables_dir))
     kept = dec.where(F.col("username").isNotNull() & F.col("tweet").isNotNull())
-    return unique_records(kept).select("topic", "partition", "offset", "username", "tweet")
+    return unique_records(kept.select("topic", "partition", "offset", "username", "tweet"))
 
 
 def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
