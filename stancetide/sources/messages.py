@@ -128,7 +128,7 @@ def message_stream(spark: SparkSession, source: str, *, fmt: str = "parquet", op
     return reader.schema(schema).load(source)
 
 
-def landed_copy_guard(stream: DataFrame, delay: str, on: str = "arrival") -> DataFrame:
+def landed_copy_guard(stream: DataFrame, delay: str, on: str = "arrival", event_time: str = "timestamp") -> DataFrame:
     """Drop landed copies of a record on a stream.
 
     State per key lives until the watermark passes it by ``delay``, so it
@@ -136,10 +136,11 @@ def landed_copy_guard(stream: DataFrame, delay: str, on: str = "arrival") -> Dat
     watermark follows arrival (micro-batch) time: copies that land within
     ``delay`` of each other collapse and no record is ever late, so results do
     not depend on the order in which records arrive.  With ``on='event'`` it
-    follows the record timestamp, for jobs that are event-time by nature;
-    records older than the watermark are then dropped as late.
+    follows the record time column ``event_time``, for jobs that are
+    event-time by nature; records older than the watermark are then dropped
+    as late.
     """
     if on == "event":
-        return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+        return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
     arrived = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", delay)
     return arrived.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_arrival")

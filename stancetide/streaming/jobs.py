@@ -62,15 +62,24 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def decoded_stream(messages: DataFrame, delay: str = COPY_DELAY, on: str = "arrival") -> DataFrame:
-    """Records once each, decoded, with validity; subject from the topic."""
-    guarded = landed_copy_guard(messages, delay, on)
-    return decode_messages(guarded).withColumn("valid", is_valid_post("username", "tweet"))
+def decoded_stream(
+    messages: DataFrame, delay: str = COPY_DELAY, on: str = "arrival", fields: tuple[str, ...] = ("ts", "username", "tweet")
+) -> DataFrame:
+    """Records once each, decoded, with ``valid`` and the subject from the topic.
+
+    Values are decoded and narrowed to the record key, subject, validity and
+    ``fields`` before the landed-copy shuffle, so a counting stream moves only
+    keys into the de-duplication state, not whole message values.
+    """
+    keep = tuple(dict.fromkeys(fields + (("ts",) if on == "event" else ())))
+    dec = decode_messages(messages).withColumn("valid", is_valid_post("username", "tweet"))
+    narrowed = dec.select(*RECORD_KEY, "subject", "valid", *keep)
+    return landed_copy_guard(narrowed, delay, on, event_time="ts")
 
 
-def labelled_stream(messages: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Valid posts with their baseline label."""
-    d = decoded_stream(messages, delay).where("valid")
+def labelled_stream(messages: DataFrame, delay: str = COPY_DELAY, fields: tuple[str, ...] = ()) -> DataFrame:
+    """Valid posts with their baseline label (and the requested ``fields``)."""
+    d = decoded_stream(messages, delay, fields=fields).where("valid")
     return d.withColumn("label", baseline_label(*RECORD_KEY))
 
 
@@ -86,7 +95,9 @@ def stream_decode(messages: DataFrame, out: str, *, available_now: bool = True)
 
 def stream_label(messages: DataFrame, out: str, *, available_now: bool = True) -> str:
     """Append every valid post with its baseline label to ``out/scored``."""
-    d = labelled_stream(messages).select("topic", "partition", "offset", "subject", "username", "tweet", "label")
+    d = labelled_stream(messages, fields=("username", "tweet")).select(
+        "topic", "partition", "offset", "subject", "username", "tweet", "label"
+    )
     run(d.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/scored").option("path", f"{out}/scored"), available_now)
     return f"{out}/scored"
 
@@ -115,7 +126,7 @@ def stream_unique_posts(messages: DataFrame, out: str, delay: str = "1 day", *,
     """Drop repeated posts: keep the first copy of each (subject, username,
     tweet) seen within ``delay`` of event time; write the rest to ``out/unique``.
     The same event-time watermark bounds both landed-copy and repost state."""
-    posts = decoded_stream(messages, delay, on="event").where("valid")
+    posts = decoded_stream(messages, delay, on="event", fields=("ts", "username", "tweet")).where("valid")
     uniq = posts.dropDuplicatesWithinWatermark(["subject", "username", "tweet"])
     cols = ["topic", "partition", "offset", "subject", "ts", "username", "tweet"]
     run(uniq.select(*cols).writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/unique").option("path", f"{out}/unique"), available_now)
@@ -126,7 +137,7 @@ def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours
     """Posts per subject in hourly event-time windows; a window is written once
     the watermark passes its end plus ``lateness``, and later data is dropped.
     The watermark is the one on record time that also bounds landed copies."""
-    posts = decoded_stream(messages, lateness, on="event").where("valid")
+    posts = decoded_stream(messages, lateness, on="event", fields=("ts",)).where("valid")
     counts = posts.groupBy("subject", F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("posts"))
     flat = counts.select("subject", F.col("window.start").alias("hour"), F.col("window.end").alias("hour_end"), "posts")
     run(flat.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out}/_checkpoints/hourly").option("path", f"{out}/hourly"), available_now)
@@ -136,7 +147,7 @@ def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours
 def stream_preview(messages: DataFrame, n: int = 5, available_now: bool = True) -> StreamingQuery:
     """Print the first ``n`` decoded posts of every micro-batch to the console,
     for inspection while a deployment runs."""
-    posts = decoded_stream(messages).select("subject", "partition", "offset", "username", "tweet")
+    posts = decoded_stream(messages, fields=("username", "tweet")).select("subject", "partition", "offset", "username", "tweet")
     return run(posts.writeStream.format("console").option("numRows", n).option("truncate", "false"), available_now)
 
 
@@ -190,7 +201,7 @@ def stream_snapshots(
     not counted.  With ``model`` posts are labelled by the text model instead
     of the baseline, and only valid posts reach it.
     """
-    rec = decoded_stream(messages)
+    rec = decoded_stream(messages, fields=() if model is None else ("tweet",))
     if model is None:
         labelled = rec.withColumn("label", F.when(F.col("valid"), baseline_label(*RECORD_KEY)))
     else:
@@ -205,7 +216,8 @@ def stream_snapshots(
         .option("checkpointLocation", f"{out}/_checkpoints/totals")
     )
     if model is None:
-        rejects = rec.where("not valid").select("topic", "partition", "offset", "subject", "username", "tweet")
+        invalid = decoded_stream(messages, fields=("username", "tweet")).where("not valid")
+        rejects = invalid.select("topic", "partition", "offset", "subject", "username", "tweet")
         run(rejects.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/rejects").option("path", f"{out}/rejects"), available_now)
     run(q, available_now)
     return f"{out}/snapshots"
