@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from stancetide.functions.text import clean_stages, clean_text, strip_ws
 
-# Cleaning cases: input, expected model text.
+# Cleaning cases made up for the test: input, expected model text.
 CLEAN_CASES = [
     ("Great PLAN! https://example.com/a @sam #win", "great plan"),
     ("see https:// tail-of-link … now", "see tailoflink now"),
