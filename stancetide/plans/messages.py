@@ -77,8 +77,10 @@ def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ok=true`` is the posts table and ``<out>/records/ok=false`` the quarantine.
     """
     out = out_dir or run_folder(spark, "message_quarantine")
-    rec = decoded_records(read_messages(spark, tables_dir), keep_value=True, with_reason=True)
-    rec = rec.withColumn("value", F.when(~F.col("ok"), F.col("value")))
+    # Only quarantined records keep their raw value, so the de-duplication
+    # shuffle does not carry the values of good posts.
+    dec = decode_messages(read_messages(spark, tables_dir), keep_value=True, with_reason=True)
+    rec = unique_records(dec.withColumn("value", F.when(~F.col("ok"), F.col("value"))))
     rec.select("topic", "partition", "offset", "subject", "ts", "username", "tweet", "value", "reason", "ok").write.mode(
         "overwrite"
     ).partitionBy("ok").parquet(f"{out}/records")
@@ -653,3 +655,13 @@ SELECT contest_id, favour_a, total, share_a, share_b FROM (""" + CONTEST_LEADERS
 LABELLED_POSTS_SQL = RECORDS_CTE_SQL + """
 SELECT topic, "partition", "offset", subject, username, tweet, label FROM posts
 """
+
+QUARANTINED_RECORDS_SQL = RECORDS_CTE_SQL + """
+SELECT topic, "partition", "offset", v AS value, reason FROM (
+    SELECT *, CASE WHEN value IS NULL THEN 'no_value'
+                   WHEN NOT is_object THEN 'bad_json'
+                   WHEN coalesce(length(username), 0) = 0 THEN 'no_username'
+                   WHEN coalesce(length(tweet), 0) = 0 THEN 'no_tweet' END AS reason
+    FROM recs)
+WHERE reason IS NOT NULL
+"""

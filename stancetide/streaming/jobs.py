@@ -105,8 +105,10 @@ def stream_label(messages: DataFrame, out: str, *, available_now: bool = True) -
 def stream_quarantine(messages: DataFrame, out: str, *, available_now: bool = True) -> str:
     """Route undecodable or incomplete records to ``out/quarantine`` while good
     records flow on, labelled, to ``out/scored``; both per micro-batch."""
-    guarded = landed_copy_guard(messages, COPY_DELAY)
-    rec = decode_messages(guarded, keep_value=True, with_reason=True)
+    # Decode first and keep the raw value only for quarantined records, so the
+    # de-duplication shuffle does not carry the values of good posts.
+    dec = decode_messages(messages, keep_value=True, with_reason=True)
+    rec = landed_copy_guard(dec.withColumn("value", F.when(~F.col("ok"), F.col("value"))).drop("ts"), COPY_DELAY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
