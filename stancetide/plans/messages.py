@@ -665,3 +665,13 @@ SELECT topic, "partition", "offset", v AS value, reason FROM (
     FROM recs)
 WHERE reason IS NOT NULL
 """
+
+HOURLY_STANDIN_TOTALS_SQL = _STANDIN_SCORES_CTE_SQL + """
+SELECT subject, hour, new_positive, new_negative,
+       sum(new_positive) OVER (PARTITION BY subject ORDER BY hour) AS positive,
+       sum(new_negative) OVER (PARTITION BY subject ORDER BY hour) AS negative
+FROM (SELECT subject, date_trunc('hour', ts) AS hour,
+             count(*) FILTER (WHERE model_label = 'Positive') AS new_positive,
+             count(*) FILTER (WHERE model_label = 'Negative') AS new_negative
+      FROM scored GROUP BY subject, date_trunc('hour', ts))
+"""
