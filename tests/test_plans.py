@@ -72,3 +72,22 @@ def test_running_totals_never_fall(spark, tiny):
     falls = h.withColumn("pp", F.lag("positive").over(w)).withColumn("pn", F.lag("negative").over(w))
     assert falls.where("positive < pp or negative < pn").count() == 0
     assert h.where("positive < new_positive or negative < new_negative").count() == 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, tiny):
+    import datetime as dt
+
+    jobs = [messages.hourly_running_totals, messages.daily_popularity_share, snapshots.popularity_payload_series, files.exported_records]
+    before = spark.conf.get("spark.sql.session.timeZone")
+
+    def norm(v):
+        return v.timestamp() if isinstance(v, dt.datetime) else v
+
+    results = []
+    try:
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([sorted((tuple(norm(x) for x in r) for r in j(spark, tiny).collect()), key=repr) for j in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
