@@ -36,6 +36,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="stancetide", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

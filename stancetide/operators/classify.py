@@ -98,6 +98,7 @@ def _digest_logits(texts: np.ndarray) -> np.ndarray:
 
 
 def load_digest_model() -> Callable[[np.ndarray], np.ndarray]:
+    """Loader of the stand-in model (nothing to load; returns the scoring function)."""
     return _digest_logits
 
 

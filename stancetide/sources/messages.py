@@ -30,6 +30,7 @@ MESSAGES_TABLE = "post_messages"
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed message table, spread over the cores when it is a single split."""
     return read_table(spark, tables_dir, MESSAGES_TABLE, heavy=True)
 
 

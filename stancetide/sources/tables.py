@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
