@@ -71,3 +71,12 @@ def test_live_share_appends_points_for_touched_contests(spark):
     points = sorted((r["batch_id"], r["contest_id"]) for r in spark.read.parquet(f"{out}/points").collect())
     assert [c for _, c in points] == ["c1", "c2"]
     assert points[0][0] < points[1][0]
+
+
+def test_console_preview_runs(spark, capfd):
+    base = tempfile.mkdtemp(prefix="run-preview-", dir="/tmp")
+    landing = f"{base}/landing"
+    _land(spark, landing, [("a_posts", 0, "first post"), ("a_posts", 1, "second post")])
+    stream = spark.readStream.schema(SCHEMA).parquet(landing)
+    q = jobs.stream_preview(stream, n=1)
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 2
