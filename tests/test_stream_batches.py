@@ -73,7 +73,7 @@ def test_live_share_appends_points_for_touched_contests(spark):
     assert points[0][0] < points[1][0]
 
 
-def test_console_preview_runs(spark, capfd):
+def test_console_preview_runs(spark):
     base = tempfile.mkdtemp(prefix="run-preview-", dir="/tmp")
     landing = f"{base}/landing"
     _land(spark, landing, [("a_posts", 0, "first post"), ("a_posts", 1, "second post")])
