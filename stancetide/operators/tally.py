@@ -61,3 +61,24 @@ def latest_snapshot(tally_log: DataFrame, as_of=None) -> DataFrame:
     return rows.groupBy("subject").agg(best.alias("s")).select(
         "subject", "s.doc_id", "s.ts", "s.positive", "s.negative"
     )
+
+
+def as_snapshot_log(snapshots: DataFrame) -> DataFrame:
+    """Stream snapshots ``(subject, batch_id, ts, positive, negative)`` in the
+    snapshot-log layout the popularity jobs read:
+    ``(doc_id, collection, ts, positive, negative)``.
+
+    ``doc_id`` is 24 hex digits: the write second (8 digits) followed by 16
+    digits of a hash of ``(subject, batch_id)``, so ids sort by write time and
+    stay unique per subject and micro-batch (a replayed batch replaces its own
+    rows in the snapshot table, ids included).
+    """
+    seconds = F.lpad(F.lower(F.hex(F.unix_seconds("ts"))), 8, "0")
+    tail = F.substring(F.sha2(F.concat_ws(":", F.col("subject"), F.col("batch_id").cast("string")), 256), 1, 16)
+    return snapshots.select(
+        F.concat(seconds, tail).alias("doc_id"),
+        F.col("subject").alias("collection"),
+        "ts",
+        F.col("positive").cast("long").alias("positive"),
+        F.col("negative").cast("long").alias("negative"),
+    )

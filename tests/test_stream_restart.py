@@ -57,3 +57,23 @@ def test_restart_and_replay(spark, tiny):
     again = spark.read.parquet(f"{out}/snapshots")
     assert again.count() == before
     assert {r["subject"]: [r["positive"], r["negative"]] for r in jobs.latest_totals(spark, f"{out}/snapshots").collect()} == want
+
+
+def test_stream_snapshots_feed_the_popularity_jobs(spark, tiny):
+    from stancetide.operators.tally import as_snapshot_log
+    from stancetide.plans import messages, snapshots
+
+    base = tempfile.mkdtemp(prefix="run-loop-", dir="/tmp")
+    landing, out, tables = f"{base}/landing", f"{base}/out", f"{base}/tables"
+    schema = spark.read.parquet(f"{tiny}/post_messages.parquet").schema
+    _land(spark, tiny, landing, sorted(r[0] for r in spark.read.parquet(f"{tiny}/post_messages.parquet").select("topic").distinct().collect()))
+    jobs.stream_snapshots(_stream(spark, landing, schema), out)
+    as_snapshot_log(spark.read.parquet(f"{out}/snapshots")).write.parquet(f"{tables}/tally_log.parquet")
+    spark.read.parquet(f"{tiny}/contests.parquet").write.parquet(f"{tables}/contests.parquet")
+    paired = {r["contest_id"]: (r["pos_a"], r["neg_a"], r["pos_b"], r["neg_b"]) for r in snapshots.pair_latest_totals(spark, tables).collect()}
+    totals = {r["subject"]: (r["positive"], r["negative"]) for r in messages.subject_totals(spark, tiny).collect()}
+    for c in spark.read.parquet(f"{tiny}/contests.parquet").collect():
+        a, b = totals.get(c["subject_a"], (0, 0)), totals.get(c["subject_b"], (0, 0))
+        assert paired[c["contest_id"]] == (*a, *b)
+    ids = spark.read.parquet(f"{tables}/tally_log.parquet").select("doc_id")
+    assert ids.distinct().count() == ids.count()
