@@ -116,3 +116,14 @@ def stream_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = s.readStream.schema(schema).option("pathGlobFilter", "feed_pages.parquet").parquet(tables_dir)
     path = jobs.stream_page_posts(pages, run_folder(spark, "stream_page_extraction"))
     return spark.read.parquet(path)
+
+
+def stream_snapshot_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot log the streaming consumer writes, in the layout the
+    popularity jobs read: one row per subject and micro-batch with records."""
+    from stancetide.operators.tally import as_snapshot_log
+
+    s = _session(spark)
+    messages = landed_messages(s, tables_dir).join(subject_topics(s, tables_dir), "topic", "left_semi")
+    path = jobs.stream_snapshots(messages, run_folder(spark, "stream_snapshot_log"))
+    return as_snapshot_log(spark.read.parquet(path))

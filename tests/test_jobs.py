@@ -268,3 +268,15 @@ def test_backfill_rerun_replaces_one_day(spark, tables, tmp_path):
     assert [r for r in after if r[1] != day] == [r for r in before if r[1] != day]
     assert all(r[2] >= 1000 for r in after if r[1] == day)
     assert len(after) == len(before)
+
+
+def test_stream_snapshot_log_ends_at_totals(spark, tables):
+    from pyspark.sql import functions as F
+
+    from stancetide.streaming import queries as streams
+
+    log = streams.stream_snapshot_log(spark, tables)
+    latest = log.groupBy("collection").agg(F.max_by(F.struct("positive", "negative"), "doc_id").alias("t"))
+    got = {r["collection"]: (r["t"]["positive"], r["t"]["negative"]) for r in latest.collect()}
+    want = {r["subject"]: (r["positive"], r["negative"]) for r in streams.stream_sentiment_snapshots(spark, tables).collect()}
+    assert got == want
