@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancetide.llm import language, packing, quality, simhash, spans, tokens, topk
+from stancetide.llm import language, lines, mixing, packing, quality, simhash, spans, tokens, topk
 from stancetide.llm.tables import corpus_table, written
 
 SEQUENCE_TOKENS = 2048
@@ -73,3 +73,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = corpus_table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").cast("long"), whole.alias("vector"))
     found = topk.top_products(vectors.where("vec_id % 20 = 0"), vectors, 20)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 50 words or more that stand earlier in the corpus."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(docs, least_words=50)
+
+
+def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to read each document so that smaller languages gain weight and none is lost."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
+    return mixing.mixing_rates(docs, F.col("lang")).drop("lang")
