@@ -16,25 +16,31 @@ from pyspark.sql import functions as F
 
 from stancetide.llm.tables import written
 
-LETTER_GROUPS = ("h", "w", "k", "q", "o", "z", "c", "u", "[äöüß]", "[àçèéêù]", "[áíñó]", "[!#$%&*|]")
-"""Characters whose frequencies tell domains apart, one pattern per count."""
+LETTERS = ("h", "w", "k", "q", "o", "z", "c", "u", "y", "ö", "é", "ó")
+"""Letters whose frequencies tell languages apart."""
 
 
-def measured(docs: DataFrame, patterns: tuple[str, ...] = LETTER_GROUPS) -> DataFrame:
-    """``docs`` without the text, with its ``tokens`` (words), length and pattern counts ``f0``, ``f1``..."""
+def measured(docs: DataFrame, strings: tuple[str, ...] = LETTERS) -> DataFrame:
+    """``docs`` without the text, with its ``tokens`` (words), length in bytes and string counts ``f0``, ``f1``..."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    counts = [F.regexp_count(text, F.lit(p)).cast("double").alias(f"f{k}") for k, p in enumerate(patterns)]
+    length = F.octet_length(text)
+    counts = [
+        ((length - F.octet_length(F.replace(text, F.lit(x), F.lit("")))) / len(x.encode())).alias(f"f{k}")
+        for k, x in enumerate(strings)
+    ]
+    words = F.size(F.split(F.trim(F.replace(text, F.lit("\n"), F.lit(" "))), " "))
+    tokens = F.when(F.trim(text) == "", 0.0).otherwise(words.cast("double"))
     others = [c for c in docs.columns if c != "text"]
-    return docs.select(*others, F.regexp_count(text, F.lit("\\S+")).cast("double").alias("tokens"), F.length(text).cast("double").alias("length"), *counts)
+    return docs.select(*others, tokens.alias("tokens"), length.cast("double").alias("length"), *counts)
 
 
 def posteriors(counts: DataFrame, labelled: Column, sharpness: float = 200.0) -> tuple[list[str], list[Column]]:
     """Domains, and for each the expression of a document's probability to belong to it.
 
     ``labelled`` names the domain of the rows to learn from and is null elsewhere.
-    Each domain's pattern frequencies are summed over all its rows.  A
-    document's evidence is its average log likelihood per character, counted as
-    ``sharpness`` characters, so that long texts stay soft too.
+    Each domain's string frequencies are summed over all its rows.  A
+    document's evidence is its average log likelihood per byte, counted as
+    ``sharpness`` bytes, so that long texts stay soft too.
     """
     names = [c for c in counts.columns if c[0] == "f" and c[1:].isdigit()]
     sums = [F.sum(c) for c in ("length", *names)]

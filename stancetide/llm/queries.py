@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancetide.llm import language, lines, mixing, packing, quality, simhash, spans, tokens, topk
+from stancetide.llm import language, lines, mixing, packing, quality, scoring, simhash, spans, tokens, topk
 from stancetide.llm.tables import corpus_table, written
 
 SEQUENCE_TOKENS = 2048
@@ -85,3 +85,9 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to read each document so that smaller languages gain weight and none is lost."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
     return mixing.mixing_rates(docs, F.col("lang")).drop("lang")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a model trained on the same corpus."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    return scoring.score_documents(docs, *scoring.train(docs))
