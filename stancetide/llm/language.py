@@ -132,14 +132,15 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     return fit(x, labels)
 
 
-def identify(docs: DataFrame, model: LanguageModel, least_lead: float = 0.2) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, least_lead: float = 0.2, with_text: bool = False) -> DataFrame:
     """Every document with ``lang_pred``, its probability ``score`` and ``ambiguous``.
 
-    Returns all columns of ``docs`` but the text, and these three.  A text that
+    Returns all columns of ``docs`` and these three, which replace columns of the
+    same names; the text itself only stays ``with_text``.  A text that
     is null or has no letter is ``und`` with score 0.  ``ambiguous`` marks texts
     whose best language leads the second by less than ``least_lead``.
     """
-    keep = [c for c in docs.columns if c != "text"]
+    keep = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous") and (with_text or c != "text")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,5 +161,5 @@ def identify(docs: DataFrame, model: LanguageModel, least_lead: float = 0.2) ->
                 names=[*keep, "lang_pred", "score", "ambiguous"],
             )
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in keep)
     return docs.mapInArrow(run, f"{columns}, lang_pred string, score double, ambiguous boolean")

@@ -20,8 +20,11 @@ LETTERS = ("h", "w", "k", "q", "o", "z", "c", "u", "y", "ö", "é", "ó")
 """Letters whose frequencies tell languages apart."""
 
 
-def measured(docs: DataFrame, strings: tuple[str, ...] = LETTERS) -> DataFrame:
-    """``docs`` without the text, with its ``tokens`` (words), length in bytes and string counts ``f0``, ``f1``..."""
+def measured(docs: DataFrame, labelled: Column, strings: tuple[str, ...] = LETTERS) -> DataFrame:
+    """Each text's ``tokens`` (words), length in bytes and string counts ``f0``, ``f1``...
+
+    The other columns of its document come along in ``row``, its label in ``domain``.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     length = F.octet_length(text)
     counts = [
@@ -30,21 +33,21 @@ def measured(docs: DataFrame, strings: tuple[str, ...] = LETTERS) -> DataFrame:
     ]
     words = F.size(F.split(F.trim(F.replace(text, F.lit("\n"), F.lit(" "))), " "))
     tokens = F.when(F.trim(text) == "", 0.0).otherwise(words.cast("double"))
-    others = [c for c in docs.columns if c != "text"]
-    return docs.select(*others, tokens.alias("tokens"), length.cast("double").alias("length"), *counts)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    return docs.select(others, labelled.cast("string").alias("domain"), tokens.alias("tokens"), length.cast("double").alias("length"), *counts)
 
 
-def posteriors(counts: DataFrame, labelled: Column, sharpness: float = 200.0) -> tuple[list[str], list[Column]]:
+def posteriors(counts: DataFrame, sharpness: float = 200.0) -> tuple[list[str], list[Column]]:
     """Domains, and for each the expression of a document's probability to belong to it.
 
-    ``labelled`` names the domain of the rows to learn from and is null elsewhere.
-    Each domain's string frequencies are summed over all its rows.  A
-    document's evidence is its average log likelihood per byte, counted as
-    ``sharpness`` bytes, so that long texts stay soft too.
+    Learned from the rows of ``counts`` whose ``domain`` is not null: each
+    domain's string frequencies are summed over all its rows.  A document's
+    evidence is its average log likelihood per byte, counted as ``sharpness``
+    bytes, so that long texts stay soft too.
     """
     names = [c for c in counts.columns if c[0] == "f" and c[1:].isdigit()]
     sums = [F.sum(c) for c in ("length", *names)]
-    rows = sorted(counts.groupBy(labelled.cast("string").alias("domain")).agg(F.count("*"), *sums).where("domain is not null").collect())
+    rows = sorted(counts.where("domain is not null").groupBy("domain").agg(F.count("*"), *sums).collect())
     seen = sum(r[1] for r in rows)
     scores = []
     for _, n, length, *found in rows:
@@ -95,22 +98,35 @@ def mixing_rates(
 
     ``rate`` is how often the mix should hold the document, between ``least`` and
     ``most``; ``copies`` is a whole number with that average, drawn by a hash of
-    ``doc_id``.  ``weights`` are the domains' target shares of all tokens, by
-    default their own shares to ``power``.  The mix is as small as it can be
-    while no domain needs a rate under ``least``, so with the default of one no
-    document is lost.  Without labelled rows every rate is one.  Null and empty
-    texts have no tokens and keep a rate.
+    ``doc_id``.  The three replace columns of the same names.  ``labelled`` is the
+    domain of the rows to learn from and null elsewhere.  ``weights`` are the
+    domains' target shares of all tokens, by default their own shares to
+    ``power``.  The mix is as small as it can be while no domain needs a rate
+    under ``least``, so with the default of one no document is lost.  Without
+    labelled rows every rate is one.  Null and empty texts have no tokens and
+    keep a rate.
     """
-    counts = written(measured(docs.withColumn("__domain", labelled)), "measured")
-    domains, likely = posteriors(counts, F.col("__domain"))
-    others = [c for c in docs.columns if c != "text"]
-    members = written(counts.select(*others, "tokens", *[x.alias(f"p{k}") for k, x in enumerate(likely)]), "members")
+    counts = written(measured(docs, labelled), "measured")
+    domains, likely = posteriors(counts)
+    members = written(counts.select("row", "tokens", *[x.alias(f"p{k}") for k, x in enumerate(likely)]), "members")
     rate = F.lit(1.0)
     if domains:
         held = [x or 0.0 for x in members.agg(*[F.sum(F.col("tokens") * F.col(f"p{k}")) for k in range(len(domains))]).first()]
         shares = weights or smoothed_weights(dict(zip(domains, held)), power)
         total = max([least * h / shares[d] for d, h in zip(domains, held) if shares.get(d)], default=0.0) or sum(held)
         rate = fit_rates(members, len(domains), [total * shares.get(d, 0.0) for d in domains], least, most, rounds)
-    mixed = members.select(*others, "tokens", rate.alias("rate"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
-    return mixed.withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
+    draw = F.pmod(F.xxhash64("row.doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
+    copies = (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "tokens", "rate", "copies")]
+    return members.withColumn("rate", rate).select(*others, "tokens", "rate", copies.alias("copies"))
+
+
+def mixed_documents(docs: DataFrame, labelled: Column, **settings) -> DataFrame:
+    """The mix itself: every row of ``docs`` as many times as :func:`mixing_rates` says.
+
+    Rows that share a ``doc_id``, or have none, take the largest number among them.
+    """
+    rates = mixing_rates(docs.select("doc_id", "text", labelled.alias("domain")), F.col("domain"), **settings)
+    copies = rates.groupBy(F.col("doc_id").alias("__doc")).agg(F.max("copies").alias("__copies"))
+    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__doc")))
+    return joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies")))).select(*docs.columns)

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancetide.llm import language, lines, mixing, packing, quality, scoring, simhash, spans, tokens, topk
+from stancetide.llm import extraction, language, lines, mixing, packing, quality, scoring, simhash, spans, tokens, topk
+from stancetide.llm.labelled_pages import labelled_pages
 from stancetide.llm.tables import corpus_table, written
 
 SEQUENCE_TOKENS = 2048
@@ -91,3 +92,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a model trained on the same corpus."""
     docs = corpus_table(spark, tables_dir, "documents")
     return scoring.score_documents(docs, *scoring.train(docs))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    pages = corpus_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = extraction.extract_main_text(pages, extraction.train(labelled_pages()))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

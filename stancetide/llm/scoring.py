@@ -23,6 +23,7 @@ GROUP = 16
 WORDS = 256
 FREQUENT = 191
 HIDDEN = 24
+REMEMBERED = 500_000
 OFFSETS = (-2, -1, 1, 2)
 
 
@@ -45,27 +46,32 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-class Vocabulary:
-    """Numbers of words: 0 beyond the text's ends, then frequent words, then classes of endings."""
+class Vocabulary(dict[str, int]):
+    """Numbers of words: 0 beyond the text's ends, then frequent words, then classes of endings.
+
+    Rare words are remembered once looked up, at most ``REMEMBERED`` of them.
+    """
 
     def __init__(self, frequent: list[str]) -> None:
-        self.frequent = {w: k + 1 for k, w in enumerate(frequent)}
-        self._endings: dict[str, int] = {}
+        super().__init__((w, k + 1) for k, w in enumerate(frequent))
+        self.frequent = frequent
+
+    def __missing__(self, word: str) -> int:
+        classes = WORDS - FREQUENT - 1
+        number = WORDS - classes + zlib.crc32(word[-2:].encode("utf-8", "surrogatepass")) % classes
+        if len(self) < REMEMBERED:
+            self[word] = number
+        return number
 
-    def _ending(self, word: str) -> int:
-        end = word[-2:]
-        if end not in self._endings:
-            classes = WORDS - FREQUENT - 1
-            self._endings[end] = WORDS - classes + zlib.crc32(end.encode("utf-8", "surrogatepass")) % classes
-        return self._endings[end]
+    def __reduce__(self):
+        return Vocabulary, (self.frequent,)
 
     def numbers(self, text: str | None) -> np.ndarray:
         """The text's words as numbers, with ``SIDE`` zeros at either end."""
         words = split_words(text)
-        found = list(map(self.frequent.get, words))
-        endings = self._endings
-        coded = [(endings.get(w[-2:]) or self._ending(w)) if k is None else k for k, w in zip(found, words)]
-        return np.pad(np.array(coded, dtype=np.int32), SIDE)
+        found = np.zeros(len(words) + 2 * SIDE, dtype=np.int32)
+        found[SIDE : SIDE + len(words)] = list(map(self.__getitem__, words))
+        return found
 
 
 class WindowNetwork:
@@ -139,7 +145,7 @@ def _windows(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch], stride:
             yield numbers, np.flatnonzero(numbers)[::stride]
 
 
-def train(docs: DataFrame, rounds: int = 2, stride: int = 8, batch: int = 2048, rate: float = 0.01) -> tuple[Vocabulary, WindowNetwork]:
+def train(docs: DataFrame, rounds: int = 2, stride: int = 16, batch: int = 2048, rate: float = 0.01) -> tuple[Vocabulary, WindowNetwork]:
     """Count all words, then train the network on every document.
 
     In each round every task trains a copy of the network on its own documents,
@@ -189,7 +195,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
                 texts = [vocabulary.numbers(t.as_py()) for t in batch.column(1)[at : at + 64]]
                 numbers = np.concatenate(texts)
                 places = np.flatnonzero(numbers)
-                scores = np.concatenate([own.log_probabilities(numbers, places[k : k + 65536]) for k in range(0, len(places), 65536)] or [np.empty(0)])
+                scores = np.concatenate([own.log_probabilities(numbers, places[k : k + 8192]) for k in range(0, len(places), 8192)] or [np.empty(0)])
                 counts = np.array([len(t) - 2 * SIDE for t in texts])
                 totals = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
                 ends = np.cumsum(counts)
