@@ -86,7 +86,8 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
     backwards; together they cover every repeated run of so many words.
     """
     lines = written(line_sequences(docs, least_words).distinct(), "lines")
-    repeated = lines.groupBy("rank").count().where("count > 1").select("rank")
+    # Written first: a join with plain tables lets Spark split the rows of a very common line.
+    repeated = written(lines.groupBy("rank").count().where("count > 1").select("rank"), "repeated_lines")
     shared = written(lines.join(repeated, "rank"), "shared_lines")
     onwards = shared.where("ahead > 0").select("doc_id", F.col("at").alias("start"), F.col("ahead").alias("length"))
     backwards = shared.where("back > 0").select("doc_id", (F.col("at") + 1 - F.col("back")).alias("start"), F.col("back").alias("length"))
@@ -100,6 +101,7 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
         ranked = here.join(first, ["doc_id", "start"]).withColumn("tail", F.col("start") + F.col("length") - size).join(last, ["doc_id", "tail"])
         place = F.struct("doc_id", "start")
         intervals = ranked.groupBy("length", "first", "last").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
+        intervals = written(intervals.drop("n"), "intervals")
         found.append(ranked.join(intervals, ["length", "first", "last"]).where(place > F.col("original")).select("doc_id", "start", "length"))
         if 2 * size > most:
             break
