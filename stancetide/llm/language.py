@@ -47,16 +47,15 @@ def ngram_features(text: str) -> np.ndarray | None:
 def codewords(classes: int, seed: int = 5) -> np.ndarray:
     """One row of +1 and -1 per class, drawn so that the two nearest rows lie far apart.
 
-    With ``bits`` columns every column splits the classes, as a bit that all
-    share teaches nothing.
+    Every column splits the classes, as a bit that all share teaches nothing.
     """
     bits = max(15, 4 * int(np.ceil(np.log2(max(classes, 2)))))
     rng = np.random.default_rng(seed)
     best, apart = np.ones((classes, bits)), -1
     for _ in range(500 if classes > 1 else 0):
         code = rng.choice([-1.0, 1.0], size=(classes, bits))
-        if (np.abs(code.sum(axis=0)) == classes).any():
-            continue
+        shared = np.flatnonzero(np.abs(code.sum(axis=0)) == classes)
+        code[rng.integers(classes, size=len(shared)), shared] *= -1
         distance = (bits - code @ code.T) / 2 + bits * np.eye(classes)
         if distance.min() > apart:
             best, apart = code, distance.min()
@@ -114,9 +113,12 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     smallest hashes of ``doc_id`` are taken, whole.  Rows without a language or
     a letter teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labelled.where("lang is not null and text is not null")
-    chosen = known.select("lang", "doc_id").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    chosen = known.select("lang", "doc_id", F.xxhash64("doc_id").alias("draw"))
+    # First within 64 parts of each language, so that no task ranks all of a common one.
+    for keys in (["lang", F.pmod("draw", F.lit(64))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("draw", "doc_id")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
     # At most per_language keys for each language, so the sample's keys fit in a broadcast.
     sample = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
 

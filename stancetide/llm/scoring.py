@@ -74,6 +74,13 @@ class Vocabulary(dict[str, int]):
         return found
 
 
+def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that occurs, with its rows."""
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(WORDS // GROUP + 1)).tolist()
+    return ((g, order[a:b]) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
+
+
 class WindowNetwork:
     """Embeddings for each place in the window, one hidden layer, and a two-step softmax."""
 
@@ -104,10 +111,7 @@ class WindowNetwork:
         group, out = target // GROUP, np.empty(len(at), dtype=np.float32)
         scores = h @ self.group + self.group_bias
         out[:] = scores[np.arange(len(at)), group] - np.log(np.exp(scores).sum(axis=1))
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(WORDS // GROUP + 1))
-        for g, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            rows = order[a:b]
+        for g, rows in _by_group(group):
             scores = h[rows] @ self.word[g] + self.word_bias[g]
             out[rows] += scores[np.arange(len(rows)), target[rows] % GROUP] - np.log(np.exp(scores).sum(axis=1))
         return out
@@ -122,8 +126,7 @@ class WindowNetwork:
         miss[each, group] += 1
         found.group[:], found.group_bias[:] = h.T @ miss, miss.sum(axis=0)
         back = miss @ self.group.T
-        for g in np.unique(group):
-            rows = np.flatnonzero(group == g)
+        for g, rows in _by_group(group):
             miss = -np.exp(h[rows] @ self.word[g] + self.word_bias[g])
             miss /= -miss.sum(axis=1, keepdims=True)
             miss[np.arange(len(rows)), target[rows] % GROUP] += 1
@@ -131,8 +134,10 @@ class WindowNetwork:
             back[rows] += miss @ self.word[g].T
         back *= 1 - h * h
         found.bias[:] = back.sum(axis=0)
+        cells, flat = np.arange(HIDDEN), back.ravel()
         for k, offset in enumerate(OFFSETS):
-            np.add.at(found.embed[k], numbers[at + offset], back)
+            places = (numbers[at + offset][:, None] * HIDDEN + cells).ravel()
+            found.embed[k] = np.bincount(places, flat, WORDS * HIDDEN).reshape(WORDS, HIDDEN)
         return found.flat / len(at)
 
 
@@ -145,7 +150,7 @@ def _windows(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch], stride:
             yield numbers, np.flatnonzero(numbers)[::stride]
 
 
-def train(docs: DataFrame, rounds: int = 2, stride: int = 16, batch: int = 2048, rate: float = 0.01) -> tuple[Vocabulary, WindowNetwork]:
+def train(docs: DataFrame, rounds: int = 2, stride: int = 16, batch: int = 512, rate: float = 0.01) -> tuple[Vocabulary, WindowNetwork]:
     """Count all words, then train the network on every document.
 
     In each round every task trains a copy of the network on its own documents,
