@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 POST_SCHEMA = "username STRING, tweet STRING"
-_CORRUPT = "_unparsed"
-_DECODE_SCHEMA = f"{POST_SCHEMA}, {_CORRUPT} STRING"
+# A number as the value of a field.  Inside a text the quotes around the name would be escaped.
+_NUMBER_FIELD = r'("(?:username|tweet)"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
 
 # Quarantine reasons, in the order they are tested.
 NO_VALUE = "no_value"
@@ -29,18 +29,19 @@ def value_text(value: Column | str = "value") -> Column:
 
 
 def decode_value(value: Column | str = "value") -> Column:
-    """Parse a message value into a struct ``(username, tweet, _unparsed)``.
+    """Parse a message value into a struct ``(username, tweet)``, null if it is not one JSON object.
 
-    ``_unparsed`` holds the raw text when the value is not a JSON object.
+    The value is read as the only element of a list, so text after the object
+    makes it malformed.  Numbers are quoted first, which keeps them as written.
     """
-    return F.from_json(
-        value_text(value), _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-    )
+    quoted = F.regexp_replace(value_text(value), _NUMBER_FIELD, '$1"$2"')
+    listed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), f"ARRAY<STRUCT<{POST_SCHEMA}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
 def is_json_object(decoded: Column) -> Column:
-    """True when a non-null decoded value was a JSON object."""
-    return decoded.isNotNull() & decoded[_CORRUPT].isNull()
+    """True when a value was a JSON object."""
+    return decoded.isNotNull()
 
 
 def non_empty(c: Column) -> Column:

@@ -49,7 +49,6 @@ def onnx_text_model(model_dir: str, *, max_tokens: int = 512, threads: int = 1,
     (a folder every executor can read)."""
     return TextModel(
         load=functools.partial(_load, model_dir, max_tokens, threads),
-        max_input_chars=max_tokens * 16,
         batch_size=batch_size,
         preprocess=True,
     )

@@ -7,9 +7,8 @@ A text model is described by :class:`TextModel`: a loader that returns a
 function from a NumPy array of texts to an ``(n, 3)`` array of logits for
 Negative, Neutral and Positive.  Spark's ``predict_batch_udf`` calls the
 loader once per Python worker and feeds it Arrow batches of ``batch_size``
-texts, so a heavy model is loaded once, not per post.  Texts are cut to the
-model's input limit on the JVM side first, so one very long post can neither
-fail the job nor bloat a batch.  Softmax and argmax then run as native
+texts, so a heavy model is loaded once, not per post.  A text is cut only where
+the model declares a limit of characters.  Softmax and argmax then run as native
 column expressions.
 """
 
@@ -38,7 +37,7 @@ class TextModel:
     """
 
     load: Callable[[], Callable[[np.ndarray], np.ndarray]]
-    max_input_chars: int = 4096
+    max_input_chars: int | None = None
     batch_size: int = 512
     preprocess: bool = True
 
@@ -55,8 +54,9 @@ def model_logits(model: TextModel) -> Callable[[Column], Column]:
     udf = predict_batch_udf(model.load, return_type=ArrayType(FloatType()), batch_size=model.batch_size)
 
     def apply(text: Column) -> Column:
-        cut = F.substring(F.coalesce(text, F.lit("")), 1, model.max_input_chars)
-        return F.when(text.isNotNull(), udf(cut))
+        whole = F.coalesce(text, F.lit(""))
+        read = whole if model.max_input_chars is None else F.substring(whole, 1, model.max_input_chars)
+        return F.when(text.isNotNull(), udf(read))
 
     return apply
 
@@ -105,7 +105,7 @@ def load_digest_model() -> Callable[[np.ndarray], np.ndarray]:
 # A fixed stand-in for a real sentiment model, for checking the inference path:
 # logit k = (byte k of md5(text as UTF-8) - 128) / 32 for k = 0, 1, 2.  It is
 # exact in float32 and reproducible anywhere; it says nothing about sentiment.
-DIGEST_STANDIN = TextModel(load=load_digest_model, max_input_chars=1 << 20, batch_size=1024, preprocess=True)
+DIGEST_STANDIN = TextModel(load=load_digest_model, batch_size=1024, preprocess=True)
 
 
 def digest_logits_column(text: Column) -> Column:

@@ -11,7 +11,9 @@ returns a DataFrame; nothing is collected to the driver.  Shared shape:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stancetide.functions.labels import NEGATIVE, POSITIVE, baseline_label
@@ -19,8 +21,7 @@ from stancetide.functions.messages import is_valid_post, subject_of_topic
 from stancetide.functions.text import clean_text
 from stancetide.functions.timeparts import seconds_between, utc_day, utc_hour
 from stancetide.operators.classify import DIGEST_STANDIN, TextModel, score_posts
-from stancetide.operators.frequent import frequent_items
-from stancetide.operators.popularity import broadcast_if_small, leader, pair_sides, with_share
+from stancetide.operators.popularity import leader, pair_sides, with_share
 from stancetide.operators.posts import top_n_per_group, unique_posts
 from stancetide.operators.scans import running
 from stancetide.operators.tally import count_by_label, cumulate, polarity_totals
@@ -221,8 +222,11 @@ def unique_post_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_posts(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """First ``n`` posts of each subject by (timestamp, partition, offset)."""
-    ranked = top_n_per_group(_posts(spark, tables_dir), ["subject"], [F.asc("ts"), F.asc("partition"), F.asc("offset")], n)
-    return ranked.select("subject", "rank", "partition", "offset", "username", "tweet")
+    posts = decode_messages(read_messages(spark, tables_dir)).where(is_valid_post("username", "tweet"))
+    # Landed copies of a record tie, so the limit comes first and copies go from the few rows left.
+    order = Window.partitionBy("subject").orderBy("ts", "partition", "offset")
+    first = posts.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= n)
+    return first.select("subject", "rank", "partition", "offset", "username", "tweet").distinct()
 
 
 # --- labels and totals -------------------------------------------------------------------
@@ -260,7 +264,7 @@ def subject_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contest_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which side of each contest is ahead, from baseline labels over all posts."""
-    contests = broadcast_if_small(read_table(spark, tables_dir, "contests").select("contest_id", "subject_a", "subject_b"))
+    contests = read_table(spark, tables_dir, "contests").select("contest_id", "subject_a", "subject_b")
     paired = with_share(pair_sides(contests, subject_totals(spark, tables_dir)))
     return paired.where(F.col("total") > 0).select(
         "contest_id", "favour_a", "total", "share_a", "share_b", leader(F.col("subject_a"), F.col("subject_b"), F.col("share_a")).alias("leader")
@@ -271,7 +275,7 @@ def daily_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contest's share on every day either side has posts, from cumulative counts."""
     p = _labelled_posts(spark, tables_dir, "ts").withColumn("day", utc_day("ts"))
     daily = polarity_totals(p, ["subject", "day"])
-    contests = broadcast_if_small(read_table(spark, tables_dir, "contests").select("contest_id", "subject_a", "subject_b"))
+    contests = read_table(spark, tables_dir, "contests").select("contest_id", "subject_a", "subject_b")
     zero = F.lit(0).cast("long")
     side_a = contests.join(daily, contests.subject_a == daily.subject).select(
         "contest_id", "day", F.col("positive").alias("pos_a"), F.col("negative").alias("neg_a"), zero.alias("pos_b"), zero.alias("neg_b")
@@ -349,11 +353,15 @@ def heavy_posters(spark: SparkSession, tables_dir: str, min_share: float = 0.01)
 
 def approx_heavy_posters(spark: SparkSession, tables_dir: str, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Accounts sending at least ``min_share`` of a subject's posts, found in one
-    pass with a mergeable Misra-Gries summary per subject: every such account
-    is listed, none below ``min_share - error``, and each estimate is within
+    pass with a frequent-items sketch per subject: every such account is
+    listed, none below ``min_share - error``, and each estimate is within
     ``error`` times the subject's posts of the true count."""
-    found = frequent_items(_posts(spark, tables_dir, "username"), ["subject"], "username", min_share, error)
-    return found.select("subject", F.col("item").alias("username"), F.col("estimate").cast("double").alias("posts_estimate"))
+    tracked = 2 ** math.ceil(math.log2(4 / error))
+    most = F.expr(f"approx_top_k(username, {math.ceil(1 / (min_share - error))}, {tracked})")
+    found = _posts(spark, tables_dir, "username").groupBy("subject").agg(F.count("*").alias("posts"), most.alias("top"))
+    each = found.select("subject", "posts", F.explode("top").alias("t"))
+    heavy = each.where(F.col("t.count") >= (min_share - error / 2) * F.col("posts"))
+    return heavy.select("subject", F.col("t.item").alias("username"), F.col("t.count").cast("double").alias("posts_estimate"))
 
 
 # --- model labels -----------------------------------------------------------------------

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stancetide.functions.messages import encode_post, is_valid_post
 from stancetide.functions.text import strip_ws
-from stancetide.operators.popularity import broadcast_if_small
 from stancetide.session import run_folder
 from stancetide.sinks import append_tsv, publish_messages
 from stancetide.sources.pages import extract_posts, extraction_stats, search_term
@@ -59,7 +58,7 @@ def _term_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = s.select(F.lower("subject").alias("term_key"), "topic").unionByName(
         s.select(F.lower("display_name").alias("term_key"), "topic")
     )
-    return broadcast_if_small(keys.dropDuplicates(["term_key"]))
+    return keys.dropDuplicates(["term_key"])
 
 
 def publishable_page_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stancetide.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, baseline_label, normalized_rating
 from stancetide.functions.share import share_a
 from stancetide.functions.text import clean_stages
-from stancetide.operators.popularity import broadcast_if_small
 from stancetide.sources.tables import read_table
 
 RATED_TABLE = "rated_posts"
@@ -51,7 +50,7 @@ def rated_share_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("label") == POSITIVE).alias("bpos"),
         F.count_if(F.col("label") == NEGATIVE).alias("bneg"),
     )
-    contests = broadcast_if_small(read_table(spark, tables_dir, "contests").select("contest_id", "subject_a", "subject_b"))
+    contests = read_table(spark, tables_dir, "contests").select("contest_id", "subject_a", "subject_b")
     a = per_subject.select(*[F.col(c).alias(f"{c}_a") for c in per_subject.columns])
     b = per_subject.select(*[F.col(c).alias(f"{c}_b") for c in per_subject.columns])
     j = contests.join(a, contests.subject_a == a.subject_a, "left").join(b, contests.subject_b == b.subject_b, "left")

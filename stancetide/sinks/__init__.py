@@ -32,20 +32,12 @@ def publish_messages(df: DataFrame, target: str, *, fmt: str = "parquet", option
 
 
 def append_tsv(df: DataFrame, path: str, username: str = "username", tweet: str = "tweet") -> None:
-    """Append ``username TAB tweet`` lines: no header, no quoting, edge spaces kept."""
-    (
-        df.select(username, tweet)
-        .write.mode("append")
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("escape", "")
-        .option("header", "false")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    """Append ``username TAB tweet`` lines exactly as they are: no header, no quoting.
+
+    A null username is written as empty; a null tweet leaves out the tab too.
+    """
+    line = F.concat_ws("\t", F.coalesce(F.col(username), F.lit("")), F.col(tweet))
+    df.select(line.alias("value")).write.mode("append").option("lineSep", "\n").text(path)
 
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"

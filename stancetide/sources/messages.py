@@ -30,8 +30,8 @@ MESSAGES_TABLE = "post_messages"
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed message table, spread over the cores when it is a single split."""
-    return read_table(spark, tables_dir, MESSAGES_TABLE, heavy=True)
+    """The landed message table."""
+    return read_table(spark, tables_dir, MESSAGES_TABLE)
 
 
 def decode_messages(messages: DataFrame, *, keep_value: bool = False, with_reason: bool = False) -> DataFrame:
@@ -48,20 +48,14 @@ def decode_messages(messages: DataFrame, *, keep_value: bool = False, with_reaso
         subject_of_topic("topic").alias("subject"),
         F.col("timestamp").alias("ts"),
     ]
-    if not with_reason:
-        # json_tuple parses each value once for both fields; a value that is
-        # not a JSON object gives nulls, as the full decode does.
-        fields = F.json_tuple(value_text("value"), "username", "tweet").alias("username", "tweet")
-        extra = [value_text("value").alias("value")] if keep_value else []
-        return messages.select(*base, *extra, fields).select(
-            "topic", "partition", "offset", "subject", "ts", "username", "tweet", *(["value"] if keep_value else [])
-        )
-    d = decode_value("value")
+    messages = messages.withColumn("_post", decode_value("value"))
+    d = F.col("_post")
     cols = [*base, d["username"].alias("username"), d["tweet"].alias("tweet")]
     if keep_value:
         cols.append(value_text("value").alias("value"))
-    reason = quarantine_reason(F.col("value"), d)
-    cols += [reason.alias("reason"), reason.isNull().alias("ok")]
+    if with_reason:
+        reason = quarantine_reason(F.col("value"), d)
+        cols += [reason.alias("reason"), reason.isNull().alias("ok")]
     return messages.select(*cols)
 
 
@@ -129,19 +123,15 @@ def message_stream(spark: SparkSession, source: str, *, fmt: str = "parquet", op
     return reader.schema(schema).load(source)
 
 
-def landed_copy_guard(stream: DataFrame, delay: str, on: str = "arrival", event_time: str = "timestamp") -> DataFrame:
+def landed_copy_guard(stream: DataFrame, delay: str | None = None, event_time: str = "timestamp") -> DataFrame:
     """Drop landed copies of a record on a stream.
 
-    State per key lives until the watermark passes it by ``delay``, so it
-    stays bounded however long the stream runs.  With ``on='arrival'`` the
-    watermark follows arrival (micro-batch) time: copies that land within
-    ``delay`` of each other collapse and no record is ever late, so results do
-    not depend on the order in which records arrive.  With ``on='event'`` it
-    follows the record time column ``event_time``, for jobs that are
-    event-time by nature; records older than the watermark are then dropped
-    as late.
+    Without a ``delay`` every record key is remembered, in the state store on
+    disk, so a copy is dropped however long after the first it lands.  With one
+    the memory follows the record time ``event_time`` and lasts for ``delay``,
+    for jobs that close windows of time anyway; records older than that are
+    dropped as late.
     """
-    if on == "event":
-        return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-    arrived = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", delay)
-    return arrived.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_arrival")
+    if delay is None:
+        return stream.dropDuplicates(RECORD_KEY)
+    return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(RECORD_KEY)

@@ -193,13 +193,6 @@ def _stats_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["page_id", "containers", "extracted", "other_articles"])
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound: give it at least one partition per core."""
-    from stancetide.sources.tables import spread
-
-    return spread(pages)
-
-
 def extract_posts(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per extracted post: ``(page_id, pos, username, tweet, *keep)``.
 
@@ -212,16 +205,16 @@ def extract_posts(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     keep = tuple(keep)
     extra = ", ".join(f"`{k}` {pages.schema[k].dataType.simpleString()}" for k in keep)
     schema = POSTS_SCHEMA + (", " + extra if extra else "")
-    raw = _spread(pages.select("page_id", "html", *keep)).mapInPandas(_posts_batches(keep), schema)
+    raw = pages.select("page_id", "html", *keep).mapInPandas(_posts_batches(keep), schema)
     return raw.withColumn("tweet", flatten_lines("tweet"))
 
 
 def extraction_stats(pages: DataFrame) -> DataFrame:
     """Per page: post containers, extracted posts and other articles."""
     ship_package(pages.sparkSession)
-    return _spread(pages.select("page_id", "html")).mapInPandas(_stats_batches, STATS_SCHEMA)
+    return pages.select("page_id", "html").mapInPandas(_stats_batches, STATS_SCHEMA)
 
 
 def search_term(url: str = "url") -> F.Column:
-    """The ``q`` parameter of a search URL, URL-decoded."""
-    return F.try_url_decode(F.parse_url(F.col(url), F.lit("QUERY"), F.lit("q")))
+    """The ``q`` parameter of a search URL, URL-decoded; null where the URL is malformed."""
+    return F.try_url_decode(F.try_parse_url(F.col(url), F.lit("QUERY"), F.lit("q")))

@@ -11,15 +11,15 @@ Exactly-once output comes from two mechanisms:
 * ``foreachBatch`` writers that write a ``batch_id=N`` partition with dynamic
   partition overwrite, so a replayed batch replaces its own rows.
 
-Landed copies of a record are dropped with ``dropDuplicatesWithinWatermark``
-on ``(topic, partition, offset)``, watermarked on arrival time: state stays
-bounded however long the stream runs, and no record is ever dropped as late,
-so totals do not depend on arrival order.  Event-time jobs (hourly windows,
-repost removal) watermark on the record time instead.
+Landed copies of a record are dropped by ``(topic, partition, offset)``, however
+long after the first they land, so totals depend neither on time nor on order.
+The keys live in the state store on disk and grow with the log.  Only the hourly
+windows, which close for good, forget keys and drop late records.
 
 Every job takes ``available_now``: with it (the default) the query processes
 everything present and stops, which is how scheduled jobs use it; without it
-the query keeps running on the default trigger and is returned started.
+the query keeps running on the default trigger and is returned started, for the
+caller to watch, wait for or stop.
 """
 
 from __future__ import annotations
@@ -33,37 +33,38 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stancetide.functions.labels import NEGATIVE, POSITIVE, baseline_label
 from stancetide.functions.messages import is_valid_post
 from stancetide.operators.classify import TextModel, score_posts
-from stancetide.operators.popularity import broadcast_if_small, with_share
+from stancetide.operators.popularity import with_share
 from stancetide.sources.messages import RECORD_KEY, decode_messages, landed_copy_guard
 
-# How far apart in arrival time two landed copies of a record may be and still
-# collapse; it bounds the de-duplication state to one day of arrivals.
-COPY_DELAY = "1 day"
 
+def run(writer: DataStreamWriter, available_now: bool = True, output: str | None = None) -> StreamingQuery | str:
+    """Start a query; with ``available_now`` process what is present and stop.
 
-def run(writer: DataStreamWriter, available_now: bool = True) -> StreamingQuery:
-    """Start a query; with ``available_now`` process what is present and stop."""
-    q = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
-    return q
+    Returns the running query, or once it has stopped the folder of its ``output``.
+    """
+    if not available_now:
+        return writer.start()
+    q = writer.trigger(availableNow=True).start()
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return output or q
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch as partition ``batch_id``; a replay replaces it."""
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", within: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch as partition ``batch_id``, below those of ``within``; a replay replaces it."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
+        .partitionBy(*within, "batch_id")
+        .format(fmt)
+        .save(path)
     )
 
 
 def decoded_stream(
-    messages: DataFrame, delay: str = COPY_DELAY, on: str = "arrival", fields: tuple[str, ...] = ("ts", "username", "tweet")
+    messages: DataFrame, delay: str | None = None, fields: tuple[str, ...] = ("ts", "username", "tweet")
 ) -> DataFrame:
     """Records once each, decoded, with ``valid`` and the subject from the topic.
 
@@ -71,44 +72,42 @@ def decoded_stream(
     ``fields`` before the landed-copy shuffle, so a counting stream moves only
     keys into the de-duplication state, not whole message values.
     """
-    keep = tuple(dict.fromkeys(fields + (("ts",) if on == "event" else ())))
+    keep = tuple(dict.fromkeys(fields + (("ts",) if delay else ())))
     dec = decode_messages(messages).withColumn("valid", is_valid_post("username", "tweet"))
     narrowed = dec.select(*RECORD_KEY, "subject", "valid", *keep)
-    return landed_copy_guard(narrowed, delay, on, event_time="ts")
+    return landed_copy_guard(narrowed, delay, event_time="ts")
 
 
-def labelled_stream(messages: DataFrame, delay: str = COPY_DELAY, fields: tuple[str, ...] = ()) -> DataFrame:
+def labelled_stream(messages: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     """Valid posts with their baseline label (and the requested ``fields``)."""
-    d = decoded_stream(messages, delay, fields=fields).where("valid")
+    d = decoded_stream(messages, fields=fields).where("valid")
     return d.withColumn("label", baseline_label(*RECORD_KEY))
 
 
 # --- plain transformations into file sinks ----------------------------------------------
 
 
-def stream_decode(messages: DataFrame, out: str, *, available_now: bool = True) -> str:
+def stream_decode(messages: DataFrame, out: str, *, available_now: bool = True) -> StreamingQuery | str:
     """Decode every record of every topic into ``out/decoded``."""
     d = decoded_stream(messages).select("topic", "partition", "offset", "subject", "ts", "username", "tweet")
-    run(d.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/decoded").option("path", f"{out}/decoded"), available_now)
-    return f"{out}/decoded"
+    return run(d.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/decoded").option("path", f"{out}/decoded"), available_now, f"{out}/decoded")
 
 
-def stream_label(messages: DataFrame, out: str, *, available_now: bool = True) -> str:
+def stream_label(messages: DataFrame, out: str, *, available_now: bool = True) -> StreamingQuery | str:
     """Append every valid post with its baseline label to ``out/scored``."""
     d = labelled_stream(messages, fields=("username", "tweet")).select(
         "topic", "partition", "offset", "subject", "username", "tweet", "label"
     )
-    run(d.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/scored").option("path", f"{out}/scored"), available_now)
-    return f"{out}/scored"
+    return run(d.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/scored").option("path", f"{out}/scored"), available_now, f"{out}/scored")
 
 
-def stream_quarantine(messages: DataFrame, out: str, *, available_now: bool = True) -> str:
+def stream_quarantine(messages: DataFrame, out: str, *, available_now: bool = True) -> StreamingQuery | str:
     """Route undecodable or incomplete records to ``out/quarantine`` while good
     records flow on, labelled, to ``out/scored``; both per micro-batch."""
     # Decode first and keep the raw value only for quarantined records, so the
     # de-duplication shuffle does not carry the values of good posts.
     dec = decode_messages(messages, keep_value=True, with_reason=True)
-    rec = landed_copy_guard(dec.withColumn("value", F.when(~F.col("ok"), F.col("value"))).drop("ts"), COPY_DELAY)
+    rec = landed_copy_guard(dec.withColumn("value", F.when(~F.col("ok"), F.col("value"))).drop("ts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -120,30 +119,49 @@ def stream_quarantine(messages: DataFrame, out: str, *, available_now: bool = Tr
         finally:
             batch.unpersist()
 
-    run(rec.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/quarantine"), available_now)
-    return f"{out}/quarantine"
+    return run(rec.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/quarantine"), available_now, f"{out}/quarantine")
+
+
+def stream_unique_posts(messages: DataFrame, out: str, *, available_now: bool = True) -> StreamingQuery | str:
+    """Keep the first copy of each (subject, username, tweet), by record time.
+
+    Every micro-batch writes the first copy so far of each post it saw to
+    ``out/unique``, so a copy that arrives late but was sent earlier takes over;
+    :func:`first_copies` reads the outcome.  No post is dropped as late.
+    """
+    posts = decode_messages(messages).where(is_valid_post("username", "tweet"))
+    first = F.min(F.struct("ts", "partition", "offset", "topic")).alias("first")
+    unique = posts.groupBy("subject", "username", "tweet").agg(first).select("first.*", "subject", "username", "tweet")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_batch(batch, f"{out}/unique", batch_id)
+
+    return run(unique.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/unique"), available_now, f"{out}/unique")
 
 
-def stream_unique_posts(messages: DataFrame, out: str, delay: str = "1 day", *, available_now: bool = True) -> str:
-    """Drop repeated posts: keep the first copy of each (subject, username,
-    tweet) seen within ``delay`` of event time; write the rest to ``out/unique``.
-    The same event-time watermark bounds both landed-copy and repost state."""
-    posts = decoded_stream(messages, delay, on="event", fields=("ts", "username", "tweet")).where("valid")
-    uniq = posts.dropDuplicatesWithinWatermark(["subject", "username", "tweet"])
-    cols = ["topic", "partition", "offset", "subject", "ts", "username", "tweet"]
-    run(uniq.select(*cols).writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/unique").option("path", f"{out}/unique"), available_now)
-    return f"{out}/unique"
+def first_copies(spark: SparkSession, unique: str) -> DataFrame:
+    """One row per post from the folder that :func:`stream_unique_posts` writes."""
+    rows = spark.read.parquet(unique)
+    first = F.min(F.struct("ts", "partition", "offset", "topic")).alias("first")
+    found = rows.groupBy("subject", "username", "tweet").agg(first)
+    return found.select("first.topic", "first.partition", "first.offset", "subject", "first.ts", "username", "tweet")
 
 
-def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours", *, available_now: bool = True) -> str:
+def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours", *, available_now: bool = True) -> StreamingQuery | str:
     """Posts per subject in hourly event-time windows; a window is written once
     the watermark passes its end plus ``lateness``, and later data is dropped.
-    The watermark is the one on record time that also bounds landed copies."""
-    posts = decoded_stream(messages, lateness, on="event", fields=("ts",)).where("valid")
+
+    Records dropped as late are counted by the query's progress reports
+    (:func:`dropped_as_late`)."""
+    posts = decoded_stream(messages, lateness, fields=("ts",)).where("valid")
     counts = posts.groupBy("subject", F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("posts"))
     flat = counts.select("subject", F.col("window.start").alias("hour"), F.col("window.end").alias("hour_end"), "posts")
-    run(flat.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out}/_checkpoints/hourly").option("path", f"{out}/hourly"), available_now)
-    return f"{out}/hourly"
+    return run(flat.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out}/_checkpoints/hourly").option("path", f"{out}/hourly"), available_now, f"{out}/hourly")
+
+
+def dropped_as_late(query: StreamingQuery) -> int:
+    """Records that a query's recent micro-batches dropped because their windows had closed."""
+    return sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
 
 
 def stream_preview(messages: DataFrame, n: int = 5, available_now: bool = True) -> StreamingQuery:
@@ -162,25 +180,28 @@ def stream_batch_counts(
     callback: Callable[[DataFrame, int], None] | None = None,
     *,
     available_now: bool = True,
-) -> str:
+) -> StreamingQuery | str:
     """Per micro-batch: label the new posts, write per-label counts keyed by
     batch id to ``out/batch_counts`` and hand them to ``callback``."""
     posts = labelled_stream(messages)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("subject", "label").agg(F.count(F.lit(1)).alias("posts"))
-        _overwrite_batch(counts, f"{out}/batch_counts", batch_id)
-        if callback is not None:
-            callback(batch.sparkSession.read.parquet(f"{out}/batch_counts").where(F.col("batch_id") == batch_id), batch_id)
+        # A few rows per batch, kept so that the callback does not count again.
+        counts = batch.groupBy("subject", "label").agg(F.count(F.lit(1)).alias("posts")).persist()
+        try:
+            _overwrite_batch(counts, f"{out}/batch_counts", batch_id)
+            if callback is not None:
+                callback(counts, batch_id)
+        finally:
+            counts.unpersist()
 
-    run(posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoints/batch_counts"), available_now)
-    return f"{out}/batch_counts"
+    return run(posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoints/batch_counts"), available_now, f"{out}/batch_counts")
 
 
-def _snapshot_writer(out: str, clock: Callable[[], F.Column]) -> Callable[[DataFrame, int], None]:
+def _snapshot_writer(out: str, clock: Callable[[], F.Column], fmt: str) -> Callable[[DataFrame, int], None]:
     def write(totals: DataFrame, batch_id: int) -> None:
         rows = totals.select("subject", clock().alias("ts"), "positive", "negative")
-        _overwrite_batch(rows, f"{out}/snapshots", batch_id)
+        _overwrite_batch(rows, f"{out}/snapshots", batch_id, fmt)
 
     return write
 
@@ -191,8 +212,9 @@ def stream_snapshots(
     *,
     model: TextModel | None = None,
     clock: Callable[[], F.Column] = F.current_timestamp,
+    fmt: str = "parquet",
     available_now: bool = True,
-) -> str:
+) -> StreamingQuery | str:
     """Running Positive/Negative totals per subject with a snapshot per micro-batch.
 
     Totals live in the checkpointed state store, so a restart continues them
@@ -201,7 +223,8 @@ def stream_snapshots(
     the writer stores them as partition ``batch_id``, so a replayed batch
     writes no second snapshot.  Invalid records go to ``out/rejects`` and are
     not counted.  With ``model`` posts are labelled by the text model instead
-    of the baseline, and only valid posts reach it.
+    of the baseline, and only valid posts reach it.  ``fmt`` is the format of the
+    snapshots.
     """
     rec = decoded_stream(messages, fields=() if model is None else ("tweet",))
     if model is None:
@@ -214,15 +237,14 @@ def stream_snapshots(
     )
     q = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_snapshot_writer(out, clock))
+        .foreachBatch(_snapshot_writer(out, clock, fmt))
         .option("checkpointLocation", f"{out}/_checkpoints/totals")
     )
     if model is None:
         invalid = decoded_stream(messages, fields=("username", "tweet")).where("not valid")
         rejects = invalid.select("topic", "partition", "offset", "subject", "username", "tweet")
         run(rejects.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/rejects").option("path", f"{out}/rejects"), available_now)
-    run(q, available_now)
-    return f"{out}/snapshots"
+    return run(q, available_now, f"{out}/snapshots")
 
 
 def latest_totals(spark: SparkSession, snapshots: str) -> DataFrame:
@@ -232,7 +254,7 @@ def latest_totals(spark: SparkSession, snapshots: str) -> DataFrame:
     return s.groupBy("subject").agg(best.alias("t")).select("subject", "t.positive", "t.negative")
 
 
-def stream_popularity(messages: DataFrame, contests: DataFrame, out: str, *, available_now: bool = True) -> str:
+def stream_popularity(messages: DataFrame, contests: DataFrame, out: str, *, available_now: bool = True) -> StreamingQuery | str:
     """Keep each contest's share current: after every micro-batch that changed
     either side, append the contest's new point to ``out/points``.
 
@@ -245,7 +267,7 @@ def stream_popularity(messages: DataFrame, contests: DataFrame, out: str, *, ava
     sides = contests.select("contest_id", F.col("subject_a").alias("subject"), F.lit("a").alias("side")).unionByName(
         contests.select("contest_id", F.col("subject_b").alias("subject"), F.lit("b").alias("side"))
     )
-    joined = posts.join(broadcast_if_small(sides), "subject")
+    joined = posts.join(sides, "subject")
     pos, neg, side = F.col("label") == POSITIVE, F.col("label") == NEGATIVE, F.col("side")
     counts = joined.groupBy("contest_id").agg(
         F.count_if(pos & (side == "a")).alias("pos_a"),
@@ -258,8 +280,7 @@ def stream_popularity(messages: DataFrame, contests: DataFrame, out: str, *, ava
         points = with_share(batch).where(F.col("total") > 0).select("contest_id", "favour_a", "total", "share_a", "share_b")
         _overwrite_batch(points, f"{out}/points", batch_id)
 
-    run(counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/points"), available_now)
-    return f"{out}/points"
+    return run(counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/points"), available_now, f"{out}/points")
 
 
 def last_points(spark: SparkSession, points: str) -> DataFrame:
@@ -272,69 +293,32 @@ def last_points(spark: SparkSession, points: str) -> DataFrame:
 # --- pages and post files ----------------------------------------------------------------------------
 
 
-def stream_page_posts(pages: DataFrame, out: str, *, available_now: bool = True) -> str:
+def stream_page_posts(pages: DataFrame, out: str, *, available_now: bool = True) -> StreamingQuery | str:
     """Extract posts from stored pages as they land."""
     from stancetide.sources.pages import extract_posts
 
     posts = extract_posts(pages)
-    run(posts.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/pages").option("path", f"{out}/page_posts"), available_now)
-    return f"{out}/page_posts"
-
-
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    return run(posts.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/pages").option("path", f"{out}/page_posts"), available_now, f"{out}/page_posts")
 
 
-def _path_only(uri: str) -> str:
-    """The path part of a URI (``file:/a``, ``file:///a``, ``hdfs://nn/a`` -> ``/a``)."""
-    import re
+def stream_publish_lines(lines: DataFrame, out: str, *, fmt: str = "parquet", options: dict | None = None, available_now: bool = True) -> StreamingQuery | str:
+    """Publish each valid line of scraped post files to its subject's topic as it arrives.
 
-    return re.sub(_SCHEME, "", uri).rstrip("/")
-
-
-def post_file_lines(files: DataFrame, landing_root: str) -> DataFrame:
-    """Whole files (``wholetext`` rows with their path) to ``(file_name, line_no,
-    line)``; ``file_name`` is the path below ``landing_root``.  Each line of a
-    file is followed by a newline, so a final empty piece is not a line."""
-    import re
-
-    root = _path_only(landing_root)
-    path = F.regexp_replace(F.col("_path"), _SCHEME, "")
-    rel = F.regexp_extract(path, "^" + re.escape(root) + "/(.*)$", 1)
-    text = F.col("value")
-    pieces = F.split(text, "\n", -1)
-    lines = F.when(text.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    exploded = files.select(rel.alias("file_name"), F.posexplode(lines).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
-def stream_publish_files(spark: SparkSession, landing_root: str, out: str, max_files: int = 50, *, available_now: bool = True) -> str:
-    """Watch a landing folder of tab-separated post files; publish each valid
-    line of every new file to its subject's topic (``out/outbox``) and write
-    rejected lines to ``out/rejects``.  The checkpoint remembers processed
-    files, so a restart neither skips nor republishes one."""
+    ``lines`` is a stream of ``(file_name, line_no, line)``.  Messages land in
+    ``out/outbox``, one folder per topic, or go to the broker with ``fmt='kafka'``
+    and its ``options``; rejected lines go to ``out/rejects``.  The checkpoint
+    remembers what was read, so a restart neither skips nor republishes a line.
+    """
     from stancetide.plans.files import _publishable
+    from stancetide.sinks import publish_messages
     from stancetide.sources.post_files import tsv_records
 
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.tsv")
-        .option("maxFilesPerTrigger", max_files)
-        .load(landing_root)
-        .withColumn("_path", F.input_file_name())
-    )
-    lines = post_file_lines(files, landing_root)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            valid, rejected = _publishable(tsv_records(batch))
-            _overwrite_batch(valid, f"{out}/outbox", batch_id)
-            _overwrite_batch(rejected, f"{out}/rejects", batch_id)
-        finally:
-            batch.unpersist()
-
-    run(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/publish"), available_now)
-    return f"{out}/outbox"
-
+        valid, rejected = _publishable(tsv_records(batch))
+        if fmt == "kafka":
+            publish_messages(valid, "", fmt=fmt, options=options)
+        else:
+            _overwrite_batch(valid, f"{out}/outbox", batch_id, fmt, within=("topic",))
+        _overwrite_batch(rejected, f"{out}/rejects", batch_id)
+
+    return run(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/publish"), available_now, f"{out}/outbox")

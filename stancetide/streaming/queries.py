@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stancetide.operators.classify import DIGEST_STANDIN, TextModel
 from stancetide.session import run_folder
-from stancetide.sources.messages import MESSAGES_TABLE, message_stream
+from stancetide.sources.messages import MESSAGES_TABLE
 from stancetide.sources.tables import read_table, table_path
 from stancetide.streaming import jobs
 
@@ -27,13 +27,18 @@ def _session(spark: SparkSession) -> SparkSession:
     return s
 
 
+def landed_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A landed table as a stream, stored as one file or as a folder of part files."""
+    reader = spark.readStream.schema(spark.read.parquet(table_path(tables_dir, name)).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # A pattern, as a stream lists folders and would find nothing under a file's own name.
+    return reader.parquet(table_path(tables_dir, name).removesuffix("uet") + "*")
+
+
 def landed_messages(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """The landed message table of ``tables_dir`` as a stream."""
-    schema = spark.read.parquet(table_path(tables_dir, MESSAGES_TABLE)).schema
-    opts = {"pathGlobFilter": f"{MESSAGES_TABLE}.parquet"}
-    if max_files:
-        opts["maxFilesPerTrigger"] = str(max_files)
-    return message_stream(spark, tables_dir, fmt="parquet", options=opts, schema=schema)
+    return landed_table(spark, tables_dir, MESSAGES_TABLE, max_files)
 
 
 def stream_decode_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,22 +59,22 @@ def stream_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     """Undecodable or incomplete records routed to a quarantine sink, with reasons."""
     s = _session(spark)
     path = jobs.stream_quarantine(landed_messages(s, tables_dir), run_folder(spark, "stream_message_quarantine"))
-    return spark.read.parquet(path).select("topic", "partition", "offset", "value", "reason")
+    # With its columns named, the table can also be read when no record was bad.
+    schema = "topic string, partition int, offset long, value string, reason string"
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_batch_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch label counts written by batch id; returns their sum over all batches."""
     s = _session(spark)
     path = jobs.stream_batch_counts(landed_messages(s, tables_dir), run_folder(spark, "stream_batch_label_counts"))
-    counts = spark.read.parquet(path)
+    counts = spark.read.schema("subject string, label string, posts long").parquet(path)
     return counts.groupBy("subject", "label").agg(F.sum("posts").cast("long").alias("posts"))
 
 
 def subject_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic of every tracked subject (a small, checked dimension)."""
-    from stancetide.operators.popularity import broadcast_if_small
-
-    return broadcast_if_small(read_table(spark, tables_dir, "subjects").select("topic").distinct())
+    return read_table(spark, tables_dir, "subjects").select("topic").distinct()
 
 
 def stream_sentiment_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +101,10 @@ def stream_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_unique_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reposts dropped within a day of event time; the first copy of each post is kept."""
+    """The first copy of each post, however often and however late it was sent again."""
     s = _session(spark)
     path = jobs.stream_unique_posts(landed_messages(s, tables_dir), run_folder(spark, "stream_unique_posts"))
-    return spark.read.parquet(path)
+    return jobs.first_copies(spark, path)
 
 
 def stream_hourly_volume_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,9 +117,7 @@ def stream_hourly_volume_windowed(spark: SparkSession, tables_dir: str) -> DataF
 def stream_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts extracted from stored pages as they land."""
     s = _session(spark)
-    schema = spark.read.parquet(table_path(tables_dir, "feed_pages")).schema
-    pages = s.readStream.schema(schema).option("pathGlobFilter", "feed_pages.parquet").parquet(tables_dir)
-    path = jobs.stream_page_posts(pages, run_folder(spark, "stream_page_extraction"))
+    path = jobs.stream_page_posts(landed_table(s, tables_dir, "feed_pages"), run_folder(spark, "stream_page_extraction"))
     return spark.read.parquet(path)
 
 
@@ -127,3 +130,10 @@ def stream_snapshot_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = landed_messages(s, tables_dir).join(subject_topics(s, tables_dir), "topic", "left_semi")
     path = jobs.stream_snapshots(messages, run_folder(spark, "stream_snapshot_log"))
     return as_snapshot_log(spark.read.parquet(path))
+
+
+def stream_publish_post_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages published from scraped post files as their lines land."""
+    lines = landed_table(_session(spark), tables_dir, "post_files")
+    path = jobs.stream_publish_lines(lines, run_folder(spark, "stream_publish_post_files"))
+    return spark.read.parquet(path).select("file_name", "line_no", "topic", "username", "tweet", "value")

@@ -5,13 +5,11 @@ from __future__ import annotations
 import os
 import re
 
-import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from stancetide.functions.text import clean_text, strip_ws
-
-WS = "\t-\r\x1c-\x1f\x85\\p{Z}"
+from walked_text import cleaned, stripped
 
 # Characters the generated texts draw from: ASCII, Latin-1 and other letters,
 # digits and numbers, separators, link and tag punctuation, emoji, controls.
@@ -22,19 +20,6 @@ ALPHABET = list(
 ) + ["http", "https://x.co/a", "@user_1", "#Tag9"]
 
 
-def py_clean(text: str) -> str:
-    text = regex.sub(f"http[^{WS}]+", "", text)
-    text = regex.sub(r"@[\p{L}\p{N}_]+", "", text)
-    text = regex.sub(r"#[\p{L}\p{N}_]+", "", text)
-    text = regex.sub(f"[^A-Za-z{WS}]", "", text)
-    text = regex.sub(f"[{WS}]+", " ", text)
-    return text.lower().strip(" ")
-
-
-def py_strip(text: str) -> str:
-    return regex.sub(f"^[{WS}]+|[{WS}]+$", "", text)
-
-
 texts = st.lists(st.lists(st.sampled_from(ALPHABET), max_size=30).map("".join), min_size=50, max_size=50)
 
 
@@ -44,7 +29,7 @@ def test_clean_and_strip_match_python(spark, batch):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
     got = {r["i"]: (r["c"], r["s"]) for r in df.select("i", clean_text("t").alias("c"), strip_ws("t").alias("s")).collect()}
     for i, t in enumerate(batch):
-        assert got[i] == (py_clean(t), py_strip(t)), repr(t)
+        assert got[i] == (cleaned(t), stripped(t)), repr(t)
 
 
 def test_cleaned_table_holds_only_words(spark, data_dir):
