@@ -37,10 +37,12 @@ def components(links: DataFrame) -> DataFrame:
     after about the logarithm of the longest path.
     """
     a, b = links.columns
-    now = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a != b").distinct()
+    # Every step reads written links: they are used several times, and plans stay small.
+    now = written(links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a != b").distinct(), "links")
     state = None
     while True:
-        now = written(_star(_star(now, larger=True), larger=False), "links")
+        for larger in (True, False):
+            now = written(_star(now, larger), "links")
         seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == state:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -97,10 +97,9 @@ def fit(x: np.ndarray, labels: list[str], steps: int = 120, penalty: float = 1e-
     target = code[number].astype(np.float32)
     share = (1 / np.bincount(number)[number] / len(languages)).astype(np.float32)[:, None]
     m = v = np.zeros_like(theta)
-    rows = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)])
     for step in range(1, steps + 1):
-        pull = -target * share / (1 + np.exp(np.clip(target * (rows @ theta), -30, 30)))
-        gradient = rows.T @ pull + penalty * theta
+        pull = -target * share / (1 + np.exp(np.clip(target * (x @ theta[:-1] + theta[-1]), -30, 30)))
+        gradient = np.vstack([x.T @ pull, pull.sum(axis=0)]) + penalty * theta
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         theta -= 0.2 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
     return LanguageModel(languages, code, theta[:-1], theta[-1])
@@ -125,13 +124,14 @@ def train(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = [ngram_features(t.as_py()) for t in batch.column(1)]
-            packed = pa.array([None if r is None else r.tobytes() for r in x], pa.binary())
+            packed = pa.array([None if r is None else r.astype(np.float16).tobytes() for r in x], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["lang", "x"])
 
     rows = sample.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(run, "lang string, x binary").where("x is not null").toArrow()
-    labels = rows["lang"].to_pylist()
-    x = np.frombuffer(b"".join(rows["x"].to_pylist()), dtype=np.float32).reshape(len(labels), FEATURES)
-    return fit(x, labels)
+    x = np.empty((rows.num_rows, FEATURES), dtype=np.float32)
+    for k, packed in enumerate(rows["x"]):
+        x[k] = np.frombuffer(packed.as_buffer(), dtype=np.float16)
+    return fit(x, rows["lang"].to_pylist())
 
 
 def identify(docs: DataFrame, model: LanguageModel, least_lead: float = 0.2, with_text: bool = False) -> DataFrame:

@@ -99,6 +99,7 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
         first = ranks.select("doc_id", F.col("at").alias("start"), F.col("rank").alias("first"))
         last = ranks.select("doc_id", F.col("at").alias("tail"), F.col("rank").alias("last"))
         ranked = here.join(first, ["doc_id", "start"]).withColumn("tail", F.col("start") + F.col("length") - size).join(last, ["doc_id", "tail"])
+        ranked = written(ranked, "ranked_runs")
         place = F.struct("doc_id", "start")
         intervals = ranked.groupBy("length", "first", "last").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
         intervals = written(intervals.drop("n"), "intervals")
