@@ -61,7 +61,7 @@ def stream_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     path = jobs.stream_quarantine(landed_messages(s, tables_dir), run_folder(spark, "stream_message_quarantine"))
     # With its columns named, the table can also be read when no record was bad.
     schema = "topic string, partition int, offset long, value string, reason string"
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).drop("batch_id")
 
 
 def stream_batch_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
