@@ -3,8 +3,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -45,24 +46,59 @@ def predict_features(
     return scored.withColumn("prediction", F.when(F.col("score").isNotNull(), (F.col("score") > 0).cast("int")))
 
 
-def predict_with_model(rows: DataFrame, load, n_features: int, *, batch_size: int = 1024) -> DataFrame:
+def _usable_rows_only(load: Callable[[], object]) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
+    """A loader of the same model that answers NaN for rows of NaNs without showing them to it."""
+
+    def loaded() -> Callable[[np.ndarray], np.ndarray]:
+        model = load()
+        predict = getattr(model, "predict", model)
+
+        def run(rows: np.ndarray) -> np.ndarray:
+            usable = ~np.isnan(rows).any(axis=1)
+            found = np.full(len(rows), np.nan)
+            if usable.any():
+                found[usable] = predict(rows[usable].tolist())
+            return found
+
+        return run
+
+    return loaded
+
+
+def predict_with_model(rows: DataFrame, load: Callable[[], object], n_features: int, *, batch_size: int = 1024) -> DataFrame:
     """Apply any trained model to ``(id, features)`` rows.
 
-    ``load`` returns a function from an ``(n, n_features)`` array to ``n``
-    predictions; it is loaded once per Python worker and fed Arrow batches of
-    ``batch_size`` rows.  The first ``n_features`` values are used; rows that
-    are null, shorter or hold a NaN among them get a null prediction.
+    ``load`` returns a model, or its ``predict`` function, that turns a list of
+    feature vectors into as many predictions.  It is loaded once per Python
+    worker and fed lists of up to ``batch_size`` rows.  The first ``n_features``
+    values are used; rows that are null, shorter or hold a null or NaN among them
+    get a null prediction, and the model never sees them.
     """
     from pyspark.ml.functions import predict_batch_udf
 
     from stancetide.session import ship_package
 
     ship_package(rows.sparkSession)
-    udf = predict_batch_udf(load, return_type=DoubleType(), batch_size=batch_size, input_tensor_shapes=[[n_features]])
-    head = F.transform(F.slice(F.col("features"), 1, n_features), lambda x: x.cast("double"))
-    usable = rows.where(_usable(F.col("features"), n_features))
-    scored = usable.select("id", udf(head).alias("prediction"))
-    return rows.select("id").join(scored, "id", "left")
+    udf = predict_batch_udf(_usable_rows_only(load), return_type=DoubleType(), batch_size=batch_size, input_tensor_shapes=[[n_features]])
+    head = F.transform(F.slice("features", 1, n_features), lambda x: x.cast("double"))
+    missing = F.array_repeat(F.lit(float("nan")), n_features)
+    read = rows.select("id", F.when(_usable(F.col("features"), n_features), head).otherwise(missing).alias("_head"))
+    scored = read.select("id", F.isnan(F.col("_head")[0]).alias("_missing"), udf("_head").alias("prediction"))
+    return scored.select("id", F.when(~F.col("_missing"), F.col("prediction")).alias("prediction"))
+
+
+class VotingTrees:
+    """A small fixed forest for checking how models are applied: each tree compares two neighbouring features."""
+
+    def predict(self, rows: list[list[float]]) -> list[int]:
+        """1 for rows where most features are greater than the one after them, else 0."""
+        return [int(2 * sum(a > b for a, b in zip(r, r[1:])) > len(r) - 1) for r in rows]
+
+
+def predict_features_by_object(spark: SparkSession, tables_dir: str, load: Callable[[], object] = VotingTrees) -> DataFrame:
+    """One prediction per feature row from any model object over the first 8 features."""
+    found = predict_with_model(read_table(spark, tables_dir, FEATURES_TABLE), load, 8)
+    return found.withColumn("prediction", F.col("prediction").cast("int"))
 
 
 def softmax_argmax_logits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +143,10 @@ SELECT id, CASE WHEN ok THEN pn END AS p_negative, CASE WHEN ok THEN pu END AS p
        CASE WHEN NOT ok THEN NULL WHEN pn >= pu AND pn >= pp THEN 'Negative' WHEN pu >= pp THEN 'Neutral' ELSE 'Positive' END AS label
 FROM p
 """
+
+NEIGHBOUR_VOTES_SQL = """
+SELECT id, CASE WHEN features IS NOT NULL AND len(features) >= 8
+                     AND len([x FOR x IN features[1:8] IF x IS NOT NULL AND NOT isnan(x)]) = 8
+                THEN CAST(len([k FOR k IN range(1, 8) IF features[k] > features[k + 1]]) >= 4 AS INTEGER) END AS prediction
+FROM feature_rows
+"""

@@ -21,7 +21,7 @@ from stancetide.functions.messages import is_valid_post, subject_of_topic
 from stancetide.functions.text import clean_text
 from stancetide.functions.timeparts import seconds_between, utc_day, utc_hour
 from stancetide.operators.classify import DIGEST_STANDIN, TextModel, score_posts
-from stancetide.operators.popularity import leader, pair_sides, with_share
+from stancetide.operators.popularity import contest_sides, leader, pair_sides, with_share
 from stancetide.operators.posts import top_n_per_group, unique_posts
 from stancetide.operators.scans import running
 from stancetide.operators.tally import count_by_label, cumulate, polarity_totals
@@ -290,6 +290,30 @@ def daily_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared.where(F.col("total") > 0).select("contest_id", "day", "favour_a", "total", "share_a", "share_b")
 
 
+def share_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How certain each contest's share is when posts of one account are not independent.
+
+    A post scores 1 when it favours the contest's first subject.  The margin is
+    the 95% one of a mean over accounts as clusters: each account counts with
+    the sum of its posts' distances from the share.
+    """
+    posts = _labelled_posts(spark, tables_dir, "username")
+    favours = F.count_if(F.col("label") == POSITIVE), F.count_if(F.col("label") == NEGATIVE)
+    per_account = posts.groupBy("subject", "username").agg(favours[0].alias("a"), favours[1].alias("b"))
+    sides = contest_sides(read_table(spark, tables_dir, "contests"))
+    scored = per_account.join(sides, "subject").groupBy("contest_id", "username").agg(
+        F.sum(F.col("a") + F.col("b")).alias("n"), F.sum(F.when(F.col("side") == "a", F.col("a")).otherwise(F.col("b"))).alias("score")
+    )
+    totals = scored.groupBy("contest_id").agg(
+        F.sum("n").alias("posts"), F.count("*").alias("accounts"), (F.sum("score") / F.sum("n")).alias("share")
+    )
+    excess = F.col("score") - F.col("share") * F.col("n")
+    squares = scored.join(totals, "contest_id").groupBy("contest_id", "posts", "accounts", "share").agg(F.sum(excess * excess).alias("squares"))
+    # The only account of a contest has the share itself as its mean.
+    margin = F.when(F.col("accounts") == 1, 0.0).otherwise(1.96 * F.sqrt("squares") / F.col("posts"))
+    return squares.select("contest_id", "posts", "accounts", "share", margin.alias("margin"))
+
+
 def daily_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilt snapshot log: per subject and UTC day with any record, cumulative
     Positive/Negative of its valid records up to that day."""
@@ -610,7 +634,8 @@ FROM recs WHERE tweet IS NOT NULL
 """
 
 
-_CLEAN_SQL = """trim(lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(tweet,
+# A tweet's text ready for a model.
+CLEAN_TWEET_SQL = """trim(lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(tweet,
            'http[^\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]+', '', 'g'),
            '@[\\p{L}\\p{N}_]+', '', 'g'), '#[\\p{L}\\p{N}_]+', '', 'g'),
            '[^A-Za-z\\t-\\r\\x{1C}-\\x{1F}\\x{85}\\p{Z}]', '', 'g'),
@@ -619,7 +644,7 @@ _CLEAN_SQL = """trim(lower(regexp_replace(regexp_replace(regexp_replace(regexp_r
 # Valid posts scored by the stand-in model: logit k = (byte k of md5(clean) - 128) / 32.
 _STANDIN_SCORES_CTE_SQL = RECORDS_CTE_SQL + """
 , cleaned AS (
-    SELECT *, """ + _CLEAN_SQL + """ AS clean FROM posts
+    SELECT *, """ + CLEAN_TWEET_SQL + """ AS clean FROM posts
 ), logits AS (
     SELECT *, (CAST(('0x' || substr(md5(clean), 1, 2)) AS INTEGER) - 128) / 32.0 AS l0,
               (CAST(('0x' || substr(md5(clean), 3, 2)) AS INTEGER) - 128) / 32.0 AS l1,
@@ -683,3 +708,34 @@ FROM (SELECT subject, date_trunc('hour', ts) AS hour,
              count(*) FILTER (WHERE model_label = 'Negative') AS new_negative
       FROM scored GROUP BY subject, date_trunc('hour', ts))
 """
+
+SHARE_MARGINS_SQL = RECORDS_CTE_SQL + """
+, scored AS (
+    SELECT c.contest_id, p.username, CAST((p.subject = c.subject_a) = (p.label = 'Positive') AS INTEGER) AS score
+    FROM posts p JOIN contests c ON p.subject IN (c.subject_a, c.subject_b)
+), means AS (
+    SELECT contest_id, count(*) AS posts, count(DISTINCT username) AS accounts, avg(score) AS share FROM scored GROUP BY contest_id
+), excess AS (
+    SELECT contest_id, username, sum(score - share) AS e FROM scored JOIN means USING (contest_id) GROUP BY contest_id, username
+)
+SELECT contest_id, posts, accounts, share, 1.96 * sqrt(sum(e * e)) / posts AS margin
+FROM excess JOIN means USING (contest_id) GROUP BY contest_id, posts, accounts, share
+"""
+
+WEEKLY_SHARES_SQL = RECORDS_CTE_SQL + """
+, weekly AS (
+    SELECT subject, date_trunc('week', ts) AS week, count(*) FILTER (WHERE label = 'Positive') AS pos,
+           count(*) FILTER (WHERE label = 'Negative') AS neg
+    FROM posts GROUP BY ALL
+), batches AS (
+    SELECT week, row_number() OVER (ORDER BY week) - 1 AS batch_id FROM (SELECT DISTINCT date_trunc('week', ts) AS week FROM recs)
+), cum AS (
+    SELECT c.contest_id, b.batch_id,
+           sum(CASE WHEN w.subject = c.subject_a THEN w.pos ELSE w.neg END) AS favour_a, sum(w.pos + w.neg) AS total
+    FROM contests c JOIN batches b ON EXISTS (SELECT 1 FROM weekly n WHERE n.week = b.week AND n.subject IN (c.subject_a, c.subject_b))
+    JOIN weekly w ON w.week <= b.week AND w.subject IN (c.subject_a, c.subject_b)
+    GROUP BY c.contest_id, b.batch_id
+)
+SELECT contest_id, batch_id, CAST(favour_a AS BIGINT) AS favour_a, CAST(total AS BIGINT) AS total, share_a, 100 - share_a AS share_b FROM (
+    SELECT *, CAST(floor(CAST(CAST(CAST(favour_a AS FLOAT) / CAST(total AS FLOAT) AS FLOAT) * CAST(100 AS FLOAT) AS FLOAT)) AS INTEGER) AS share_a FROM cum)
+"""

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancetide.functions.messages import encode_post, is_valid_post
+from stancetide.functions.messages import encode_post, is_valid_post, subject_of_topic
 from stancetide.functions.text import strip_ws
+from stancetide.operators.classify import DIGEST_STANDIN, TextModel, score_posts
+from stancetide.operators.popularity import contest_shares
+from stancetide.operators.tally import polarity_totals
 from stancetide.session import run_folder
 from stancetide.sinks import append_tsv, publish_messages
 from stancetide.sources.pages import extract_posts, extraction_stats, search_term
@@ -77,3 +80,16 @@ def publish_page_posts(spark: SparkSession, tables_dir: str, out_dir: str | None
     rows = publishable_page_posts(spark, tables_dir).withColumn("value", encode_post("username", "tweet"))
     publish_messages(rows, f"{out}/outbox")
     return spark.read.parquet(f"{out}/outbox").select("page_id", "pos", "topic", "username", "tweet")
+
+
+def page_popularity(spark: SparkSession, tables_dir: str, model: TextModel = DIGEST_STANDIN, posts_dir: str | None = None) -> DataFrame:
+    """Each contest's head-to-head share from stored search pages, in one run.
+
+    A post that reappears on other scrolls or in a page stored again counts once.
+    The labelled unique posts are stored in ``posts_dir``.
+    """
+    posts = publishable_page_posts(spark, tables_dir).where("username != '' and tweet != ''")
+    unique = posts.select(subject_of_topic("topic").alias("subject"), "username", "tweet").distinct()
+    target = posts_dir or f"{run_folder(spark, 'page_popularity')}/posts"
+    score_posts(unique, model, "tweet").write.mode("overwrite").parquet(target)
+    return contest_shares(read_table(spark, tables_dir, "contests"), polarity_totals(spark.read.parquet(target)))

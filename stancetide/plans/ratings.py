@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from stancetide.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, baseline_label, normalized_rating
 from stancetide.functions.share import share_a
 from stancetide.functions.text import clean_stages
+from stancetide.models.sentiment import load_sentiment, save_sentiment, score_sentiment, train_sentiment
+from stancetide.session import run_folder
+from stancetide.sources.messages import read_messages, valid_posts
 from stancetide.sources.tables import read_table
 
 RATED_TABLE = "rated_posts"
@@ -72,6 +75,37 @@ def clean_text_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select("rating_id", *[c.alias(n) for n, c in stages.items()])
 
 
+def _split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable ratings with ``held_out``, which is the same for equal texts."""
+    known = _rated(spark, tables_dir).where(F.col("rated").isin(POSITIVE, NEGATIVE, NEUTRAL))
+    drawn = F.conv(F.substring(F.md5(F.concat(F.lit("42:"), "tweet")), 1, 8), 16, 10).cast("long")
+    return known.withColumn("held_out", drawn % 5 == 0)
+
+
+def train_sentiment_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train a sentiment model on rated posts, save it, and score the ratings that it never saw.
+
+    The model is saved in ``model_dir``, from where :func:`sentiment_labels` applies it to message posts.
+    """
+    rated = _split_ratings(spark, tables_dir)
+    path = model_dir or f"{run_folder(spark, 'sentiment_model')}/model"
+    save_sentiment(train_sentiment(rated.where("not held_out")), path)
+    unseen = rated.where("held_out").select("rating_id", "subject", F.col("rated").alias("rating"), "tweet")
+    return score_sentiment(unseen, load_sentiment(path)).drop("tweet")
+
+
+def held_out_accuracy(scored: DataFrame) -> DataFrame:
+    """Share of held-out ratings that the trained model and the coin flip get right, per subject."""
+    right = [F.avg((x == F.col("rating")).cast("double")) for x in (F.col("label"), baseline_label("rating_id"))]
+    return scored.groupBy("subject").agg(F.count("*").alias("rated"), right[0].alias("model"), right[1].alias("coin_flip"))
+
+
+def sentiment_labels(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Every valid post of the message log, labelled by the model saved in ``model_dir``."""
+    posts = valid_posts(read_messages(spark, tables_dir), ("tweet",))
+    return score_sentiment(posts, load_sentiment(model_dir)).drop("tweet")
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) -------------------
 
 # Ratings read with edge whitespace removed and case ignored.

@@ -33,10 +33,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stancetide.functions.labels import NEGATIVE, POSITIVE, baseline_label
 from stancetide.functions.messages import is_valid_post
 from stancetide.operators.classify import TextModel, score_posts
-from stancetide.operators.popularity import with_share
+from stancetide.operators.popularity import contest_sides, with_share
+from stancetide.operators.tally import polarity_totals
 from stancetide.sources.messages import RECORD_KEY, decode_messages, landed_copy_guard
 
 
+TOTALS = "subject string, positive long, negative long"
+
+
 def run(writer: DataStreamWriter, available_now: bool = True, output: str | None = None) -> StreamingQuery | str:
     """Start a query; with ``available_now`` process what is present and stop.
 
@@ -198,14 +202,6 @@ def stream_batch_counts(
     return run(posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out}/_checkpoints/batch_counts"), available_now, f"{out}/batch_counts")
 
 
-def _snapshot_writer(out: str, clock: Callable[[], F.Column], fmt: str) -> Callable[[DataFrame, int], None]:
-    def write(totals: DataFrame, batch_id: int) -> None:
-        rows = totals.select("subject", clock().alias("ts"), "positive", "negative")
-        _overwrite_batch(rows, f"{out}/snapshots", batch_id, fmt)
-
-    return write
-
-
 def stream_snapshots(
     messages: DataFrame,
     out: str,
@@ -213,38 +209,49 @@ def stream_snapshots(
     model: TextModel | None = None,
     clock: Callable[[], F.Column] = F.current_timestamp,
     fmt: str = "parquet",
+    store: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery | str:
     """Running Positive/Negative totals per subject with a snapshot per micro-batch.
 
-    Totals live in the checkpointed state store, so a restart continues them
-    without recounting.  In update mode each micro-batch emits every subject
-    that received records, changed or not (an all-Neutral batch included);
-    the writer stores them as partition ``batch_id``, so a replayed batch
-    writes no second snapshot.  Invalid records go to ``out/rejects`` and are
-    not counted.  With ``model`` posts are labelled by the text model instead
-    of the baseline, and only valid posts reach it.  ``fmt`` is the format of the
-    snapshots.
+    Every micro-batch adds its new posts to the totals that the batch before it
+    wrote to ``out/totals``, one row per subject, so a restart continues them and
+    a replayed batch writes the same again.  Each subject that received records
+    gets a snapshot, changed or not (an all-Neutral batch included), in ``store``
+    (by default ``out/snapshots``) in format ``fmt``.  Invalid records go to
+    ``out/rejects`` and are not counted.  With ``model`` posts are labelled by the
+    text model instead of the baseline, and only valid posts reach it.
     """
-    rec = decoded_stream(messages, fields=() if model is None else ("tweet",))
-    if model is None:
-        labelled = rec.withColumn("label", F.when(F.col("valid"), baseline_label(*RECORD_KEY)))
-    else:
-        labelled = score_posts(rec.where("valid"), model, "tweet")
-    totals = labelled.groupBy("subject").agg(
-        F.count_if(F.col("label") == POSITIVE).alias("positive"),
-        F.count_if(F.col("label") == NEGATIVE).alias("negative"),
-    )
-    q = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_snapshot_writer(out, clock, fmt))
-        .option("checkpointLocation", f"{out}/_checkpoints/totals")
+    target = store or f"{out}/snapshots"
+    decoded = decode_messages(messages).withColumn("valid", is_valid_post("username", "tweet"))
+    # Only texts that are read again go through the shuffle that removes copies.
+    read_later = ~F.col("valid") if model is None else F.lit(True)
+    narrow = decoded.select(
+        *RECORD_KEY, "subject", "valid", F.when(~F.col("valid"), F.col("username")).alias("username"), F.when(read_later, F.col("tweet")).alias("tweet")
     )
-    if model is None:
-        invalid = decoded_stream(messages, fields=("username", "tweet")).where("not valid")
-        rejects = invalid.select("topic", "partition", "offset", "subject", "username", "tweet")
-        run(rejects.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/rejects").option("path", f"{out}/rejects"), available_now)
-    return run(q, available_now, f"{out}/snapshots")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            _overwrite_batch(batch.where("not valid").drop("valid"), f"{out}/rejects", batch_id)
+            if model is None:
+                labelled = batch.withColumn("label", F.when(F.col("valid"), baseline_label(*RECORD_KEY)))
+            else:
+                labelled = score_posts(batch.where("valid"), model, "tweet")
+            totals = polarity_totals(labelled).withColumn("changed", F.lit(True))
+            if batch_id > 0:
+                before = spark.read.schema(TOTALS).parquet(f"{out}/totals/batch_id={batch_id - 1}")
+                totals = totals.unionByName(before.withColumn("changed", F.lit(False)))
+            sums = [F.sum(c).alias(c) for c in ("positive", "negative")]
+            totals.groupBy("subject").agg(*sums, F.max("changed").alias("changed")).write.mode("overwrite").parquet(f"{out}/totals/batch_id={batch_id}")
+            now = spark.read.schema(f"{TOTALS}, changed boolean").parquet(f"{out}/totals/batch_id={batch_id}")
+            _overwrite_batch(now.where("changed").select("subject", clock().alias("ts"), "positive", "negative"), target, batch_id, fmt)
+        finally:
+            batch.unpersist()
+
+    writer = landed_copy_guard(narrow).writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/totals")
+    return run(writer, available_now, target)
 
 
 def latest_totals(spark: SparkSession, snapshots: str) -> DataFrame:
@@ -264,10 +271,7 @@ def stream_popularity(messages: DataFrame, contests: DataFrame, out: str, *, ava
     received posts, with their cumulative counts.
     """
     posts = labelled_stream(messages)
-    sides = contests.select("contest_id", F.col("subject_a").alias("subject"), F.lit("a").alias("side")).unionByName(
-        contests.select("contest_id", F.col("subject_b").alias("subject"), F.lit("b").alias("side"))
-    )
-    joined = posts.join(sides, "subject")
+    joined = posts.join(contest_sides(contests), "subject")
     pos, neg, side = F.col("label") == POSITIVE, F.col("label") == NEGATIVE, F.col("side")
     counts = joined.groupBy("contest_id").agg(
         F.count_if(pos & (side == "a")).alias("pos_a"),
@@ -322,3 +326,47 @@ def stream_publish_lines(lines: DataFrame, out: str, *, fmt: str = "parquet", op
         _overwrite_batch(rejected, f"{out}/rejects", batch_id)
 
     return run(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/publish"), available_now, f"{out}/outbox")
+
+
+OUTBOX = "file_name string, line_no long, username string, tweet string, value string, topic string, batch_id long"
+
+
+def outbox_messages(spark: SparkSession, outbox: str) -> DataFrame:
+    """What :func:`stream_publish_lines` published to a folder, as a stream in the broker's columns.
+
+    Each post file acts as a partition of its topic and a line's number as its
+    offset, so a line that was written again by a repeated batch is the same record.
+    """
+    # The folder may hold nothing yet; a stream can only watch one that exists.
+    spark.createDataFrame([], OUTBOX).write.mode("append").partitionBy("topic", "batch_id").parquet(outbox)
+    sent = spark.readStream.schema(OUTBOX).parquet(outbox)
+    return sent.select("topic", F.col("file_name").alias("partition"), F.col("line_no").alias("offset"), F.lit(None).cast("timestamp").alias("timestamp"), "value")
+
+
+def stream_files_to_totals(
+    lines: DataFrame,
+    out: str,
+    *,
+    model: TextModel,
+    broker: dict | None = None,
+    published: DataFrame | None = None,
+    fmt: str = "parquet",
+    store: str | None = None,
+    available_now: bool = True,
+) -> list[StreamingQuery] | str:
+    """Publish post files as they arrive, and keep totals per subject from the published messages.
+
+    Two streams, each with its own checkpoint: :func:`stream_publish_lines` and
+    :func:`stream_snapshots`.  Messages go through a folder below ``out``, or
+    through Kafka with the connector's options in ``broker`` and the subscription
+    to the same topics in ``published``.  Rejected lines are in
+    ``out/published/rejects``, rejected messages in ``out/counted/rejects``.
+    Returns both running queries, or the snapshots' folder once all present files
+    are counted.
+    """
+    if broker is not None and published is None:
+        raise ValueError("with a broker, give the stream of its messages too")
+    sender = stream_publish_lines(lines, f"{out}/published", fmt="kafka" if broker else "parquet", options=broker, available_now=available_now)
+    messages = outbox_messages(lines.sparkSession, f"{out}/published/outbox") if published is None else published
+    counter = stream_snapshots(messages, f"{out}/counted", model=model, fmt=fmt, store=store, available_now=available_now)
+    return counter if available_now else [sender, counter]

@@ -9,12 +9,13 @@ the result is what the sinks hold, not a re-computation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stancetide.operators.classify import DIGEST_STANDIN, TextModel
+from stancetide.operators.popularity import contest_shares
 from stancetide.session import run_folder
-from stancetide.sources.messages import MESSAGES_TABLE
+from stancetide.sources.messages import MESSAGES_TABLE, RECORD_KEY
 from stancetide.sources.tables import read_table, table_path
 from stancetide.streaming import jobs
 
@@ -137,3 +138,33 @@ def stream_publish_post_files(spark: SparkSession, tables_dir: str) -> DataFrame
     lines = landed_table(_session(spark), tables_dir, "post_files")
     path = jobs.stream_publish_lines(lines, run_folder(spark, "stream_publish_post_files"))
     return spark.read.parquet(path).select("file_name", "line_no", "topic", "username", "tweet", "value")
+
+
+def live_popularity(spark: SparkSession, tables_dir: str, model: TextModel = DIGEST_STANDIN) -> DataFrame:
+    """The whole application: files are published, messages labelled and counted, and contests' shares shown."""
+    s = _session(spark)
+    lines = landed_table(s, tables_dir, "post_files")
+    path = jobs.stream_files_to_totals(lines, run_folder(spark, "live_popularity"), model=model)
+    return contest_shares(read_table(spark, tables_dir, "contests"), jobs.latest_totals(spark, path))
+
+
+def weekly_share_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point of the live share, with the message log arriving again week by week.
+
+    Each UTC week of records lands as one micro-batch, in order, and further
+    copies of records last.  The stream stops after each and goes on from its
+    checkpoint, so a batch may have any number of files.
+    """
+    s = _session(spark)
+    out = run_folder(spark, "weekly_share_series")
+    log = read_table(s, tables_dir, MESSAGES_TABLE)
+    copy = F.row_number().over(Window.partitionBy(*RECORD_KEY).orderBy("timestamp"))
+    week = F.when(copy == 1, F.date_trunc("week", "timestamp").cast("date")).otherwise(F.lit("9999-12-31").cast("date"))
+    log.withColumn("week", week).write.partitionBy("week").parquet(f"{out}/weeks")
+    weeks = s.read.parquet(f"{out}/weeks")
+    contests = read_table(s, tables_dir, "contests")
+    for (arriving,) in weeks.select("week").distinct().orderBy("week").collect():
+        weeks.where(F.col("week") == arriving).drop("week").write.mode("append").parquet(f"{out}/landed")
+        jobs.stream_popularity(s.readStream.schema(log.schema).parquet(f"{out}/landed"), contests, out)
+    points = "contest_id string, favour_a long, total long, share_a int, share_b int, batch_id long"
+    return spark.read.schema(points).parquet(f"{out}/points").select("contest_id", "batch_id", "favour_a", "total", "share_a", "share_b")
