@@ -1,6 +1,8 @@
 """Removing repeated passages: runs of whole lines that stand earlier in the corpus.
 
-Every line is a number, so a document is a sequence of line ids, and its suffixes
+A paragraph on one long line would hide a passage inside it, so a line also ends
+after each sentence.  Every line is a number, so a document is a sequence of line
+ids, and its suffixes
 are ranked by prefix doubling: from the rank of each run of 2**k lines follows
 that of each run of 2**(k+1).  Suffixes whose ranks are equal form an interval of
 the suffix array with that many lines in common.  Only runs that occur more than
@@ -9,6 +11,7 @@ once are ranked further.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +23,14 @@ from pyspark.sql import functions as F
 from stancetide.llm.tables import written
 
 
+LINE_END = re.compile(r"(\n|(?<=[.!?]) )")
+
+
+def split_lines(text: str) -> list[str]:
+    """The text cut where ``LINE_END`` matches, by plain replacement, which is faster."""
+    return text.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
+
+
 def run_lengths(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line, the fewest lines from it onwards, and back from it, with ``least_words``.
 
@@ -48,11 +59,13 @@ def line_sequences(docs: DataFrame, least_words: int) -> DataFrame:
     line does not count.
     """
 
+    types = (np.int64, np.int32, np.int64, np.int32, np.int32, np.int32)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list[np.ndarray]] = [[] for _ in range(6)]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                lines = [x for x in map(str.strip, (text.as_py() or "").split("\n")) if x]
+                lines = [x for x in map(str.strip, split_lines(text.as_py() or "")) if x]
                 words = np.fromiter([len(x.split()) for x in lines], np.int64, len(lines))
                 if words.sum() < least_words:
                     continue
@@ -60,12 +73,12 @@ def line_sequences(docs: DataFrame, least_words: int) -> DataFrame:
                 for column, values in zip(columns, (np.full(len(lines), key), np.arange(len(lines)), ids, *run_lengths(words, least_words))):
                     column.append(values)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c).astype(np.int64) if c else [], pa.int64()) for c in columns],
+                [pa.array(np.concatenate(c).astype(t) if c else [], pa.from_numpy_dtype(t)) for c, t in zip(columns, types)],
                 names=["doc_id", "at", "rank", "ahead", "back", "longest"],
             )
 
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return known.mapInArrow(run, "doc_id long, at long, rank long, ahead long, back long, longest long")
+    return known.mapInArrow(run, "doc_id long, at int, rank long, ahead int, back int, longest int")
 
 
 def _doubled(ranks: DataFrame, lines: int) -> DataFrame:
@@ -85,10 +98,10 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
     runs are those that just reach ``least_words`` from some line onwards or
     backwards; together they cover every repeated run of so many words.
     """
-    lines = written(line_sequences(docs, least_words).distinct(), "lines")
+    lines = written(line_sequences(docs, least_words), "lines")
     # Written first: a join with plain tables lets Spark split the rows of a very common line.
     repeated = written(lines.groupBy("rank").count().where("count > 1").select("rank"), "repeated_lines")
-    shared = written(lines.join(repeated, "rank"), "shared_lines")
+    shared = written(lines.join(repeated, "rank").distinct(), "shared_lines")
     onwards = shared.where("ahead > 0").select("doc_id", F.col("at").alias("start"), F.col("ahead").alias("length"))
     backwards = shared.where("back > 0").select("doc_id", (F.col("at") + 1 - F.col("back")).alias("start"), F.col("back").alias("length"))
     runs = written(onwards.union(backwards).distinct(), "runs")
@@ -118,25 +131,32 @@ def without_runs(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
     """The text without its lines in ``runs``, and how many went.
 
     An empty line goes or stays with the last line above it that has words.
+    What is left stays on separate text lines if it was before.
     """
     gone = {at for start, length in runs for at in range(start, start + length)}
-    kept, at, keep = [], -1, True
-    for line in text.split("\n"):
+    kept, at, keep, gap = [], -1, True, ""
+    parts = LINE_END.split(text)
+    for line, end in zip(parts[::2], [*parts[1::2], ""]):
         if line.strip():
             at += 1
             keep = at not in gone
         if keep:
-            kept.append(line)
-    return "\n".join(kept), len(gone)
+            kept += [gap, line] if kept else [line]
+            gap = end
+        elif end == "\n":
+            gap = end
+    return "".join(kept), len(gone)
 
 
-def remove_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """All documents, without passages of whole lines that stand earlier in the corpus.
 
-    A passage is a run of lines with at least ``least_words`` words.  Its first
+    A passage is a run of lines or sentences with at least ``least_words`` words.
+    One that begins or ends inside a sentence is found by its whole sentences, so
+    30 words find passages of about 50.  Its first
     copy stays, by ``doc_id`` and then by place, and shorter repeats are left
     alone.  Every row stays, with all its columns; a copy of a whole document
-    is left with an empty text.  ``lines_removed`` says how many lines went.  A
+    is left with an empty text.  ``lines_removed`` says how many lines and sentences went.  A
     null text stays null, a null ``doc_id`` keeps its text, and rows that share a
     ``doc_id`` are taken for one document.
     """

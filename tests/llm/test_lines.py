@@ -49,3 +49,12 @@ def test_odd_documents(odd_docs, no_docs):
     assert texts[0] is None and texts[None] == "no id" and texts[8] and texts[9] == ""
     assert {r.tokens for r in found} == {"kept", None}
     assert remove_repeated_lines(no_docs).count() == 0
+
+
+def test_passage_inside_long_lines(spark):
+    """Texts made up for the test: a passage of 56 words stands in the middle of two other paragraphs."""
+    passage = " ".join([f"Sentence {k} of it has eight words." for k in range(8)])
+    docs = [(k, f"{name} began here. And {name} went on {passage} So {name} ended.\nLast {name}.") for k, name in enumerate(("one", "two"))]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found[0] == docs[0][1]
+    assert found[1] == "two began here. And two went on Sentence 0 of it has eight words. So two ended.\nLast two."
