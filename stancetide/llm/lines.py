@@ -101,7 +101,7 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
     lines = written(line_sequences(docs, least_words), "lines")
     # Written first: a join with plain tables lets Spark split the rows of a very common line.
     repeated = written(lines.groupBy("rank").count().where("count > 1").select("rank"), "repeated_lines")
-    shared = written(lines.join(repeated, "rank").distinct(), "shared_lines")
+    shared = written(written(lines.join(repeated, "rank"), "shared_rows").distinct(), "shared_lines")
     onwards = shared.where("ahead > 0").select("doc_id", F.col("at").alias("start"), F.col("ahead").alias("length"))
     backwards = shared.where("back > 0").select("doc_id", (F.col("at") + 1 - F.col("back")).alias("start"), F.col("back").alias("length"))
     runs = written(onwards.union(backwards).distinct(), "runs")
