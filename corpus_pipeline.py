@@ -30,9 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of whole sentences, 30 words or more, that stand in an earlier document; every document stays."""
+    """Cut passages of more than 50 words that stand earlier in the corpus; every document stays."""
     ship_package(spark)
-    cut = lines.remove_repeated_lines(docs, least_words=30)
+    cut = lines.remove_repeated_lines(docs, least_words=51)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

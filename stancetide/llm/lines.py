@@ -1,180 +1,171 @@
-"""Removing repeated passages: runs of whole lines that stand earlier in the corpus.
-
-A paragraph on one long line would hide a passage inside it, so a line also ends
-after each sentence.  Every line is a number, so a document is a sequence of line
-ids, and its suffixes
-are ranked by prefix doubling: from the rank of each run of 2**k lines follows
-that of each run of 2**(k+1).  Suffixes whose ranks are equal form an interval of
-the suffix array with that many lines in common.  Only runs that occur more than
-once are ranked further.
+"""Removing repeated passages: runs of words that stand earlier in the corpus.
+
+A passage is found by every window of the least number of words it must have, so
+it may begin and end anywhere.  Windows are compared by hashes.  To compare few of
+them, each window names the run of half its words with the lowest hash; equal
+windows name equal runs.  Runs named at one place only rule their windows out, and
+about one run in thirteen is named at all when windows have 51 words.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancetide.llm.tables import written
 
+WORD = re.compile(r"\S+")
+FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
-LINE_END = re.compile(r"(\n|(?<=[.!?]) )")
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of every word of the text, cut at white space."""
+    words = np.array((text or "").split(), dtype=object)
+    return pd.util.hash_array(words, categorize=False) if len(words) else np.empty(0, np.uint64)
 
-def split_lines(text: str) -> list[str]:
-    """The text cut where ``LINE_END`` matches, by plain replacement, which is faster."""
-    return text.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
 
+def _paired(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    mixed = one * FACTORS[0] + other
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * FACTORS[1]
+    return mixed ^ (mixed >> np.uint64(32))
 
-def run_lengths(words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each line, the fewest lines from it onwards, and back from it, with ``least_words``.
 
-    Zero where the text has too few.  Third, the length of the longest such run
-    that covers the line.
-    """
-    n = len(words)
-    total = np.concatenate([[0], np.cumsum(words)])
-    lines = np.arange(n)
-    ahead = np.searchsorted(total, total[:-1] + least_words) - lines
-    ahead[lines + ahead > n] = 0
-    start = np.searchsorted(total, total[1:] - least_words, side="right") - 1
-    back = np.where(start >= 0, lines + 1 - start, 0)
-    longest = np.zeros(n, dtype=np.int64)
-    starts, lengths = np.concatenate([lines, lines + 1 - back]), np.concatenate([ahead, back])
-    for step in range(int(lengths.max(initial=0))):
-        covers = lengths > step
-        np.maximum.at(longest, starts[covers] + step, lengths[covers])
-    return ahead, back, longest
-
-
-def line_sequences(docs: DataFrame, least_words: int) -> DataFrame:
-    """One row per line that has words, of every document long enough to repeat a passage.
-
-    ``at`` numbers a document's lines with words from 0; white space around a
-    line does not count.
+def sliding(values: np.ndarray, length: int, pair: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``pair`` folded over every window of ``length`` values, from windows of half the size."""
+    if len(values) < length:
+        return values[:0]
+    size = 1
+    while size < length:
+        step = min(size, length - size)
+        values = pair(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every window of ``length`` words."""
+    return sliding(words, length, _paired)
+
+
+def named_runs(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of ``length`` words the lowest hash among its runs of half as many.
+
+    Second, that hash once for each place where such a run stands.
     """
+    half = (length + 1) // 2
+    runs = window_hashes(words, half)
+    lowest = sliding(runs, length - half + 1, np.minimum)
+    if not len(lowest):
+        return lowest, lowest
+    around = np.pad(lowest, length - half)
+    return lowest, runs[runs == sliding(around, length - half + 1, np.maximum)]
 
-    types = (np.int64, np.int32, np.int64, np.int32, np.int32, np.int32)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                lines = [x for x in map(str.strip, split_lines(text.as_py() or "")) if x]
-                words = np.fromiter([len(x.split()) for x in lines], np.int64, len(lines))
-                if words.sum() < least_words:
-                    continue
-                ids = np.array([xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) for x in lines], dtype=np.uint64).view(np.int64)
-                for column, values in zip(columns, (np.full(len(lines), key), np.arange(len(lines)), ids, *run_lengths(words, least_words))):
-                    column.append(values)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c).astype(t) if c else [], pa.from_numpy_dtype(t)) for c, t in zip(columns, types)],
-                names=["doc_id", "at", "rank", "ahead", "back", "longest"],
-            )
+def _pairs(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    keys = np.repeat(np.array([k for k, _ in found], dtype=np.int64), [len(h) for _, h in found])
+    hashes = np.concatenate([h for _, h in found]) if found else np.empty(0, np.uint64)
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hashes.view(np.int64))], names=["doc_id", "hash"])
 
-    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return known.mapInArrow(run, "doc_id long, at int, rank long, ahead int, back int, longest int")
 
+def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
+    """``doc_id`` and ``hash`` of windows of ``least_words`` words that stand in a document with a smaller id."""
+
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _pairs([(key, named_runs(word_hashes(text.as_py()), least_words)[1]) for key, text in zip(batch.column(0).to_pylist(), batch.column(1))])
 
-def _doubled(ranks: DataFrame, lines: int) -> DataFrame:
-    """Ranks of runs of ``2 * lines`` lines, for the runs that occur more than once."""
-    second = ranks.select("doc_id", (F.col("at") - lines).alias("at"), F.col("rank").alias("then"))
-    pairs = ranks.where(F.col("longest") >= 2 * lines).join(second, ["doc_id", "at"])
-    repeated = pairs.groupBy("rank", "then").count().where("count > 1").drop("count")
-    # Numbers that rise with the order of the pairs, so ranks sort as the runs do.
-    numbered = written(repeated.orderBy("rank", "then").withColumn("number", F.monotonically_increasing_id()), "ranks")
-    return pairs.join(numbered, ["rank", "then"]).select("doc_id", "at", F.col("number").alias("rank"), "longest")
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for key, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                words = word_hashes(text.as_py())
+                within = np.isin(named_runs(words, least_words)[0], shared.values.to_numpy().view(np.uint64))
+                found.append((key, np.unique(window_hashes(words, least_words)[within])))
+            yield _pairs(found)
+
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Tables are written before they are joined, so Spark can split the rows of a very common passage.
+    named = written(known.mapInArrow(runs, "doc_id long, hash long").distinct(), "named_runs")
+    common = written(named.groupBy("hash").count().where("count > 1").select("hash"), "common_runs")
+    shared = written(named.join(common, "hash"), "shared_runs").groupBy("doc_id").agg(F.collect_list("hash").alias("shared"))
+    candidates = written(known.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(windows, "doc_id long, hash long"), "windows")
+    first = candidates.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return written(candidates.join(written(first.drop("last"), "first_windows"), "hash").where("doc_id > first").select("doc_id", "hash"), "repeats")
 
 
-def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``length`` of runs of lines that occur earlier in the corpus.
+def repeated_words(text: str, earlier: np.ndarray, least_words: int) -> np.ndarray:
+    """Which words stand in a window whose hash is in ``earlier``, or that stands further up in the text.
 
-    Earlier means a smaller ``doc_id``, or the same document further up.  The
-    runs are those that just reach ``least_words`` from some line onwards or
-    backwards; together they cover every repeated run of so many words.
+    Windows that overlap their first copy do not count, so that copy stays whole.
     """
-    lines = written(line_sequences(docs, least_words), "lines")
-    # Written first: a join with plain tables lets Spark split the rows of a very common line.
-    repeated = written(lines.groupBy("rank").count().where("count > 1").select("rank"), "repeated_lines")
-    shared = written(written(lines.join(repeated, "rank"), "shared_rows").distinct(), "shared_lines")
-    onwards = shared.where("ahead > 0").select("doc_id", F.col("at").alias("start"), F.col("ahead").alias("length"))
-    backwards = shared.where("back > 0").select("doc_id", (F.col("at") + 1 - F.col("back")).alias("start"), F.col("back").alias("length"))
-    runs = written(onwards.union(backwards).distinct(), "runs")
-    most = runs.agg(F.max("length")).first()[0] or 0
-    ranks, size, found = shared.select("doc_id", "at", "rank", "longest"), 1, []
-    while True:
-        here = runs.where((F.col("length") >= size) & (F.col("length") < 2 * size))
-        first = ranks.select("doc_id", F.col("at").alias("start"), F.col("rank").alias("first"))
-        last = ranks.select("doc_id", F.col("at").alias("tail"), F.col("rank").alias("last"))
-        ranked = here.join(first, ["doc_id", "start"]).withColumn("tail", F.col("start") + F.col("length") - size).join(last, ["doc_id", "tail"])
-        ranked = written(ranked, "ranked_runs")
-        place = F.struct("doc_id", "start")
-        intervals = ranked.groupBy("length", "first", "last").agg(F.min(place).alias("original"), F.count("*").alias("n")).where("n > 1")
-        intervals = written(intervals.drop("n"), "intervals")
-        found.append(ranked.join(intervals, ["length", "first", "last"]).where(place > F.col("original")).select("doc_id", "start", "length"))
-        if 2 * size > most:
-            break
-        ranks = written(_doubled(ranks, size), "doubled")
-        size *= 2
-    copies = found[0]
-    for more in found[1:]:
-        copies = copies.union(more)
-    return copies
+    words = word_hashes(text)
+    gone = np.zeros(len(words) + 1, dtype=np.int64)
+    hashes = window_hashes(words, least_words)
+    ordered = np.sort(hashes)
+    found = np.isin(hashes, earlier)
+    if (ordered[1:] == ordered[:-1]).any():
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        found |= first[which] + least_words <= np.arange(len(hashes))
+    starts = np.flatnonzero(found)
+    gone[starts] += 1
+    gone[starts + least_words] -= 1
+    return np.cumsum(gone)[:-1] > 0
 
 
 def without_runs(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
-    """The text without its lines in ``runs``, and how many went.
+    """The text without its words in ``runs``, given by start and length, and how many went.
 
-    An empty line goes or stays with the last line above it that has words.
-    What is left stays on separate text lines if it was before.
+    The white space after a run goes with it.  What is left stays on separate
+    text lines if it was before.
     """
-    gone = {at for start, length in runs for at in range(start, start + length)}
-    kept, at, keep, gap = [], -1, True, ""
-    parts = LINE_END.split(text)
-    for line, end in zip(parts[::2], [*parts[1::2], ""]):
-        if line.strip():
-            at += 1
-            keep = at not in gone
-        if keep:
-            kept += [gap, line] if kept else [line]
-            gap = end
-        elif end == "\n":
-            gap = end
-    return "".join(kept), len(gone)
-
-
-def remove_repeated_lines(docs: DataFrame, least_words: int = 30) -> DataFrame:
-    """All documents, without passages of whole lines that stand earlier in the corpus.
-
-    A passage is a run of lines or sentences with at least ``least_words`` words.
-    One that begins or ends inside a sentence is found by its whole sentences, so
-    30 words find passages of about 50.  Its first
-    copy stays, by ``doc_id`` and then by place, and shorter repeats are left
-    alone.  Every row stays, with all its columns; a copy of a whole document
-    is left with an empty text.  ``lines_removed`` says how many lines and sentences went.  A
-    null text stays null, a null ``doc_id`` keeps its text, and rows that share a
-    ``doc_id`` are taken for one document.
+    places = [m.span() for m in WORD.finditer(text)]
+    kept, at = "", 0
+    for start, length in sorted(runs):
+        begin, end = places[start][0], places[start + length][0] if start + length < len(places) else len(text)
+        kept += text[at:begin]
+        if end == len(text):
+            kept = kept.rstrip()
+        elif "\n" in text[begin:end] and kept.strip() and "\n" not in kept[len(kept.rstrip()) :]:
+            kept = kept.rstrip() + "\n"
+        at = end
+    return kept + text[at:], sum(length for _, length in runs)
+
+
+def remove_repeated_lines(docs: DataFrame, least_words: int = 51) -> DataFrame:
+    """All documents, without passages that stand earlier in the corpus.
+
+    A passage is any run of at least ``least_words`` words; white space between
+    them does not count.  Its first copy stays, by ``doc_id`` and then by place,
+    and shorter repeats are left alone.  Every row stays, with all its columns; a
+    copy of a whole document is left with an empty text.  ``words_removed`` says
+    how many words went.  A null text stays null, a null ``doc_id`` keeps its
+    text, and rows that share a ``doc_id`` lose nothing to each other.
     """
-    removed = "__runs"
-    runs = repeated_runs(docs, least_words).groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias(removed))
+    removed = "__earlier"
+    repeats = repeated_windows(docs, least_words).groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_list("hash").alias(removed))
     columns = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for text, spans in zip(batch.column("text"), batch.column(removed)):
-                text, spans = text.as_py(), spans.as_py()
-                text, count = without_runs(text, [(s["start"], s["length"]) for s in spans]) if spans and text else (text, 0)
+            for key, text, earlier in zip(batch.column("doc_id"), batch.column("text"), batch.column(removed)):
+                text, count = text.as_py(), 0
+                if text and key.is_valid:
+                    hashes = earlier.values.to_numpy().view(np.uint64) if earlier.is_valid else np.empty(0, np.uint64)
+                    edges = np.flatnonzero(np.diff(repeated_words(text, hashes, least_words), prepend=False, append=False)).tolist()
+                    if edges:
+                        text, count = without_runs(text, [(a, b - a) for a, b in zip(edges[::2], edges[1::2])])
                 texts.append(text)
                 counts.append(count)
             arrays = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts, pa.int64())], names=[*columns, "lines_removed"])
+            yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts, pa.int64())], names=[*columns, "words_removed"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    marked = docs.join(runs.withColumnRenamed("doc_id", "__doc"), F.col("doc_id") == F.col("__doc"), "left").select(*columns, removed)
-    return marked.mapInArrow(run, f"{schema}, lines_removed long")
+    marked = docs.join(repeats, F.col("doc_id") == F.col("__doc"), "left").select(*columns, removed)
+    return marked.mapInArrow(run, f"{schema}, words_removed long")

@@ -77,9 +77,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without passages of whole sentences, 30 words or more, that stand earlier in the corpus."""
+    """Every document without passages of more than 50 words that stand earlier in the corpus."""
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return lines.remove_repeated_lines(docs, least_words=30)
+    return lines.remove_repeated_lines(docs, least_words=51)
 
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

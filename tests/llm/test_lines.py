@@ -3,22 +3,19 @@ import random
 from stancetide.llm.lines import remove_repeated_lines, without_runs
 
 
-def gone_lines(docs, least):
-    """Lines in runs of at least ``least`` words that occur earlier, by trying every run."""
-    seen, gone = set(), {}
+def gone_words(docs, least):
+    """Words in windows of ``least`` words that occur earlier without overlapping, by trying every window."""
+    seen, gone = {}, {}
     for key, text in docs:
-        lines = text.split("\n")
-        for a in range(len(lines)):
-            for b in range(a + 1, len(lines) + 1):
-                run = tuple(lines[a:b])
-                if sum(len(x.split()) for x in run) >= least:
-                    if run in seen:
-                        gone.setdefault(key, set()).update(range(a, b))
-                    seen.add(run)
+        words = text.split()
+        for a in range(len(words) - least + 1):
+            doc, at = seen.setdefault(tuple(words[a : a + least]), (key, a))
+            if doc != key or at + least <= a:
+                gone.setdefault(key, set()).update(range(a, a + least))
     return gone
 
 
-def test_equals_trying_every_run(spark):
+def test_equals_trying_every_window(spark):
     rng = random.Random(5)
     pool = [" ".join([w] * rng.choice([1, 1, 2, 3, 7])) for w in "abcdefgh"]
     docs = []
@@ -29,13 +26,13 @@ def test_equals_trying_every_run(spark):
             at = rng.randrange(len(other))
             lines[rng.randrange(len(lines)) :] = other[at : at + 9]
         docs.append((k, "\n".join(lines)))
-    for least in (6, 12):
-        gone = gone_lines(docs, least)
+    for least in (1, 6, 12, 13):
+        gone = gone_words(docs, least)
         assert gone
         found = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), least).collect()
-        want = {k: "\n".join(x for n, x in enumerate(t.split("\n")) if n not in gone.get(k, ())) for k, t in docs}
-        assert {r.doc_id: r.text for r in found} == want
-        assert {r.doc_id: r.lines_removed for r in found if r.lines_removed} == {k: len(v) for k, v in gone.items()}
+        want = {k: [x for n, x in enumerate(t.split()) if n not in gone.get(k, ())] for k, t in docs}
+        assert {r.doc_id: r.text.split() for r in found} == want
+        assert {r.doc_id: r.words_removed for r in found if r.words_removed} == {k: len(v) for k, v in gone.items()}
 
 
 def test_empty_lines_follow_the_line_above():
@@ -57,4 +54,13 @@ def test_passage_inside_long_lines(spark):
     docs = [(k, f"{name} began here. And {name} went on {passage} So {name} ended.\nLast {name}.") for k, name in enumerate(("one", "two"))]
     found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert found[0] == docs[0][1]
-    assert found[1] == "two began here. And two went on Sentence 0 of it has eight words. So two ended.\nLast two."
+    assert found[1] == "two began here. And two two ended.\nLast two."
+
+
+def test_passage_without_sentence_ends(spark):
+    """Texts made up for the test: 51 words repeat inside one sentence and go, 50 stay; lines stay apart."""
+    for length, rest in ((51, "start-two\nend-two"), (50, None)):
+        passage = " ".join(f"w{k}" for k in range(length - 1)) + "\nlast"
+        docs = [(k, f"start-{name} {passage} end-{name}") for k, name in enumerate(("one", "two"))]
+        found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+        assert found == {0: docs[0][1], 1: rest or docs[1][1]}
