@@ -8,7 +8,7 @@ from stancetide.operators.classify import TextModel, score_posts
 from stancetide.sinks import append_tsv
 from stancetide.sources.messages import decode_messages
 from stancetide.sources.pages import search_term
-from stancetide.sources.post_files import csv_records, read_tsv_posts, unclosed_csv_files
+from stancetide.sources.post_files import csv_records, read_tsv_posts, unclosed_csv_files, unclosed_csv_rests
 from stancetide.streaming import jobs, queries
 
 
@@ -31,6 +31,20 @@ def test_many_doubled_quotes_and_unclosed_files(spark):
     assert [tuple(r) for r in unclosed_csv_files(table).collect()] == [("exports/b_1.csv", 3)]
 
 
+def test_records_before_an_unclosed_quote_stay(spark):
+    """Exports made up for the test: a quote is never closed in the last line, or stands inside a field further up."""
+    files = {
+        "exports/a_1.csv": ["user,tweet", "a,one", 'b,"two', 'lines"', 'c,"open', "d,lost"],
+        "exports/b_1.csv": ["user,tweet", 'a,"one"', 'b,5" wide', 'c,"three"', "d,four"],
+    }
+    lines = [(name, k + 1, line) for name, found in files.items() for k, line in enumerate(found)]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    for block in (2, 4096):
+        found = sorted(tuple(r)[0:1] + tuple(r)[2:] for r in csv_records(table, ["user", "tweet"], block).collect())
+        assert found == [("exports/a_1.csv", "a", "one"), ("exports/a_1.csv", "b", "two\nlines"), ("exports/b_1.csv", "a", "one")]
+        assert sorted(map(tuple, unclosed_csv_rests(table, block).collect())) == [("exports/a_1.csv", 5, 2), ("exports/b_1.csv", 3, 3)]
+
+
 def test_tsv_round_trip_keeps_every_character(spark, tmp_path):
     rows = [("#a", "b\r"), ('"q', "'x "), ("", "no user"), ("", None), (" e ", ""), ("only user", None)]
     append_tsv(spark.createDataFrame(rows, "username string, tweet string").coalesce(1), str(tmp_path / "out"))
