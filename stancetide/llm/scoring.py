@@ -4,7 +4,8 @@ The network sees two words on each side of a gap and predicts the word in it.
 The sum of these log-probabilities over all words of a document is its masked
 pseudo-likelihood.  Words are ranked by their counts over the whole corpus; the
 rarer ones fall into classes by their endings.  The output is factored: first a
-group of 16 words, then the word in the group.
+group of 16 words or classes, then the word or class in the group, and for a rare
+word its share of all words in its class.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancetide.llm.tables import written
+
 SIDE = 2
 GROUP = 16
 WORDS = 256
@@ -74,6 +79,22 @@ class Vocabulary(dict[str, int]):
         return found
 
 
+def class_sizes(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Log of how many words of the corpus fall into each class, by number; zero for frequent words.
+
+    Every class has one word more, for those that the corpus lacks.
+    """
+
+    @F.pandas_udf("int")
+    def number_of(words: pd.Series) -> pd.Series:
+        return pd.Series([vocabulary[w] for w in words], dtype=np.int32)
+
+    sizes = np.ones(WORDS)
+    for number, total in counts.groupBy(number_of("word").alias("number")).agg(F.sum("count")).where(F.col("number") > FREQUENT).collect():
+        sizes[number] += total
+    return np.log(sizes)
+
+
 def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each group that occurs, with its rows."""
     order = np.argsort(group, kind="stable")
@@ -141,24 +162,26 @@ class WindowNetwork:
         return found.flat / len(at)
 
 
-def _windows(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Numbers of each batch's texts end to end, and every ``stride``-th place that holds a word."""
+def _windows(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch], first: int, stride: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of each batch's texts end to end, and the places of every ``stride``-th word of each text from ``first`` on."""
     for batch in batches:
         texts = [vocabulary.numbers(t.as_py()) for t in batch.column(0)]
         if texts:
             numbers = np.concatenate(texts)
-            yield numbers, np.flatnonzero(numbers)[::stride]
+            within = np.concatenate([np.arange(len(t)) for t in texts])
+            yield numbers, np.flatnonzero((numbers > 0) & (within % stride == first % stride))
 
 
-def train(docs: DataFrame, rounds: int = 2, stride: int = 16, batch: int = 512, rate: float = 0.01) -> tuple[Vocabulary, WindowNetwork]:
+def train(docs: DataFrame, rounds: int = 2, stride: int = 16, batch: int = 512, rate: float = 0.01) -> tuple[Vocabulary, WindowNetwork, DataFrame, np.ndarray]:
     """Count all words, then train the network on every document.
 
     In each round every task trains a copy of the network on its own documents,
     one gap in ``stride``, and Spark averages the copies, weighted by their gaps.
     The driver receives the frequent words and one network, whatever the
-    corpus's size.
+    corpus's size.  The counts of all words stay in a table; :func:`class_sizes` come last.
     """
-    top = word_counts(docs).orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
+    counts = written(word_counts(docs), "word_counts")
+    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
     vocabulary, network = Vocabulary([r[0] for r in top]), WindowNetwork()
     for turn in range(rounds):
 
@@ -166,7 +189,7 @@ def train(docs: DataFrame, rounds: int = 2, stride: int = 16, batch: int = 512,
             own, seen, step = WindowNetwork(start), 0, 0
             m, v = np.zeros_like(own.flat), np.zeros_like(own.flat)
             rng = np.random.default_rng(turn)
-            for numbers, places in _windows(vocabulary, batches, stride):
+            for numbers, places in _windows(vocabulary, batches, 0, stride):
                 places = rng.permutation(places)
                 for at in range(0, len(places), batch):
                     step += 1
@@ -182,32 +205,45 @@ def train(docs: DataFrame, rounds: int = 2, stride: int = 16, batch: int = 512,
         mean = copies.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).toPandas().sort_values("place")
         if len(mean):
             network = WindowNetwork(mean["value"].to_numpy())
-    return vocabulary, network
+    return vocabulary, network, counts, class_sizes(counts, vocabulary)
 
 
-def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, counts: DataFrame, sizes: np.ndarray) -> DataFrame:
     """``doc_id``, its number of ``words``, their summed ``log_likelihood`` and the mean per word.
 
-    A text without words has a sum of 0 and no mean.
+    A rare word's probability is that of its class times its part of the class's
+    words.  Its count is looked up by a join, as the table grows with the corpus;
+    a word that the corpus lacks counts as seen once.  A text without words has a
+    sum of 0 and no mean.
     """
     flat = network.flat
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = WindowNetwork(flat)
         for batch in batches:
-            words, sums = [], []
+            words, sums, rare = [], [], []
             for at in range(0, batch.num_rows, 64):
-                texts = [vocabulary.numbers(t.as_py()) for t in batch.column(1)[at : at + 64]]
+                read = [t.as_py() for t in batch.column(1)[at : at + 64]]
+                texts = [vocabulary.numbers(t) for t in read]
                 numbers = np.concatenate(texts)
                 places = np.flatnonzero(numbers)
                 scores = np.concatenate([own.log_probabilities(numbers, places[k : k + 8192]) for k in range(0, len(places), 8192)] or [np.empty(0)])
-                counts = np.array([len(t) - 2 * SIDE for t in texts])
-                totals = np.concatenate([[0.0], np.cumsum(scores, dtype=np.float64)])
-                ends = np.cumsum(counts)
-                words.append(counts)
-                sums.append(totals[ends] - totals[ends - counts])
+                lengths = np.array([len(t) - 2 * SIDE for t in texts])
+                totals = np.concatenate([[0.0], np.cumsum(scores - sizes[numbers[places]], dtype=np.float64)])
+                ends = np.cumsum(lengths)
+                words.append(lengths)
+                sums.append(totals[ends] - totals[ends - lengths])
+                rare += [list(compress(split_words(t), (n[SIDE:-SIDE] > FREQUENT).tolist())) for t, n in zip(read, texts)]
             words = np.concatenate(words) if words else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.int64()), pa.array(np.concatenate(sums) if sums else [], pa.float64())], names=["doc_id", "words", "log_likelihood"])
-
-    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, words long, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words")))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(words, pa.int64()), pa.array(np.concatenate(sums) if sums else [], pa.float64()), pa.array(rare, pa.list_(pa.string()))],
+                names=["doc_id", "words", "least", "rare"],
+            )
+
+    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, words long, least double, rare array<string>")
+    # The row numbers are written, so that both sides of the last join read the same ones.
+    scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    repeated = counts.where("count > 1").select("word", F.log("count").alias("gain"))
+    gains = scored.select("row", F.explode("rare").alias("word")).join(repeated, "word").groupBy("row").agg(F.sum("gain").alias("gain"))
+    whole = scored.drop("rare").join(gains, "row", "left").select("doc_id", "words", (F.col("least") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood"))
+    return whole.withColumn("mean_log_likelihood", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words")))

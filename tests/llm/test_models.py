@@ -106,6 +106,16 @@ def test_word_order_counts_in_language_model_scores(spark):
     assert min(found[k] for k in range(20)) > max(found[k] for k in range(20, 40)) + 1
 
 
+def test_rare_words_score_by_their_own_counts(spark):
+    """Made-up words of one ending: only their counts tell them apart, and one that is new is least likely."""
+    common = " ".join(f"c{k}" for k in range(scoring.FREQUENT)) + " "
+    texts = [common * 9 + "often-xy " * 6 + "seldom-xy"]
+    model = scoring.train(spark.createDataFrame([(0, texts[0])], "doc_id long, text string"))
+    test = spark.createDataFrame(list(enumerate(["often-xy", "seldom-xy", "never-xy", "seldom-xy never-xy"])), "doc_id long, text string")
+    found = {r.doc_id: r.log_likelihood for r in scoring.score_documents(test, *model).collect()}
+    assert np.isclose(found[0] - found[1], np.log(6)) and np.isclose(found[1], found[2]) and found[3] < found[2]
+
+
 def test_language_model_on_odd_documents(odd_docs, no_docs):
     model = scoring.train(odd_docs)
     found = {r.doc_id: r for r in scoring.score_documents(odd_docs, *model).collect()}
