@@ -172,11 +172,12 @@ def _windows(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch], first: i
             yield numbers, np.flatnonzero((numbers > 0) & (within % stride == first % stride))
 
 
-def train(docs: DataFrame, rounds: int = 2, stride: int = 16, batch: int = 512, rate: float = 0.01) -> tuple[Vocabulary, WindowNetwork, DataFrame, np.ndarray]:
+def train(docs: DataFrame, rounds: int = 2, stride: int = 2, batch: int = 512, rate: float = 0.01) -> tuple[Vocabulary, WindowNetwork, DataFrame, np.ndarray]:
     """Count all words, then train the network on every document.
 
     In each round every task trains a copy of the network on its own documents,
     one gap in ``stride``, and Spark averages the copies, weighted by their gaps.
+    Each round starts one word further on, so ``stride`` rounds cover every word.
     The driver receives the frequent words and one network, whatever the
     corpus's size.  The counts of all words stay in a table; :func:`class_sizes` come last.
     """
@@ -189,7 +190,7 @@ def train(docs: DataFrame, rounds: int = 2, stride: int = 16, batch: int = 512,
             own, seen, step = WindowNetwork(start), 0, 0
             m, v = np.zeros_like(own.flat), np.zeros_like(own.flat)
             rng = np.random.default_rng(turn)
-            for numbers, places in _windows(vocabulary, batches, 0, stride):
+            for numbers, places in _windows(vocabulary, batches, turn, stride):
                 places = rng.permutation(places)
                 for at in range(0, len(places), batch):
                     step += 1

@@ -1,6 +1,7 @@
 """Held-out accuracy of the trained operators, and their behaviour on odd rows."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stancetide.llm import extraction, language, mixing, quality, queries, scoring
@@ -116,6 +117,13 @@ def test_rare_words_score_by_their_own_counts(spark):
     assert np.isclose(found[0] - found[1], np.log(6)) and np.isclose(found[1], found[2]) and found[3] < found[2]
 
 
+def test_rounds_cover_every_word():
+    batches = [pa.RecordBatch.from_arrays([pa.array(["a b c d e", None, "f", "g h"])], names=["text"])]
+    vocabulary = scoring.Vocabulary(list("abcdefgh"))
+    seen = [n for turn in range(2) for numbers, places in scoring._windows(vocabulary, batches, turn, 2) for n in numbers[places].tolist()]
+    assert sorted(seen) == list(range(1, 9))
+
+
 def test_language_model_on_odd_documents(odd_docs, no_docs):
     model = scoring.train(odd_docs)
     found = {r.doc_id: r for r in scoring.score_documents(odd_docs, *model).collect()}
