@@ -8,6 +8,7 @@ targets.  All steps are column expressions and aggregates.
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stancetide.llm.tables import written
 
+LOG = logging.getLogger(__name__)
 LETTERS = ("h", "w", "k", "q", "o", "z", "c", "u", "y", "ö", "é", "ó")
 """Letters whose frequencies tell languages apart."""
 
@@ -90,19 +92,28 @@ def fit_rates(members: DataFrame, domains: int, targets: list[float], least: flo
     return rate
 
 
+def reached_shares(members: DataFrame, domains: list[str], rate: Column) -> dict[str, float]:
+    """Each domain's share of all expected tokens when documents are read at ``rate``."""
+    sums = members.select("tokens", rate.alias("rate"), *[f"p{k}" for k in range(len(domains))])
+    held = [x or 0.0 for x in sums.agg(*[F.sum(F.col("rate") * F.col("tokens") * F.col(f"p{k}")) for k in range(len(domains))]).first()]
+    return {d: x / (sum(held) or 1.0) for d, x in zip(domains, held)}
+
+
 def mixing_rates(
     docs: DataFrame, labelled: Column, weights: dict[str, float] | None = None,
-    power: float = 0.7, least: float = 1.0, most: float = 8.0, rounds: int = 15,
+    power: float = 0.7, least: float = 1.0, most: float = math.inf, rounds: int = 15,
 ) -> DataFrame:
     """Every row of ``docs`` but its text, with ``tokens``, ``rate`` and ``copies``.
 
-    ``rate`` is how often the mix should hold the document, between ``least`` and
-    ``most``; ``copies`` is a whole number with that average, drawn by a hash of
+    ``rate`` is how often the mix should hold the document, at least ``least`` and
+    at most ``most``, by default without a limit; ``copies`` is a whole number with that average, drawn by a hash of
     ``doc_id``.  The three replace columns of the same names.  ``labelled`` is the
     domain of the rows to learn from and null elsewhere.  ``weights`` are the
     domains' target shares of all tokens, by default their own shares to
     ``power``.  The mix is as small as it can be while no domain needs a rate
-    under ``least``, so with the default of one no document is lost.  Without
+    under ``least``, so with the default of one no document is lost.  The share that
+    each domain reaches is logged beside its target, as a warning if it is more than
+    a hundredth off.  Without
     labelled rows every rate is one.  Null and empty texts have no tokens and
     keep a rate.
     """
@@ -115,6 +126,10 @@ def mixing_rates(
         shares = weights or smoothed_weights(dict(zip(domains, held)), power)
         total = max([least * h / shares[d] for d, h in zip(domains, held) if shares.get(d)], default=0.0) or sum(held)
         rate = fit_rates(members, len(domains), [total * shares.get(d, 0.0) for d in domains], least, most, rounds)
+        reached, whole = reached_shares(members, domains, rate), sum(shares.values()) or 1.0
+        for domain in sorted({*domains, *shares}):
+            target, share = shares.get(domain, 0.0) / whole, reached.get(domain, 0.0)
+            LOG.log(logging.WARNING if abs(share - target) > 0.01 else logging.INFO, "%s: target share %.4f, reached %.4f", domain, target, share)
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     copies = (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "tokens", "rate", "copies")]

@@ -86,6 +86,20 @@ def test_mix_meets_its_targets_and_loses_nothing(spark, small):
     assert "Python" not in found._jdf.queryExecution().toString()
 
 
+def test_mix_meets_a_target_far_from_the_corpus(spark, small, caplog):
+    """A language with few documents gets half of the mix, and its share is logged."""
+    docs = spark.read.parquet(f"{small}/documents.parquet").where("lang in ('en', 'es') and (lang = 'en' or doc_id % 5 = 0)")
+    with caplog.at_level("INFO", logger="stancetide.llm.mixing"):
+        found = mixing.mixing_rates(docs, F.col("lang"), {"en": 0.5, "es": 0.5})
+    assert found.agg(F.max("rate")).first()[0] > 8
+    tokens = {r.lang: r.t for r in found.groupBy("lang").agg(F.sum(F.col("tokens") * F.col("rate")).alias("t")).collect()}
+    assert abs(tokens["es"] / sum(tokens.values()) - 0.5) < 0.03
+    assert "es: target share 0.5000, reached 0." in caplog.text
+    caplog.clear()
+    mixing.mixing_rates(docs, F.col("lang"), {"en": 0.5, "es": 0.5}, most=2.0)
+    assert [r.levelname for r in caplog.records if r.name == "stancetide.llm.mixing"] == ["WARNING"] * 2
+
+
 def test_mix_of_odd_documents(odd_docs, no_docs):
     found = mixing.mixing_rates(odd_docs, F.col("lang"))
     assert found.count() == odd_docs.count() and found.where("rate is null or copies < 1").count() == 0
