@@ -17,6 +17,7 @@ from stancetide.llm.ranges import map_with_next
 PRIME = 2**31 - 1
 BASES = (1_000_003, 998_244_353 % PRIME)
 GRID_RATIO = 1.15
+LEAST_SPAN = 24
 
 
 class _Powers:
@@ -66,6 +67,52 @@ class PrefixHashes:
         return low
 
 
+    def common_ending(self, other: PrefixHashes) -> int:
+        """Length of the longest equal spans at the ends of both texts."""
+        low, high = 0, min(self.n, other.n)
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if self.same(self.n - middle, other, other.n - middle, middle) else (low, middle - 1)
+        return low
+
+    def all_spans(self, start: int, end: int, length: int) -> np.ndarray:
+        """Hashes under both bases of every span of ``length`` between ``start`` and ``end``."""
+        at = np.arange(start, max(start, end - length + 1))
+        one, two = (self.spans(at, at + length, w) for w in range(len(BASES)))
+        return one << np.uint64(32) | two
+
+
+def _alike(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Places of hashes in ``own`` whose last bits some hash in ``other`` has too."""
+    ends = np.zeros(2**16, dtype=bool)
+    ends[other.astype(np.uint16)] = True
+    return np.flatnonzero(ends[own.astype(np.uint16)])
+
+
+def _covered(own: np.ndarray, other: np.ndarray, length: int) -> int:
+    """How many characters lie in spans of ``length`` whose hashes are also in ``other``."""
+    # Last bits rule out most spans of unlike texts, so few hashes need sorting.
+    likely = _alike(own, other)
+    starts = likely[np.isin(own[likely], other[_alike(other, own)])]
+    return int(np.minimum(np.diff(starts, append=starts[-1] + length), length).sum()) if len(starts) else 0
+
+
+def shared_part(one: PrefixHashes, other: PrefixHashes) -> float:
+    """Share of the longer text that the two have in common, wherever it stands.
+
+    Counts the common beginning and end, and between them all equal spans of at
+    least ``LEAST_SPAN`` characters, in any order.  What only one text
+    repeats does not count more than the other has of it.  Two empty texts are alike.
+    """
+    longer = max(one.n, other.n)
+    head = one.common_extension(0, other, 0)
+    if head == longer:
+        return 1.0
+    tail = min(one.common_ending(other), min(one.n, other.n) - head)
+    own, others = (x.all_spans(head, x.n - tail, LEAST_SPAN) for x in (one, other))
+    return (head + tail + min(_covered(own, others, LEAST_SPAN), _covered(others, own, LEAST_SPAN))) / longer
+
+
 def _grid(n: int) -> np.ndarray:
     """Lengths from 1 to ``n`` that grow by ``GRID_RATIO``, the same for every text that is long enough."""
     count = int(np.log(max(n, 1)) / np.log(GRID_RATIO)) + 2
@@ -73,13 +120,13 @@ def _grid(n: int) -> np.ndarray:
     return lengths[lengths <= n]
 
 
-def fingerprint(text: str) -> str:
+def fingerprint(text: str, hashes: PrefixHashes | None = None) -> str:
     """Length and hash of the text, then hashes of its beginnings and ends of growing length.
 
     Equal texts have equal fingerprints.  The size grows with the logarithm of
-    the text's length.
+    the text's length.  ``hashes`` are the text's own, if known already.
     """
-    hashes = PrefixHashes(text)
+    hashes = hashes or PrefixHashes(text)
     n, grid = hashes.n, _grid(hashes.n)
     whole = "".join([f"{int(hashes.spans(0, n, w)):08x}" for w in range(len(BASES))])
     edges = np.concatenate([hashes.spans(np.zeros_like(grid), grid), hashes.spans(n - grid, np.full_like(grid, n))])
@@ -126,12 +173,14 @@ def fingerprint_edits(docs: DataFrame, digest=None) -> DataFrame:
 
     The edit replaces the text's last half by the beginning of the next document
     in descending ``doc_id``.  ``edited`` holds the edited text, or what ``digest``
-    makes of it.  Null texts count as empty.
+    makes of it.  ``near_edited`` and ``near_next`` are the parts shared with the
+    two (:func:`shared_part`).  Null texts count as empty.
     """
 
     def visit(doc_id: int | None, text: str, following: str) -> tuple:
         edited = half_replaced(text, following)
-        own, changed = fingerprint(text), fingerprint(edited)
-        return doc_id, len(text), digest(edited) if digest else edited, own, changed, likeness(own, changed), likeness(own, fingerprint(following))
+        own, changed = PrefixHashes(text), PrefixHashes(edited)
+        near = shared_part(own, changed), shared_part(own, PrefixHashes(following))
+        return doc_id, len(text), digest(edited) if digest else edited, fingerprint(text, own), fingerprint(edited, changed), *near
 
     return map_with_next(docs, visit, [c.split()[0] for c in REPORT.split(", ")], REPORT)

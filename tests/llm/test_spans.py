@@ -1,6 +1,6 @@
 import random
 
-from stancetide.llm.spans import PrefixHashes, fingerprint, fingerprint_edits, half_replaced, likeness
+from stancetide.llm.spans import PrefixHashes, fingerprint, fingerprint_edits, half_replaced, likeness, shared_part
 
 
 def test_common_extensions_equal_letter_by_letter():
@@ -27,6 +27,17 @@ def test_likeness_follows_the_shared_part():
     assert likeness(fingerprint(""), fingerprint("")) == 1 and likeness(fingerprint(""), fingerprint("a")) == 0
 
 
+def test_shared_part_covers_the_middle(spark):
+    rng = random.Random(9)
+    a, b = ("".join(rng.choices("abcdefgh ", k=5000)) for _ in range(2))
+    near = a[:50] + "!" + a[51:2500] + "?" + a[2501:4950] + "!" + a[4951:]
+    moved = a[3000:] + a[:3000]
+    for other, low, high in ((near, 0.99, 1), (moved, 0.99, 1.001), (b, 0, 0.01), (a[1000:2000] + b[:4000], 0.19, 0.21), (a[:100] * 50, 0, 0.03)):
+        assert low <= shared_part(PrefixHashes(a), PrefixHashes(other)) < high
+    docs = spark.createDataFrame([(2, a), (1, near)], "doc_id long, text string")
+    assert min(r.near_next for r in fingerprint_edits(docs).collect()) > 0.98
+
+
 def test_every_document_meets_the_next(spark, odd_docs, no_docs):
     texts = {3 * k: chr(97 + k % 26) * (k % 7) for k in range(200)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
