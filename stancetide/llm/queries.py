@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancetide.llm import extraction, language, lines, mixing, packing, quality, scoring, simhash, spans, tokens, topk
+from stancetide.llm import extraction, language, lines, mixing, packing, quality, scoring, simhash, spans, tokens, topk, urls
 from stancetide.llm.labelled_pages import labelled_pages
 from stancetide.llm.tables import corpus_table, written
 
@@ -99,3 +99,30 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = corpus_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     found = extraction.extract_main_text(pages, extraction.train(labelled_pages()))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+URL_RULES = [("net", "/", urls.BLOCK), ("example.net", "/en/", urls.ALLOW), ("example.com", "/de/", urls.BLOCK), ("org", "/fr/", urls.ALLOW)]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each stored page's URL is allowed or blocked, and by which rule."""
+    pages = corpus_table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).drop("url")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------------------
+
+URL_VERDICTS_SQL = """
+WITH rules(rule_host, rule_path, decided) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), rest AS (
+    SELECT page_id, CASE WHEN contains(url, '://') THEN substr(url, strpos(url, '://') + 3) ELSE '' END AS r FROM pages
+), parts AS (
+    SELECT page_id, translate(regexp_extract(r, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(r, '^[^/?#]*([^?#]*)', 1) AS path FROM rest
+), decisions AS (
+    SELECT page_id, max({'n': length(rule_host || rule_path), 'rule': rule_host || rule_path, 'decided': decided}) AS best
+    FROM parts JOIN rules ON ('.' || host) LIKE ('%.' || rule_host) AND starts_with(path, rule_path) GROUP BY page_id
+)
+SELECT page_id, host, path, best.rule AS rule, coalesce(best.decided, 'allow') AS verdict FROM parts LEFT JOIN decisions USING (page_id)
+"""
