@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancetide.llm import extraction, language, lines, mixing, packing, quality, scoring, simhash, spans, tokens, topk, urls
+from stancetide.llm import divergence, extraction, language, lines, mixing, packing, quality, scoring, simhash, spans, tokens, topk, urls
 from stancetide.llm.labelled_pages import labelled_pages
 from stancetide.llm.tables import corpus_table, written
 
@@ -110,6 +110,11 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return urls.judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string")).drop("url")
 
 
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words are from other sources, and which of them it overuses."""
+    return divergence.source_divergence(corpus_table(spark, tables_dir, "documents"), least_docs=30, k=50)
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) -------------------
 
 URL_VERDICTS_SQL = """
@@ -126,3 +131,37 @@ WITH rules(rule_host, rule_path, decided) AS (
 )
 SELECT page_id, host, path, best.rule AS rule, coalesce(best.decided, 'allow') AS verdict FROM parts LEFT JOIN decisions USING (page_id)
 """
+
+SOURCE_VOCABULARIES_SQL = """
+WITH docs AS (
+    SELECT coalesce(lang, '') AS lang, coalesce(source, '') AS source, row_number() OVER () AS doc,
+           unnest(regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                     '[^\\x{00}-\\x{40}\\x{5B}-\\x{60}\\x{7B}-\\x{7F}]+')) AS term
+    FROM documents
+), kept AS (
+    SELECT lang, term, count(*) AS n FROM docs GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), sizes AS (
+    SELECT lang, count(*) AS v, sum(n) AS total FROM kept GROUP BY lang
+), seen AS (
+    SELECT DISTINCT coalesce(lang, '') AS lang, coalesce(source, '') AS source FROM documents
+), counts AS (
+    SELECT seen.lang, seen.source, kept.term, kept.n AS lang_n, coalesce(c.n, 0) AS n
+    FROM seen JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM docs GROUP BY ALL) c ON (c.lang, c.source, c.term) = (seen.lang, seen.source, kept.term)
+), shares AS (
+    SELECT lang, source, term, n, 1 + (1000000000 * (n + 5)) // (sum(n) OVER (PARTITION BY lang, source) + 5 * v) AS p,
+           1 + (1000000000 * (lang_n + 5)) // (total + 5 * v) AS q
+    FROM counts JOIN sizes USING (lang)
+), found AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(d.value, 0) AS value
+    FROM seen a JOIN seen b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN (SELECT x.lang, x.source, y.source AS item, sum(abs(x.p - y.p)) AS value
+               FROM shares x JOIN shares y ON x.lang = y.lang AND x.term = y.term GROUP BY ALL) d
+      ON (d.lang, d.source, d.item) = (a.lang, a.source, b.source)
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, CAST(value AS BIGINT) AS value,
+       CAST(row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item) AS INTEGER) AS rank
+FROM found QUALIFY part = 'pair' OR rank <= 50
+"""
