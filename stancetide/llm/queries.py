@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stancetide.llm import divergence, extraction, language, lines, mixing, packing, quality, scoring, simhash, spans, tokens, topk, urls
+from stancetide.llm import divergence, extraction, language, lines, mixing, packing, quality, scoring, simhash, spans, tokens, topk, urls, whitening
 from stancetide.llm.labelled_pages import labelled_pages
 from stancetide.llm.tables import corpus_table, written
 
@@ -67,6 +67,17 @@ def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spans.fingerprint_edits(docs, digest=_sha256).withColumnRenamed("edited", "edited_sha256")
 
 
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored vector, in steps of 1/1024, along the eight directions in which they vary most.
+
+    Vectors with entries that are null, not finite or beyond a trillion are left out.
+    ``deviation`` is null where it is too large for a long.
+    """
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < 1e12, F.floor(x.cast("double") * 1024) + 100_000))
+    vectors = corpus_table(spark, tables_dir, "embeddings").select("vec_id", whole.alias("vector"))
+    return whitening.whiten(vectors, 8).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest integer inner products of every twentieth vector with all others."""
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
