@@ -8,7 +8,7 @@ from stancetide.operators.classify import TextModel, score_posts
 from stancetide.sinks import append_tsv
 from stancetide.sources.messages import decode_messages
 from stancetide.sources.pages import search_term
-from stancetide.sources.post_files import csv_records, read_tsv_posts, unclosed_csv_files, unclosed_csv_rests
+from stancetide.sources.post_files import csv_records, read_tsv_posts, unclosed_csv_rests
 from stancetide.streaming import jobs, queries
 
 
@@ -28,21 +28,26 @@ def test_many_doubled_quotes_and_unclosed_files(spark):
     lines = [("exports/a_1.csv", 1, "user,tweet"), ("exports/a_1.csv", 2, f'x,"{quotes}"'), ("exports/b_1.csv", 1, "user,tweet"), ("exports/b_1.csv", 2, 'y,"open'), ("exports/b_1.csv", 3, "z,next")]
     table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     assert [tuple(r) for r in csv_records(table, ["user", "tweet"]).collect()] == [("exports/a_1.csv", 1, "x", '"' * 50_000)]
-    assert [tuple(r) for r in unclosed_csv_files(table).collect()] == [("exports/b_1.csv", 3)]
+    assert [tuple(r) for r in unclosed_csv_rests(table).collect()] == [("exports/b_1.csv", 2, 2)]
 
 
-def test_records_before_an_unclosed_quote_stay(spark):
-    """Exports made up for the test: a quote is never closed in the last line, or stands inside a field further up."""
+def test_stray_quotes_lose_no_other_record(spark):
+    """Exports made up for the test: a quote is never closed in the last line, or stands inside fields further up."""
     files = {
         "exports/a_1.csv": ["user,tweet", "a,one", 'b,"two', 'lines"', 'c,"open', "d,lost"],
         "exports/b_1.csv": ["user,tweet", 'a,"one"', 'b,5" wide', 'c,"three"', "d,four"],
+        "exports/c_1.csv": ["user,tweet", 'a,5" wide', "b,two", 'c,6" wide', 'd,"said"" it" twice"'],
     }
     lines = [(name, k + 1, line) for name, found in files.items() for k, line in enumerate(found)]
     table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     for block in (2, 4096):
         found = sorted(tuple(r)[0:1] + tuple(r)[2:] for r in csv_records(table, ["user", "tweet"], block).collect())
-        assert found == [("exports/a_1.csv", "a", "one"), ("exports/a_1.csv", "b", "two\nlines"), ("exports/b_1.csv", "a", "one")]
-        assert sorted(map(tuple, unclosed_csv_rests(table, block).collect())) == [("exports/a_1.csv", 5, 2), ("exports/b_1.csv", 3, 3)]
+        assert found == [
+            ("exports/a_1.csv", "a", "one"), ("exports/a_1.csv", "b", "two\nlines"),
+            ("exports/b_1.csv", "a", "one"), ("exports/b_1.csv", "b", '5" wide'), ("exports/b_1.csv", "c", "three"), ("exports/b_1.csv", "d", "four"),
+            ("exports/c_1.csv", "a", '5" wide'), ("exports/c_1.csv", "b", "two"), ("exports/c_1.csv", "c", '6" wide'), ("exports/c_1.csv", "d", 'said" it twice"'),
+        ]
+        assert [tuple(r) for r in unclosed_csv_rests(table, block).collect()] == [("exports/a_1.csv", 5, 2)]
 
 
 def test_tsv_round_trip_keeps_every_character(spark, tmp_path):
