@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 POST_SCHEMA = "username STRING, tweet STRING"
 # A number as the value of a field.  Inside a text the quotes around the name would be escaped.
-_NUMBER_FIELD = r'("(?:username|tweet)"\s*:\s*)(-?[0-9][-+.0-9eE]*)'
+_NUMBER_FIELD = r'("(?:username|tweet)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)(?=\s*[,}])'
 
 # Quarantine reasons, in the order they are tested.
 NO_VALUE = "no_value"
@@ -31,12 +31,17 @@ def value_text(value: Column | str = "value") -> Column:
 def decode_value(value: Column | str = "value") -> Column:
     """Parse a message value into a struct ``(username, tweet)``, null if it is not one JSON object.
 
-    The value is read as the only element of a list, so text after the object
-    makes it malformed.  Numbers are quoted first, which keeps them as written.
+    A parser stops at the end of the first object and would accept any text after
+    it.  So the value is read as a field of a larger object, which ends with the
+    value's hash: only if that is found again was the whole value one JSON value.
+    Numbers are quoted first, which keeps them as written.
     """
-    quoted = F.regexp_replace(value_text(value), _NUMBER_FIELD, '$1"$2"')
-    listed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), f"ARRAY<STRUCT<{POST_SCHEMA}>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    text = value_text(value)
+    quoted = F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"')
+    whole = F.concat(F.lit('{"post":'), quoted, F.lit(',"hash":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(whole, f"post STRUCT<{POST_SCHEMA}>, hash BIGINT", strict)
+    return F.when(parsed["hash"] == F.xxhash64(text), parsed["post"])
 
 
 def is_json_object(decoded: Column) -> Column:

@@ -17,10 +17,19 @@ def test_only_whole_json_objects_decode(spark):
         '{"username": 1.50, "tweet": 1e3}': ("1.50", "1e3"),
         '{"username": "a", "tweet": "say \\"username\\": 1.50"}': ("a", 'say "username": 1.50'),
         "{'username': 'a'}": None, '{"username": "a"} x': None, '{"username": "a"}, {}': None, "[1]": None, "null": None, "": None,
+        '{"username": 1-2, "tweet": "a"}': None, '{"username": "a", "tweet": 007}': None, '{"username": 1., "tweet": "a"}': None,
+        '{"username": NaN, "tweet": "a"}': None, '{"username": "a", "likes": NaN}': None, '{"username": "a"}] x': None, '{"username": "a"}}': None,
+        '{"username": "a"},"hash":0} x': None, '{"username": "a",}': None, '{"username": "a" "tweet": "b"}': None, '"text"': None, "5": None, "{": None,
+        '{"username": -0.5e+3 , "tweet": 10}': ("-0.5e+3", "10"), '{"username": "a", "more": {"tweet": "b"}}': ("a", None),
+        '{"username": true, "tweet": null}': ("true", None), '{"tweet": "a", "tweet": "b"}': (None, "b"),
         "{}": (None, None), ' {"tweet": "\\ud83d\\ude00"}\n': (None, "\U0001f600"),
     }
-    rows = spark.createDataFrame([(v,) for v in cases], "value string").select("value", decode_value("value").alias("d")).collect()
+    table = spark.createDataFrame([(v,) for v in cases], "value string")
+    rows = table.select("value", decode_value("value").alias("d")).collect()
     assert {r.value: r.d and tuple(r.d) for r in rows} == cases
+    landed = table.selectExpr("'a_posts' topic", "0 partition", "0L offset", "current_timestamp() timestamp", "binary(value) value")
+    reasons = {r.value: r.reason for r in decode_messages(landed, keep_value=True, with_reason=True).collect()}
+    assert {v for v, reason in reasons.items() if reason == "bad_json"} == {v for v, found in cases.items() if found is None}
 
 
 def test_many_doubled_quotes_and_unclosed_files(spark):
