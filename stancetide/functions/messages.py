@@ -8,7 +8,7 @@ ignored and ``\\uXXXX`` escapes, surrogate pairs included, become characters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 POST_SCHEMA = "username STRING, tweet STRING"
@@ -28,20 +28,29 @@ def value_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
-def decode_value(value: Column | str = "value") -> Column:
-    """Parse a message value into a struct ``(username, tweet)``, null if it is not one JSON object.
+def _read_value(text: Column, written: Column) -> Column:
+    """Parse ``written``, a form of the value ``text``, into ``post`` and a ``hash`` that proves it whole."""
+    whole = F.concat(F.lit('{"post":'), written, F.lit(',"hash":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(whole, f"post STRUCT<{POST_SCHEMA}>, hash BIGINT", strict)
+
+
+def with_post(df: DataFrame, value: Column | str = "value") -> DataFrame:
+    """Add ``_post``, a struct ``(username, tweet)`` that is null if the value is not one JSON object.
 
     A parser stops at the end of the first object and would accept any text after
     it.  So the value is read as a field of a larger object, which ends with the
     value's hash: only if that is found again was the whole value one JSON value.
-    Numbers are quoted first, which keeps them as written.
+    Values with numbers for texts are read again with the numbers quoted, which
+    keeps them as written.  Each step is a column of its own, so nothing is parsed twice.
     """
     text = value_text(value)
+    read = F.col("_read")
+    numbers = [F.substring(read["post"][field], 1, 1).isin(*"-0123456789") for field in ("username", "tweet")]
     quoted = F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"')
-    whole = F.concat(F.lit('{"post":'), quoted, F.lit(',"hash":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(whole, f"post STRUCT<{POST_SCHEMA}>, hash BIGINT", strict)
-    return F.when(parsed["hash"] == F.xxhash64(text), parsed["post"])
+    post = F.when(numbers[0] | numbers[1], _read_value(text, quoted)["post"]).otherwise(read["post"])
+    staged = df.withColumn("_read", _read_value(text, text))
+    return staged.withColumn("_post", F.when(read["hash"] == F.xxhash64(text), post)).drop("_read")
 
 
 def is_json_object(decoded: Column) -> Column:

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancetide.functions.messages import (
-    decode_value,
     is_valid_post,
     quarantine_reason,
     subject_of_topic,
     value_text,
+    with_post,
 )
 from stancetide.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def decode_messages(messages: DataFrame, *, keep_value: bool = False, with_reaso
         subject_of_topic("topic").alias("subject"),
         F.col("timestamp").alias("ts"),
     ]
-    messages = messages.withColumn("_post", decode_value("value"))
+    messages = with_post(messages, "value")
     d = F.col("_post")
     cols = [*base, d["username"].alias("username"), d["tweet"].alias("tweet")]
     if keep_value:

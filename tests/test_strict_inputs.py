@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from stancetide.functions.messages import decode_value
+from stancetide.functions.messages import with_post
 from stancetide.operators.classify import TextModel, score_posts
 from stancetide.sinks import append_tsv
 from stancetide.sources.messages import decode_messages
@@ -25,7 +25,7 @@ def test_only_whole_json_objects_decode(spark):
         "{}": (None, None), ' {"tweet": "\\ud83d\\ude00"}\n': (None, "\U0001f600"),
     }
     table = spark.createDataFrame([(v,) for v in cases], "value string")
-    rows = table.select("value", decode_value("value").alias("d")).collect()
+    rows = with_post(table).withColumnRenamed("_post", "d").collect()
     assert {r.value: r.d and tuple(r.d) for r in rows} == cases
     landed = table.selectExpr("'a_posts' topic", "0 partition", "0L offset", "current_timestamp() timestamp", "binary(value) value")
     reasons = {r.value: r.reason for r in decode_messages(landed, keep_value=True, with_reason=True).collect()}
