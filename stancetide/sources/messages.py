@@ -24,6 +24,7 @@ from stancetide.functions.messages import (
     with_post,
 )
 from stancetide.sources.tables import read_table
+from stancetide.streaming.copies import first_landings
 
 RECORD_KEY = ["topic", "partition", "offset"]
 MESSAGES_TABLE = "post_messages"
@@ -126,12 +127,11 @@ def message_stream(spark: SparkSession, source: str, *, fmt: str = "parquet", op
 def landed_copy_guard(stream: DataFrame, delay: str | None = None, event_time: str = "timestamp") -> DataFrame:
     """Drop landed copies of a record on a stream.
 
-    Without a ``delay`` every record key is remembered, in the state store on
-    disk, so a copy is dropped however long after the first it lands.  With one
-    the memory follows the record time ``event_time`` and lasts for ``delay``,
-    for jobs that close windows of time anyway; records older than that are
-    dropped as late.
+    Without a ``delay`` the ranges of offsets seen so far are remembered, so a copy is
+    dropped however long after the first it lands.  With one, record keys are
+    remembered by the record time ``event_time`` for ``delay``, for jobs that close
+    windows of time anyway; records older than that are dropped as late.
     """
     if delay is None:
-        return stream.dropDuplicates(RECORD_KEY)
+        return first_landings(stream, RECORD_KEY)
     return stream.withWatermark(event_time, delay).dropDuplicatesWithinWatermark(RECORD_KEY)

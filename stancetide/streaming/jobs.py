@@ -13,8 +13,8 @@ Exactly-once output comes from two mechanisms:
 
 Landed copies of a record are dropped by ``(topic, partition, offset)``, however
 long after the first they land, so totals depend neither on time nor on order.
-The keys live in the state store on disk and grow with the log.  Only the hourly
-windows, which close for good, forget keys and drop late records.
+State holds ranges of offsets, so it grows with the gaps in the log, not with its records.
+Only the hourly windows, which close for good, forget keys and drop late records.
 
 Every job takes ``available_now``: with it (the default) the query processes
 everything present and stops, which is how scheduled jobs use it; without it
@@ -25,6 +25,7 @@ caller to watch, wait for or stop.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from stancetide.operators.classify import TextModel, score_posts
 from stancetide.operators.popularity import contest_sides, with_share
 from stancetide.operators.tally import polarity_totals
 from stancetide.sources.messages import RECORD_KEY, decode_messages, landed_copy_guard
+from stancetide.streaming.copies import first_copies
 
 
 TOTALS = "subject string, positive long, negative long"
@@ -126,29 +128,16 @@ def stream_quarantine(messages: DataFrame, out: str, *, available_now: bool = Tr
     return run(rec.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/quarantine"), available_now, f"{out}/quarantine")
 
 
-def stream_unique_posts(messages: DataFrame, out: str, *, available_now: bool = True) -> StreamingQuery | str:
-    """Keep the first copy of each (subject, username, tweet), by record time.
+def stream_unique_posts(messages: DataFrame, out: str, remember: timedelta = timedelta(days=30), *, available_now: bool = True) -> StreamingQuery | str:
+    """Append the first copy of each (subject, username, tweet) to ``out/unique``.
 
-    Every micro-batch writes the first copy so far of each post it saw to
-    ``out/unique``, so a copy that arrives late but was sent earlier takes over;
-    :func:`first_copies` reads the outcome.  No post is dropped as late.
+    A post is known for the time ``remember`` after it arrived; a copy that arrives
+    later counts as new.  Of copies in one micro-batch the first by record time stays.
+    No post is dropped as late, and state holds hashes, not texts.
     """
     posts = decode_messages(messages).where(is_valid_post("username", "tweet"))
-    first = F.min(F.struct("ts", "partition", "offset", "topic")).alias("first")
-    unique = posts.groupBy("subject", "username", "tweet").agg(first).select("first.*", "subject", "username", "tweet")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, f"{out}/unique", batch_id)
-
-    return run(unique.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoints/unique"), available_now, f"{out}/unique")
-
-
-def first_copies(spark: SparkSession, unique: str) -> DataFrame:
-    """One row per post from the folder that :func:`stream_unique_posts` writes."""
-    rows = spark.read.parquet(unique)
-    first = F.min(F.struct("ts", "partition", "offset", "topic")).alias("first")
-    found = rows.groupBy("subject", "username", "tweet").agg(first)
-    return found.select("first.topic", "first.partition", "first.offset", "subject", "first.ts", "username", "tweet")
+    unique = first_copies(posts, ["subject", "username", "tweet"], ["ts", "partition", "offset", "topic"], remember)
+    return run(unique.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoints/unique").option("path", f"{out}/unique"), available_now, f"{out}/unique")
 
 
 def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours", *, available_now: bool = True) -> StreamingQuery | str:

@@ -102,10 +102,10 @@ def stream_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_unique_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first copy of each post, however often and however late it was sent again."""
+    """The first copy of each post that arrived within a month."""
     s = _session(spark)
     path = jobs.stream_unique_posts(landed_messages(s, tables_dir), run_folder(spark, "stream_unique_posts"))
-    return jobs.first_copies(spark, path)
+    return spark.read.parquet(path)
 
 
 def stream_hourly_volume_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
