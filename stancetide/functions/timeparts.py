@@ -29,6 +29,13 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(_US_PER_SECOND * _SECONDS_PER_DAY)).cast("int"))
 
 
+def utc_week(ts: Column | str) -> Column:
+    """The Monday on which a timestamp's UTC week begins."""
+    # Day 0 was a Thursday.
+    days = F.floor(F.unix_micros(_c(ts)) / F.lit(_US_PER_SECOND * _SECONDS_PER_DAY))
+    return F.date_from_unix_date((days - F.pmod(days + 3, F.lit(7))).cast("int"))
+
+
 def utc_hour(ts: Column | str) -> Column:
     """Timestamp truncated to the whole UTC hour."""
     hours = F.floor(F.unix_micros(_c(ts)) / F.lit(_US_PER_SECOND * _SECONDS_PER_HOUR)).cast("long")

@@ -16,14 +16,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stancetide.functions.labels import NEGATIVE, POSITIVE, baseline_label
+from stancetide.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, baseline_label
 from stancetide.functions.messages import is_valid_post, subject_of_topic
 from stancetide.functions.text import clean_text
-from stancetide.functions.timeparts import seconds_between, utc_day, utc_hour
+from stancetide.functions.timeparts import seconds_between, utc_day, utc_hour, utc_week
 from stancetide.operators.classify import DIGEST_STANDIN, TextModel, score_posts
 from stancetide.operators.popularity import contest_sides, leader, pair_sides, with_share
 from stancetide.operators.posts import top_n_per_group, unique_posts
 from stancetide.operators.scans import running
+from stancetide.operators.score_store import label_new_posts, stored_scores
 from stancetide.operators.tally import count_by_label, cumulate, polarity_totals
 from stancetide.session import run_folder
 from stancetide.sources.messages import (
@@ -290,6 +291,29 @@ def daily_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared.where(F.col("total") > 0).select("contest_id", "day", "favour_a", "total", "share_a", "share_b")
 
 
+def weekly_share_series(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every point of each contest's share, as if each UTC week of the log were one batch.
+
+    ``batch_id`` numbers the weeks that have records.  A contest gets a point for each
+    week that brings one of its sides a new post.  Points are stored by batch: a
+    repeated run replaces them and adds none.
+    """
+    out = out_dir or run_folder(spark, "weekly_share_series")
+    dec = decode_messages(read_messages(spark, tables_dir))
+    rec = unique_records(dec.select(*RECORD_KEY, "subject", utc_week("ts").alias("week"), is_valid_post("username", "tweet").alias("valid")))
+    weekly = polarity_totals(rec.withColumn("label", F.when(F.col("valid"), baseline_label(*RECORD_KEY))), ["subject", "week"])
+    # A few rows: one for each subject and week.
+    batches = weekly.agg(F.array_sort(F.collect_set("week")).alias("weeks")).select(F.posexplode("weeks").alias("batch_id", "week"))
+    sides = weekly.join(contest_sides(read_table(spark, tables_dir, "contests")), "subject")
+    counts = {f"{name[:3]}_{side}": F.sum(F.when(F.col("side") == side, F.col(name)).otherwise(0)) for side in "ab" for name in ("positive", "negative")}
+    changed = sides.groupBy("contest_id", "week").agg(*[c.alias(name) for name, c in counts.items()]).where(" + ".join(counts) + " > 0")
+    points = with_share(cumulate(changed, ["contest_id"], "week", list(counts))).join(batches, "week")
+    stored = points.select("contest_id", F.col("batch_id").cast("long").alias("batch_id"), "favour_a", "total", "share_a", "share_b")
+    stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out)
+    schema = "contest_id string, batch_id long, favour_a long, total long, share_a int, share_b int"
+    return spark.read.schema(schema).parquet(out).select("contest_id", "batch_id", "favour_a", "total", "share_a", "share_b")
+
+
 def share_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How certain each contest's share is when posts of one account are not independent.
 
@@ -423,6 +447,25 @@ def model_polarity_totals(spark: SparkSession, tables_dir: str, model: TextModel
     )
 
 
+def weekly_model_labels(spark: SparkSession, tables_dir: str, model: TextModel = DIGEST_STANDIN, out_dir: str | None = None) -> DataFrame:
+    """Posts of each UTC week labelled by a text model that sees each distinct text once.
+
+    Scores are kept in ``out_dir/scores`` and labelled posts in ``out_dir/posts``.  Run again
+    with the same folder, new weeks only send texts that no earlier week had.
+    Returns per week its posts, the texts that reached the model and posts per label.
+    """
+    out = out_dir or run_folder(spark, "weekly_model_labels")
+    posts = _posts(spark, tables_dir, "ts", "tweet").withColumn("week", utc_week("ts"))
+    labelled = label_new_posts(posts, model, f"{out}/scores", run="week")
+    labelled.select(*RECORD_KEY, "subject", "label", "week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week").parquet(f"{out}/posts")
+    stored = spark.read.schema("subject string, label string, week date").parquet(f"{out}/posts")
+    per_label = [F.count_if(F.col("label") == name).alias(name.lower()) for name in (POSITIVE, NEUTRAL, NEGATIVE)]
+    weeks = stored.groupBy("week").agg(F.count("*").alias("posts"), *per_label)
+    sent = stored_scores(spark, f"{out}/scores", "date").groupBy(F.col("run").alias("week")).agg(F.count("*").alias("model_texts"))
+    found = weeks.join(sent, "week", "left").fillna(0, "model_texts")
+    return found.select("week", "posts", "model_texts", "positive", "neutral", "negative")
+
+
 def pretrained_scored_posts(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
     """Every valid post scored by the exported pretrained transformer in ``model_dir``."""
     from stancetide.models.onnx_text import onnx_text_model
@@ -669,6 +712,16 @@ SELECT subject, count(*) FILTER (WHERE model_label = 'Positive') AS positive,
 FROM scored GROUP BY subject
 """
 
+WEEKLY_STANDIN_LABELS_SQL = _STANDIN_SCORES_CTE_SQL + """
+, firsts AS (
+    SELECT week, count(*) AS n FROM (SELECT min(date_trunc('week', ts)) AS week FROM scored GROUP BY clean) GROUP BY week
+)
+SELECT CAST(s.week AS DATE) AS week, count(*) AS posts, coalesce(any_value(n), 0) AS model_texts,
+       count(*) FILTER (WHERE model_label = 'Positive') AS positive, count(*) FILTER (WHERE model_label = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE model_label = 'Negative') AS negative
+FROM (SELECT *, date_trunc('week', ts) AS week FROM scored) s LEFT JOIN firsts USING (week) GROUP BY s.week
+"""
+
 STANDIN_TOTALS_SQL = _STANDIN_SCORES_CTE_SQL + """
 SELECT subject, count(*) FILTER (WHERE model_label = 'Positive') AS positive,
        count(*) FILTER (WHERE model_label = 'Negative') AS negative
