@@ -102,3 +102,19 @@ def encode_post(username: Column | str = "username", tweet: Column | str = "twee
     u = F.col(username) if isinstance(username, str) else username
     t = F.col(tweet) if isinstance(tweet, str) else tweet
     return F.to_json(F.struct(u.alias("username"), t.alias("tweet")), {"ignoreNullFields": "false"})
+
+
+SOURCE_HEADER, POSITION_HEADER = "source", "position"
+
+
+def record_headers(source: Column | str, position: Column | str) -> Column:
+    """Message headers that say where a record comes from, whatever offset the broker gives it."""
+    named = ((SOURCE_HEADER, source), (POSITION_HEADER, position))
+    cols = [(key, F.col(c) if isinstance(c, str) else c) for key, c in named]
+    return F.array(*[F.struct(F.lit(key).alias("key"), c.cast("string").cast("binary").alias("value")) for key, c in cols])
+
+
+def header(key: str, headers: Column | str = "headers") -> Column:
+    """The text of the first header named ``key``, null without one."""
+    found = F.filter(headers, lambda h: h["key"] == key)
+    return F.get(found, F.lit(0))["value"].cast("string")

@@ -9,9 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancetide.functions.messages import record_headers
+
+
+def as_messages(df: DataFrame) -> DataFrame:
+    """``(topic, value, headers)`` for the Kafka connector.
+
+    The headers name a record's ``file_name`` and ``line_no``, so that consumers drop a
+    message that a repeated batch sent again.
+    """
+    return df.select("topic", F.col("value").cast("binary").alias("value"), record_headers("file_name", "line_no").alias("headers"))
+
 
 def publish_messages(df: DataFrame, target: str, *, fmt: str = "parquet", options: dict | None = None, mode: str = "append") -> None:
-    """Publish ``(topic, value)`` rows as messages.
+    """Publish ``(topic, value, file_name, line_no)`` rows as messages.
 
     With ``fmt='kafka'`` each row goes to its ``topic`` through the Kafka
     connector (``options`` carries ``kafka.bootstrap.servers``); ``target``
@@ -20,7 +31,7 @@ def publish_messages(df: DataFrame, target: str, *, fmt: str = "parquet", option
     """
     out = df.select("topic", F.col("value").cast("string").alias("value"), *[c for c in df.columns if c not in ("topic", "value")])
     if fmt == "kafka":
-        w = out.select("topic", F.col("value").cast("binary").alias("value")).write.format("kafka")
+        w = as_messages(out).write.format("kafka")
         for k, v in (options or {}).items():
             w = w.option(k, v)
         w.save()

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancetide.functions.messages import (
+    POSITION_HEADER,
+    SOURCE_HEADER,
+    header,
     is_valid_post,
     quarantine_reason,
     subject_of_topic,
@@ -100,6 +103,20 @@ def with_validity(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("valid", is_valid_post("username", "tweet"))
 
 
+def by_sent_record(messages: DataFrame) -> DataFrame:
+    """Messages with the place of the sent record, from their headers, for ``partition`` and ``offset``.
+
+    A message that was sent twice has two offsets at the broker but one such place,
+    so what drops landed copies drops it too.  Messages without these headers keep
+    the broker's partition and offset.
+    """
+    source, position = header(SOURCE_HEADER), header(POSITION_HEADER).try_cast("long")
+    sent = source.isNotNull() & position.isNotNull()
+    return messages.withColumns(
+        {"partition": F.when(sent, source).otherwise(F.col("partition").cast("string")), "offset": F.when(sent, position).otherwise(F.col("offset"))}
+    ).drop("headers")
+
+
 def message_stream(spark: SparkSession, source: str, *, fmt: str = "parquet", options: dict | None = None, schema=None) -> DataFrame:
     """Read landed or live messages as a stream with the broker's columns.
 
@@ -114,11 +131,12 @@ def message_stream(spark: SparkSession, source: str, *, fmt: str = "parquet", op
     if fmt == "kafka":
         # Without a checkpoint a new query would skip everything already sent.
         opts.setdefault("startingOffsets", "earliest")
+        opts.setdefault("includeHeaders", "true")
     for k, v in opts.items():
         reader = reader.option(k, v)
     if fmt == "kafka":
-        df = reader.load()
-        return df.withColumnRenamed("timestampType", "timestamp_type")
+        df = reader.load().withColumnRenamed("timestampType", "timestamp_type")
+        return by_sent_record(df) if "headers" in df.columns else df
     if schema is None:
         raise ValueError("a file stream needs the message schema")
     return reader.schema(schema).load(source)

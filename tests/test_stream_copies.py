@@ -64,3 +64,22 @@ def test_posts_are_remembered_for_a_while(spark, tmp_path):
     for out, want in (("long", first), ("short", first | {("a_posts", 0, 4)})):
         rows = spark.read.parquet(str(tmp_path / out / "unique")).select("topic", "partition", "offset").collect()
         assert len(rows) == len(want) and set(map(tuple, rows)) == want
+
+
+def test_a_batch_sent_twice_counts_once(spark, tmp_path):
+    """Posts made up for the test, sent again by a repeated batch under new offsets."""
+    from stancetide.sinks import as_messages
+    from stancetide.sources.messages import by_sent_record
+
+    posts = [("a_posts", json.dumps({"username": "u", "tweet": f"t{k}"}), "f.tsv", k) for k in range(9)]
+    sent = as_messages(spark.createDataFrame(posts, "topic string, value string, file_name string, line_no long"))
+    landed = "topic string, value binary, headers array<struct<key string, value binary>>, partition int, offset long, timestamp timestamp"
+    other = sent.limit(1).withColumn("headers", F.lit(None).cast("array<struct<key string, value binary>>"))
+    for batch, rows in enumerate([sent, sent, other, sent]):
+        at = F.lit("2026-10-01").cast("timestamp")
+        numbered = rows.coalesce(1).withColumns({"partition": F.lit(0), "offset": F.monotonically_increasing_id() + 100 * batch, "timestamp": at})
+        numbered.write.mode("append").parquet(str(tmp_path / "landing"))
+        stream = by_sent_record(spark.readStream.schema(landed).parquet(str(tmp_path / "landing")))
+        path = jobs.stream_snapshots(stream, str(tmp_path / "out"))
+    totals = jobs.latest_totals(spark, path).first()
+    assert totals.positive + totals.negative == 10
