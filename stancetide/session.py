@@ -3,7 +3,8 @@
 Jobs that persist state (snapshot tables, stream checkpoints, tables written
 to cut lineage) place it under the folder the cluster names in
 ``spark.checkpoint.dir``, which must be shared storage visible to every
-executor.  Nothing is ever written to a machine-local temporary folder.
+executor.  Only a session in local mode may do without it, and then gets a
+temporary folder of its own.
 """
 
 from __future__ import annotations
