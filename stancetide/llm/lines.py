@@ -145,8 +145,10 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = 51) -> DataFrame:
     and shorter repeats are left alone.  Every row stays, with all its columns; a
     copy of a whole document is left with an empty text.  ``words_removed`` says
     how many words went.  A null text stays null, a null ``doc_id`` keeps its
-    text, and rows that share a ``doc_id`` lose nothing to each other.
+    text, and rows that share a ``doc_id`` lose nothing to each other.  A column
+    named ``words_removed`` is replaced.
     """
+    docs = docs.drop("words_removed")
     removed = "__earlier"
     repeats = repeated_windows(docs, least_words).groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_list("hash").alias(removed))
     columns = docs.columns

@@ -161,9 +161,10 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     a sequence of its own.  The others are dealt into batches of about
     ``BATCH_PIECES`` by hash, so no task sees more than one batch, whatever the
     input's size.  Places in a sequence are gapless from 0.  Repeated pieces each
-    get a place; an empty table gives an empty result.
+    get a place; an empty table gives an empty result.  Columns named ``offset`` or
+    ``sequence_id`` are replaced, and ``batch`` and ``bin`` are left out.
     """
-    pieces = written(pieces, "pieces")
+    pieces = written(pieces.drop("batch", "bin", "offset", "sequence_id"), "pieces")
     partial = pieces.where(F.col("length") < max_tokens)
     full = pieces.where(F.col("length") >= max_tokens)
     batches = max(1, round(partial.count() / BATCH_PIECES))

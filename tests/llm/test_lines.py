@@ -64,3 +64,8 @@ def test_passage_without_sentence_ends(spark):
         docs = [(k, f"start-{name} {passage} end-{name}") for k, name in enumerate(("one", "two"))]
         found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
         assert found == {0: docs[0][1], 1: rest or docs[1][1]}
+
+
+def test_replaces_a_column_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "a b c", "x")], "doc_id long, text string, words_removed string")
+    assert sorted(map(tuple, remove_repeated_lines(docs, 3).collect())) == [(1, "a b c", 0), (2, "", 3)]

@@ -49,5 +49,11 @@ def test_places_are_gapless_and_few(spark, odd_docs, no_docs):
     assert pack_pieces(token_pieces(no_docs, tokenizer_file(), 2048).drop("ids"), 2048).count() == 0
 
 
+def test_replaces_columns_named_like_its_own(spark):
+    pieces = spark.createDataFrame([(1, 0, 9, "a", "b", "c", "d", "kept")], "doc_id long, piece int, length long, batch string, bin string, offset string, Sequence_ID string, more string")
+    found = pack_pieces(pieces, 10).collect()
+    assert [(r.doc_id, r.offset, r.more) for r in found] == [(1, 0, "kept")] and isinstance(found[0].sequence_id, int)
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_file("/some/folder") == os.path.join("/some/folder", "word_bpe_49k.json")
