@@ -144,12 +144,17 @@ def stream_hourly_volume(messages: DataFrame, out: str, lateness: str = "2 hours
     """Posts per subject in hourly event-time windows; a window is written once
     the watermark passes its end plus ``lateness``, and later data is dropped.
 
-    Records dropped as late are counted by the query's progress reports
-    (:func:`dropped_as_late`)."""
+    How many records were dropped as late is appended to ``out/late`` when the
+    stream ends; of a running query, :func:`dropped_as_late` tells it."""
     posts = decoded_stream(messages, lateness, fields=("ts",)).where("valid")
     counts = posts.groupBy("subject", F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("posts"))
     flat = counts.select("subject", F.col("window.start").alias("hour"), F.col("window.end").alias("hour_end"), "posts")
-    return run(flat.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out}/_checkpoints/hourly").option("path", f"{out}/hourly"), available_now, f"{out}/hourly")
+    query = run(flat.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out}/_checkpoints/hourly").option("path", f"{out}/hourly"), available_now)
+    if not available_now:
+        return query
+    ended = messages.sparkSession.range(1).select(F.current_timestamp().alias("ended"), F.lit(dropped_as_late(query)).cast("long").alias("records"))
+    ended.write.mode("append").parquet(f"{out}/late")
+    return f"{out}/hourly"
 
 
 def dropped_as_late(query: StreamingQuery) -> int:

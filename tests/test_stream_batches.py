@@ -80,3 +80,15 @@ def test_console_preview_runs(spark):
     stream = spark.readStream.schema(SCHEMA).parquet(landing)
     q = jobs.stream_preview(stream, n=1)
     assert sum(p["numInputRows"] for p in q.recentProgress) == 2
+
+
+def test_late_records_are_counted(spark):
+    """Messages made up for the test: the second file is hours older than the first."""
+    base = tempfile.mkdtemp(prefix="run-late-", dir="/tmp")
+    landing, out = f"{base}/landing", f"{base}/out"
+    _land(spark, landing, [("a_posts", 0, "new")])
+    jobs.stream_hourly_volume(spark.readStream.schema(SCHEMA).parquet(landing), out)
+    old = spark.read.schema(SCHEMA).parquet(landing).withColumns({"offset": F.lit(1).cast("long"), "timestamp": F.col("timestamp") - F.expr("INTERVAL 9 HOURS")})
+    old.coalesce(1).write.mode("append").parquet(landing)
+    jobs.stream_hourly_volume(spark.readStream.schema(SCHEMA).parquet(landing), out)
+    assert sorted(r.records for r in spark.read.parquet(f"{out}/late").collect()) == [0, 1]
