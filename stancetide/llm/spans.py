@@ -8,6 +8,7 @@ longest common extension of two places is found by binary search.
 from __future__ import annotations
 
 import base64
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ PRIME = 2**31 - 1
 BASES = (1_000_003, 998_244_353 % PRIME)
 GRID_RATIO = 1.15
 LEAST_SPAN = 24
+SAMPLE = 128
+SAMPLE_ERROR = 0.05
 
 
 class _Powers:
@@ -120,8 +123,23 @@ def _grid(n: int) -> np.ndarray:
     return lengths[lengths <= n]
 
 
+def _sample(hashes: PrefixHashes) -> np.ndarray:
+    """The ``SAMPLE`` lowest hashes of all spans of ``LEAST_SPAN`` characters, so that two texts choose alike.
+
+    A shorter text is one span.
+    """
+    length = max(1, min(LEAST_SPAN, hashes.n))
+    at = np.arange(hashes.n - length + 1)
+    found = hashes.spans(at, at + length)
+    if len(found) > 4 * SAMPLE:
+        lowest = np.unique(np.partition(found, 2 * SAMPLE)[: 2 * SAMPLE])
+        if len(lowest) >= SAMPLE:
+            return lowest[:SAMPLE]
+    return np.unique(found)[:SAMPLE]
+
+
 def fingerprint(text: str, hashes: PrefixHashes | None = None) -> str:
-    """Length and hash of the text, then hashes of its beginnings and ends of growing length.
+    """Length and hash of the text, hashes of its beginnings and ends of growing length, and a sample of its spans.
 
     Equal texts have equal fingerprints.  The size grows with the logarithm of
     the text's length.  ``hashes`` are the text's own, if known already.
@@ -130,33 +148,48 @@ def fingerprint(text: str, hashes: PrefixHashes | None = None) -> str:
     n, grid = hashes.n, _grid(hashes.n)
     whole = "".join([f"{int(hashes.spans(0, n, w)):08x}" for w in range(len(BASES))])
     edges = np.concatenate([hashes.spans(np.zeros_like(grid), grid), hashes.spans(n - grid, np.full_like(grid, n))])
-    return f"{n:x}:{whole}:{base64.b64encode(edges.astype('<u4').tobytes()).decode()}"
+    return ":".join([f"{n:x}", whole, *(base64.b64encode(part.astype("<u4").tobytes()).decode() for part in (edges, _sample(hashes)))])
 
 
-def likeness(one: str, other: str) -> float:
-    """Share of the longer text that the two have in common at their beginnings and ends.
-
-    Computed from fingerprints alone: the longest equal beginning and end are
-    found by binary search over the stored lengths, so the true share is at most
-    ``GRID_RATIO`` times as large.  Two empty texts are alike.
-    """
-    if one == other:
-        return 1.0
-    parts = []
-    for f in (one, other):
-        n, _, edges = f.split(":")
-        hashes = np.frombuffer(base64.b64decode(edges), dtype="<u4")
-        parts.append((int(n, 16), hashes[: len(hashes) // 2], hashes[len(hashes) // 2 :]))
-    (n, heads, tails), (m, other_heads, other_tails) = parts
-    grid = _grid(min(n, m))
-    common = 0
-    for a, b in ((heads, other_heads), (tails, other_tails)):
+def _common_edges(one: np.ndarray, other: np.ndarray, n: int, m: int) -> int:
+    """Characters in the longest equal beginnings and ends whose lengths are on the grid."""
+    grid, common = _grid(min(n, m)), 0
+    for a, b in zip(np.split(one, 2), np.split(other, 2)):
         low, high = 0, len(grid)
         while low < high:
             middle = (low + high + 1) // 2
             low, high = (middle, high) if a[middle - 1] == b[middle - 1] else (low, middle - 1)
         common += int(grid[low - 1]) if low else 0
-    return min(common, n, m) / max(n, m)
+    return common
+
+
+def likeness(one: str, other: str) -> float:
+    """Share of the longer text that the two have in common, estimated from their fingerprints alone.
+
+    The longest equal beginning and end are found by binary search over the
+    stored lengths, so they are at most ``GRID_RATIO`` times as long.  The sampled
+    spans tell how much the texts share anywhere, within about ``SAMPLE_ERROR``;
+    they count where they find more than both allow.  Two empty texts are alike.
+    """
+    if one == other:
+        return 1.0
+    (n, edges, spans), (m, other_edges, other_spans) = (
+        (int(size, 16), *(np.frombuffer(base64.b64decode(part), dtype="<u4") for part in parts)) for size, _, *parts in (one.split(":"), other.split(":"))
+    )
+    # The lowest hashes of both texts together are a fair sample of all their spans.
+    lowest = np.union1d(spans, other_spans)[:SAMPLE]
+    both = np.isin(lowest, spans) & np.isin(lowest, other_spans)
+    overlap = both.mean() if len(lowest) else 0.0
+    shared, anywhere = _common_edges(edges, other_edges, n, m), overlap * (n + m) / (1 + overlap)
+    more = anywhere > GRID_RATIO * shared + SAMPLE_ERROR * max(n, m)
+    return float(min(anywhere if more else shared, n, m) / max(n, m))
+
+
+@lru_cache(maxsize=2)
+def _known(text: str) -> tuple[PrefixHashes, str]:
+    """Hashes and fingerprint of a text, kept until the next document has been compared with it."""
+    hashes = PrefixHashes(text)
+    return hashes, fingerprint(text, hashes)
 
 
 def half_replaced(text: str, following: str) -> str:
@@ -165,7 +198,10 @@ def half_replaced(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-REPORT = "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+REPORT = (
+    "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, "
+    "near_edited double, near_next double, shared_edited double, shared_next double"
+)
 
 
 def fingerprint_edits(docs: DataFrame, digest=None) -> DataFrame:
@@ -173,14 +209,18 @@ def fingerprint_edits(docs: DataFrame, digest=None) -> DataFrame:
 
     The edit replaces the text's last half by the beginning of the next document
     in descending ``doc_id``.  ``edited`` holds the edited text, or what ``digest``
-    makes of it.  ``near_edited`` and ``near_next`` are the parts shared with the
-    two (:func:`shared_part`).  Null texts count as empty.
+    makes of it.  ``near_edited`` and ``near_next`` are the :func:`likeness` of the
+    fingerprints, ``shared_edited`` and ``shared_next`` the exact :func:`shared_part`
+    of the texts.  Null texts count as empty.  A task holds about 100 bytes for
+    each character of two texts at a time.
     """
 
     def visit(doc_id: int | None, text: str, following: str) -> tuple:
         edited = half_replaced(text, following)
-        own, changed = PrefixHashes(text), PrefixHashes(edited)
-        near = shared_part(own, changed), shared_part(own, PrefixHashes(following))
-        return doc_id, len(text), digest(edited) if digest else edited, fingerprint(text, own), fingerprint(edited, changed), *near
+        (own, mark), (after, next_mark) = _known(text), _known(following)
+        changed = PrefixHashes(edited)
+        edited_mark = fingerprint(edited, changed)
+        near = likeness(mark, edited_mark), likeness(mark, next_mark), shared_part(own, changed), shared_part(own, after)
+        return doc_id, len(text), digest(edited) if digest else edited, mark, edited_mark, *near
 
     return map_with_next(docs, visit, [c.split()[0] for c in REPORT.split(", ")], REPORT)

@@ -35,7 +35,16 @@ def test_shared_part_covers_the_middle(spark):
     for other, low, high in ((near, 0.99, 1), (moved, 0.99, 1.001), (b, 0, 0.01), (a[1000:2000] + b[:4000], 0.19, 0.21), (a[:100] * 50, 0, 0.03)):
         assert low <= shared_part(PrefixHashes(a), PrefixHashes(other)) < high
     docs = spark.createDataFrame([(2, a), (1, near)], "doc_id long, text string")
-    assert min(r.near_next for r in fingerprint_edits(docs).collect()) > 0.98
+    assert min(r.shared_next for r in fingerprint_edits(docs).collect()) > 0.98
+
+
+def test_likeness_of_fingerprints_covers_the_middle():
+    rng = random.Random(10)
+    a, b = ("".join(rng.choices("abcdefgh ", k=5000)) for _ in range(2))
+    near = a[:50] + "!" + a[51:4950] + "!" + a[4951:]
+    for other in (near, a[3000:] + a[:3000], a[1000:2000] + b[:4000], b[:2000] + a[1000:3500], a[:100] * 50, a[2000:3000], b):
+        assert abs(likeness(fingerprint(a), fingerprint(other)) - shared_part(PrefixHashes(a), PrefixHashes(other))) < 0.12
+    assert likeness(fingerprint(a), fingerprint(near)) > 0.95
 
 
 def test_every_document_meets_the_next(spark, odd_docs, no_docs):
@@ -46,6 +55,7 @@ def test_every_document_meets_the_next(spark, odd_docs, no_docs):
     for key, after in zip(order, [*order[1:], order[0]]):
         assert found[key].edited == half_replaced(texts[key], texts[after])
         assert found[key].near_next == likeness(fingerprint(texts[key]), fingerprint(texts[after]))
+        assert found[key].near_edited == likeness(found[key].fingerprint, found[key].edited_fingerprint)
     assert fingerprint_edits(odd_docs).count() == odd_docs.count()
     assert fingerprint_edits(no_docs).count() == 0
     alone = fingerprint_edits(spark.createDataFrame([(1, "abcd")], "doc_id long, text string")).first()
