@@ -11,23 +11,91 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancetide.llm.tables import written
 
 WORD = re.compile(r"\S+")
+SLICE = 2**20
+BASE = 0xD1342543DE82EF95
+BYTE_VALUES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
+SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
+ASCII_SPACE = np.isin(np.arange(256), [ord(c) for c in SPACES if ord(c) < 128])
+SPACE_LEAD = np.isin(np.arange(256), [c.encode()[0] for c in SPACES if ord(c) > 127])
+WIDE_SPACES = {n: [int.from_bytes(c.encode(), "little") for c in SPACES if len(c.encode()) == n] for n in (2, 3)}
 FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash of every word of the text, cut at white space."""
-    words = np.array((text or "").split(), dtype=object)
-    return pd.util.hash_array(words, categorize=False) if len(words) else np.empty(0, np.uint64)
+def _spaces(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text are white space."""
+    space = ASCII_SPACE[data]
+    # Other white space starts with one of four bytes.
+    lead = np.flatnonzero(SPACE_LEAD[data])
+    padded = np.append(data[lead.min(initial=0) :], [0, 0]).astype(np.uint32) if len(lead) else data
+    near = lead - lead.min(initial=0)
+    for size in (2, 3):
+        code = sum((padded[near + k] << np.uint32(8 * k) for k in range(size)), np.zeros(len(near), np.uint32))
+        found = lead[np.isin(code, WIDE_SPACES[size])]
+        for k in range(size):
+            space[found + k] = True
+    return space
+
+
+class Words:
+    """Hashes of all words of some texts end to end; ``text`` says where each is from and ``left`` how many follow there, itself included."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        texts = texts.cast(pa.large_binary())
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        # A space at either end, and a cut where one text meets the next.
+        inside = np.zeros(len(data) + 2, dtype=bool)
+        inside[1:-1] = ~_spaces(data)
+        start, end = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+        cuts = ends[1:-1]
+        cuts = cuts[inside[cuts] & inside[cuts + 1]]
+        start[cuts], end[cuts] = True, True
+        start, end = np.flatnonzero(start), np.flatnonzero(end)
+        up, down = _powers(len(data))
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+        self.hashes = _paired((sums[end] - sums[start]) * down[start], (end - start).astype(np.uint64))
+        counts = np.diff(np.searchsorted(start, ends))
+        self.text = np.repeat(np.arange(len(texts)), counts)
+        self.first = np.concatenate([[0], np.cumsum(counts)])
+        self.left = self.first[self.text + 1] - np.arange(len(start))
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every window of ``length`` words, and which of them lie in one text."""
+        hashes = window_hashes(self.hashes, length)
+        return hashes, self.left[: len(hashes)] >= length
+
+
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about ``SLICE`` bytes each, so that little is held at a time; a longer text is alone."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        after = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + SLICE, side="right")))
+        yield at, after
+        at = after
+
+
+@lru_cache(maxsize=1)
+def _powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size - 1, f, dtype=np.uint64))) for f in (BASE, pow(BASE, -1, 2**64)))
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``BASE`` and of its inverse modulo 2**64, at least ``size`` + 1 of them."""
+    return _powers_up_to(max(2 * SLICE, 1 << (size + 1).bit_length()))
 
 
 def _paired(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -53,24 +121,24 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return sliding(words, length, _paired)
 
 
-def named_runs(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def named_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of ``length`` words the lowest hash among its runs of half as many.
 
-    Second, that hash once for each place where such a run stands.
+    It is 0 for windows that reach into the next text.  Second, the places of the
+    runs that have the lowest hash of some window.
     """
     half = (length + 1) // 2
-    runs = window_hashes(words, half)
+    runs = window_hashes(words.hashes, half)
     lowest = sliding(runs, length - half + 1, np.minimum)
     if not len(lowest):
-        return lowest, lowest
+        return lowest, np.empty(0, np.int64)
+    lowest = np.where(words.left[: len(lowest)] >= length, lowest, np.uint64(0))
     around = np.pad(lowest, length - half)
-    return lowest, runs[runs == sliding(around, length - half + 1, np.maximum)]
+    return lowest, np.flatnonzero((runs == sliding(around, length - half + 1, np.maximum)) & (runs > 0))
 
 
-def _pairs(found: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    keys = np.repeat(np.array([k for k, _ in found], dtype=np.int64), [len(h) for _, h in found])
-    hashes = np.concatenate([h for _, h in found]) if found else np.empty(0, np.uint64)
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hashes.view(np.int64))], names=["doc_id", "hash"])
+def _pairs(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(hashes.view(np.int64))], names=["doc_id", "hash"])
 
 
 def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
@@ -78,16 +146,23 @@ def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _pairs([(key, named_runs(word_hashes(text.as_py()), least_words)[1]) for key, text in zip(batch.column(0).to_pylist(), batch.column(1))])
+            keys = batch.column(0).to_numpy()
+            for a, b in slices(batch.column(1)):
+                words = Words(batch.column(1)[a:b])
+                at = named_runs(words, least_words)[1]
+                yield _pairs(keys[a:b][words.text[at]], window_hashes(words.hashes, (least_words + 1) // 2)[at])
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for key, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                words = word_hashes(text.as_py())
-                within = np.isin(named_runs(words, least_words)[0], shared.values.to_numpy().view(np.uint64))
-                found.append((key, np.unique(window_hashes(words, least_words)[within])))
-            yield _pairs(found)
+            keys = batch.column(0).to_numpy()
+            for a, b in slices(batch.column(1)):
+                words = Words(batch.column(1)[a:b])
+                # A window's run is named in its own document, so it is in that document's list if it is in any.
+                shared = np.unique(batch.column(2)[a:b].flatten().to_numpy().view(np.uint64))
+                at = np.flatnonzero(_among(named_runs(words, least_words)[0], shared))
+                hashes = words.windows(least_words)[0][at]
+                once = np.unique(_paired(hashes, words.text[at].astype(np.uint64)), return_index=True)[1]
+                yield _pairs(keys[a:b][words.text[at[once]]], hashes[once])
 
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Tables are written before they are joined, so Spark can split the rows of a very common passage.
@@ -99,22 +174,40 @@ def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
     return written(candidates.join(written(first.drop("last"), "first_windows"), "hash").where("doc_id > first").select("doc_id", "hash"), "repeats")
 
 
-def repeated_words(text: str, earlier: np.ndarray, least_words: int) -> np.ndarray:
-    """Which words stand in a window whose hash is in ``earlier``, or that stands further up in the text.
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``ordered``, whose last bits rule out most others first."""
+    ends = np.zeros(2**20, dtype=bool)
+    ends[ordered & np.uint64(2**20 - 1)] = True
+    found = ends[values & np.uint64(2**20 - 1)]
+    likely = np.flatnonzero(found)
+    if len(likely):
+        place = np.minimum(np.searchsorted(ordered, values[likely]), len(ordered) - 1)
+        found[likely] = ordered[place] == values[likely]
+    return found
+
+
+def repeated_words(words: Words, known: np.ndarray, earlier: pa.Array, least_words: int) -> np.ndarray:
+    """Which words stand in a window whose hash is in their text's list in ``earlier``, or that stands further up in the text.
 
     Windows that overlap their first copy do not count, so that copy stays whole.
+    Texts that are not ``known`` lose nothing.
     """
-    words = word_hashes(text)
-    gone = np.zeros(len(words) + 1, dtype=np.int64)
-    hashes = window_hashes(words, least_words)
-    ordered = np.sort(hashes)
-    found = np.isin(hashes, earlier)
-    if (ordered[1:] == ordered[:-1]).any():
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        found |= first[which] + least_words <= np.arange(len(hashes))
-    starts = np.flatnonzero(found)
+    hashes, whole = words.windows(least_words)
+    gone = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+    if not whole.any():
+        return gone[:-1] > 0
+    hashes = _paired(hashes, words.text[: len(hashes)].astype(np.uint64))
+    lists = np.repeat(np.arange(len(earlier), dtype=np.uint64), pc.fill_null(pc.list_value_length(earlier), 0).to_numpy(zero_copy_only=False))
+    found = _among(hashes, np.sort(_paired(earlier.flatten().to_numpy().view(np.uint64), lists)))
+    ordered = np.sort(hashes[whole])
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if len(twice):
+        at = np.flatnonzero(whole & _among(hashes, twice))
+        _, first, which = np.unique(hashes[at], return_index=True, return_inverse=True)
+        found[at] |= at[first[which]] + least_words <= at
+    starts = np.flatnonzero(found & whole & known[words.text[: len(hashes)]])
     gone[starts] += 1
-    gone[starts + least_words] -= 1
+    np.subtract.at(gone, starts + least_words, 1)
     return np.cumsum(gone)[:-1] > 0
 
 
@@ -155,18 +248,18 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = 51) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts = [], []
-            for key, text, earlier in zip(batch.column("doc_id"), batch.column("text"), batch.column(removed)):
-                text, count = text.as_py(), 0
-                if text and key.is_valid:
-                    hashes = earlier.values.to_numpy().view(np.uint64) if earlier.is_valid else np.empty(0, np.uint64)
-                    edges = np.flatnonzero(np.diff(repeated_words(text, hashes, least_words), prepend=False, append=False)).tolist()
-                    if edges:
-                        text, count = without_runs(text, [(a, b - a) for a, b in zip(edges[::2], edges[1::2])])
-                texts.append(text)
-                counts.append(count)
-            arrays = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts, pa.int64())], names=[*columns, "words_removed"])
+            texts, lists, known = batch.column("text"), batch.column(removed), batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+            counts, changed = np.zeros(len(texts), dtype=np.int64), {}
+            for a, b in slices(texts):
+                words = Words(texts[a:b])
+                gone = repeated_words(words, known[a:b], lists[a:b], least_words)
+                for k in np.unique(words.text[gone]).tolist():
+                    edges = np.flatnonzero(np.diff(gone[words.first[k] : words.first[k + 1]], prepend=False, append=False)).tolist()
+                    changed[a + k], counts[a + k] = without_runs(texts[a + k].as_py(), [(x, y - x) for x, y in zip(edges[::2], edges[1::2])])
+            mask = np.zeros(len(texts), dtype=bool)
+            mask[list(changed)] = True
+            texts = pc.replace_with_mask(texts, pa.array(mask), pa.array([changed[k] for k in sorted(changed)], texts.type))
+            yield pa.RecordBatch.from_arrays([*(texts if c == "text" else batch.column(c) for c in columns), pa.array(counts)], names=[*columns, "words_removed"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     marked = docs.join(repeats, F.col("doc_id") == F.col("__doc"), "left").select(*columns, removed)
