@@ -171,7 +171,7 @@ def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
     shared = written(named.join(common, "hash"), "shared_runs").groupBy("doc_id").agg(F.collect_list("hash").alias("shared"))
     candidates = written(known.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(windows, "doc_id long, hash long"), "windows")
     first = candidates.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return written(candidates.join(written(first.drop("last"), "first_windows"), "hash").where("doc_id > first").select("doc_id", "hash"), "repeats")
+    return candidates.join(written(first.drop("last"), "first_windows"), "hash").where("doc_id > first").select("doc_id", "hash")
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
