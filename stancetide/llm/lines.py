@@ -137,7 +137,10 @@ def named_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return lowest, np.flatnonzero((runs == sliding(around, length - half + 1, np.maximum)) & (runs > 0))
 
 
-def _pairs(keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+def _pairs(keys: np.ndarray, text: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """Each hash once for every text that has it, with the text's key."""
+    once = np.unique(_paired(hashes, text.astype(np.uint64)), return_index=True)[1]
+    keys, hashes = keys[text[once]], hashes[once]
     return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(hashes.view(np.int64))], names=["doc_id", "hash"])
 
 
@@ -150,7 +153,7 @@ def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
             for a, b in slices(batch.column(1)):
                 words = Words(batch.column(1)[a:b])
                 at = named_runs(words, least_words)[1]
-                yield _pairs(keys[a:b][words.text[at]], window_hashes(words.hashes, (least_words + 1) // 2)[at])
+                yield _pairs(keys[a:b], words.text[at], window_hashes(words.hashes, (least_words + 1) // 2)[at])
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,13 +163,11 @@ def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
                 # A window's run is named in its own document, so it is in that document's list if it is in any.
                 shared = np.unique(batch.column(2)[a:b].flatten().to_numpy().view(np.uint64))
                 at = np.flatnonzero(_among(named_runs(words, least_words)[0], shared))
-                hashes = words.windows(least_words)[0][at]
-                once = np.unique(_paired(hashes, words.text[at].astype(np.uint64)), return_index=True)[1]
-                yield _pairs(keys[a:b][words.text[at[once]]], hashes[once])
+                yield _pairs(keys[a:b], words.text[at], words.windows(least_words)[0][at])
 
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Tables are written before they are joined, so Spark can split the rows of a very common passage.
-    named = written(known.mapInArrow(runs, "doc_id long, hash long").distinct(), "named_runs")
+    named = written(known.mapInArrow(runs, "doc_id long, hash long"), "named_runs")
     common = written(named.groupBy("hash").count().where("count > 1").select("hash"), "common_runs")
     shared = written(named.join(common, "hash"), "shared_runs").groupBy("doc_id").agg(F.collect_list("hash").alias("shared"))
     candidates = written(known.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(windows, "doc_id long, hash long"), "windows")
