@@ -198,20 +198,18 @@ def half_replaced(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-REPORT = (
-    "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double, shared_edited double, shared_next double"
-)
+REPORT = "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+EXACT = ", shared_edited double, shared_next double"
 
 
-def fingerprint_edits(docs: DataFrame, digest=None) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, digest=None, exact: bool = False) -> DataFrame:
     """Every document's fingerprint beside that of an edited version and of the next document.
 
     The edit replaces the text's last half by the beginning of the next document
     in descending ``doc_id``.  ``edited`` holds the edited text, or what ``digest``
     makes of it.  ``near_edited`` and ``near_next`` are the :func:`likeness` of the
-    fingerprints, ``shared_edited`` and ``shared_next`` the exact :func:`shared_part`
-    of the texts.  Null texts count as empty.  A task holds about 100 bytes for
+    fingerprints.  With ``exact``, ``shared_edited`` and ``shared_next`` are the
+    :func:`shared_part` of the texts themselves, which takes about twice the time.  Null texts count as empty.  A task holds about 100 bytes for
     each character of two texts at a time.
     """
 
@@ -220,7 +218,10 @@ def fingerprint_edits(docs: DataFrame, digest=None) -> DataFrame:
         (own, mark), (after, next_mark) = _known(text), _known(following)
         changed = PrefixHashes(edited)
         edited_mark = fingerprint(edited, changed)
-        near = likeness(mark, edited_mark), likeness(mark, next_mark), shared_part(own, changed), shared_part(own, after)
+        near = [likeness(mark, edited_mark), likeness(mark, next_mark)]
+        if exact:
+            near += [shared_part(own, changed), shared_part(own, after)]
         return doc_id, len(text), digest(edited) if digest else edited, mark, edited_mark, *near
 
-    return map_with_next(docs, visit, [c.split()[0] for c in REPORT.split(", ")], REPORT)
+    schema = REPORT + EXACT if exact else REPORT
+    return map_with_next(docs, visit, [c.split()[0] for c in schema.split(", ")], schema)

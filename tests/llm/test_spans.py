@@ -35,7 +35,7 @@ def test_shared_part_covers_the_middle(spark):
     for other, low, high in ((near, 0.99, 1), (moved, 0.99, 1.001), (b, 0, 0.01), (a[1000:2000] + b[:4000], 0.19, 0.21), (a[:100] * 50, 0, 0.03)):
         assert low <= shared_part(PrefixHashes(a), PrefixHashes(other)) < high
     docs = spark.createDataFrame([(2, a), (1, near)], "doc_id long, text string")
-    assert min(r.shared_next for r in fingerprint_edits(docs).collect()) > 0.98
+    assert min(r.shared_next for r in fingerprint_edits(docs, exact=True).collect()) > 0.98
 
 
 def test_likeness_of_fingerprints_covers_the_middle():
