@@ -1,3 +1,4 @@
+from stancetide.plans.pages import unique_page_posts
 from stancetide.sources.pages import extract_posts, extraction_stats, parse_page
 
 # Page markup invented for the test: a post, a post without text, nested spans,
@@ -57,3 +58,17 @@ def test_pages_are_parsed_once_and_few_at_a_time(spark, capsys):
         # Arrow nodes would hand thousands of pages to Python at once.
         assert plan.count("BatchEvalPython") == 1
         assert "MapIn" not in plan and "Arrow" not in plan
+
+
+def test_posts_on_overlapping_scrolls_take_one_small_parse(spark, tmp_path, capsys):
+    # Two scrolls of a search made up for the test.
+    rows = [(k, "https://example.com/search?q=Tea", f"2026-09-0{k} 10:00:00", PAGE) for k in (2, 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, fetched_at string, html string")
+    pages.withColumn("fetched_at", pages.fetched_at.cast("timestamp")).write.parquet(f"{tmp_path}/feed_pages.parquet")
+    unique = unique_page_posts(spark, str(tmp_path))
+    unique.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1 and "MapIn" not in plan
+    assert {(r.term, r.username, r.pages, str(r.first_seen)) for r in unique.collect()} == {
+        ("Tea", name, 2, "2026-09-01 10:00:00") for name in ("Ann", "Cy", " Di ", "Ed")
+    }
