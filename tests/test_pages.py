@@ -1,5 +1,6 @@
 from stancetide.plans.pages import unique_page_posts
 from stancetide.sources.pages import extract_posts, extraction_stats, parse_page
+from stancetide.streaming.jobs import stream_page_posts
 
 # Page markup invented for the test: a post, a post without text, nested spans,
 # an advert article, an entity, a newline and a tab inside the text.
@@ -72,3 +73,14 @@ def test_posts_on_overlapping_scrolls_take_one_small_parse(spark, tmp_path, caps
     assert {(r.term, r.username, r.pages, str(r.first_seen)) for r in unique.collect()} == {
         ("Tea", name, 2, "2026-09-01 10:00:00") for name in ("Ann", "Cy", " Di ", "Ed")
     }
+
+
+def test_streamed_pages_go_to_python_few_at_a_time(spark, tmp_path, capsys):
+    pages = spark.createDataFrame([(1, PAGE), (2, "<p>no posts</p>")], "page_id long, html string")
+    pages.write.parquet(f"{tmp_path}/landed")
+    stream = spark.readStream.schema(pages.schema).parquet(f"{tmp_path}/landed")
+    extract_posts(stream).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1 and "MapIn" not in plan
+    found = spark.read.parquet(stream_page_posts(stream, f"{tmp_path}/out"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, extract_posts(pages).collect()))
