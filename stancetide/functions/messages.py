@@ -42,14 +42,15 @@ def with_post(df: DataFrame, value: Column | str = "value") -> DataFrame:
     it.  So the value is read as a field of a larger object, which ends with the
     value's hash: only if that is found again was the whole value one JSON value.
     Values with numbers for texts are read again with the numbers quoted, which
-    keeps them as written.  Each step is a column of its own, so nothing is parsed twice.
+    keeps them as written.  The parsed value comes from a generator with one row per
+    message, as Spark copies plain columns into every filter on them, and so parses again.
     """
     text = value_text(value)
     read = F.col("_read")
     numbers = [F.substring(read["post"][field], 1, 1).isin(*"-0123456789") for field in ("username", "tweet")]
     quoted = F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"')
     post = F.when(numbers[0] | numbers[1], _read_value(text, quoted)["post"]).otherwise(read["post"])
-    staged = df.withColumn("_read", _read_value(text, text))
+    staged = df.select("*", F.inline_outer(F.array(F.struct(_read_value(text, text).alias("_read")))))
     return staged.withColumn("_post", F.when(read["hash"] == F.xxhash64(text), post)).drop("_read")
 
 

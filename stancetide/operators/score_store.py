@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stancetide.functions.text import clean_text
 from stancetide.operators.classify import TextModel, score_posts
+from stancetide.session import run_folder
 
 # ``text_key`` is the MD5 of the cleaned text.
 STORED_SCORES = "text_key string, p_negative double, p_neutral double, p_positive double, label string"
@@ -38,12 +39,16 @@ def label_new_posts(posts: DataFrame, model: TextModel, store: str, *, text: str
     """
     spark = posts.sparkSession
     clean = clean_text(text) if model.preprocess else F.col(text)
-    keyed = posts.withColumn("_clean", clean).withColumn("text_key", F.md5(F.encode("_clean", "UTF-8")))
-    wanted = keyed.where(F.col(text).isNotNull()).groupBy("text_key").agg(F.min(run).alias("run"), F.first("_clean").alias("_clean"))
+    key = F.md5(F.encode("_clean", "UTF-8"))
+    # Written, as posts are read twice: for their texts, and to get their labels.
+    cleaned, path = posts.withColumn("_clean", clean), run_folder(spark, "cleaned_posts")
+    cleaned.write.parquet(path)
+    cleaned = spark.read.schema(cleaned.schema).parquet(path)
+    wanted = cleaned.where("_clean is not null").groupBy("_clean").agg(F.min(run).alias("run"))
     run_type = posts.schema[run].dataType.simpleString()
-    fresh = wanted.join(stored_scores(spark, store, run_type), "text_key", "left_anti")
+    fresh = wanted.withColumn("text_key", key).join(stored_scores(spark, store, run_type), "text_key", "left_anti")
     scored = score_posts(fresh, replace(model, preprocess=False), "_clean")
     names = [*(column.split()[0] for column in STORED_SCORES.split(", ")), "run"]
     scored.select(*names).write.mode("append").partitionBy("run").parquet(store)
     known = stored_scores(spark, store, run_type).drop("run")
-    return keyed.drop("_clean").join(known, "text_key", "left").drop("text_key")
+    return cleaned.withColumn("text_key", key).drop("_clean").join(known, "text_key", "left").drop("text_key")

@@ -107,3 +107,14 @@ def test_callback_on_a_batch_without_posts_and_a_query_to_hold(spark, tiny, tmp_
         query.stop()
     labelled = spark.read.parquet(str(tmp_path / "b" / "scored"))
     assert labelled.count() == labelled.select("topic", "partition", "offset").distinct().count() > 0
+
+
+def test_a_filter_on_posts_parses_no_message_again(spark, capsys):
+    # One message made up for the test.
+    table = spark.createDataFrame([('{"username": "Ann", "tweet": "tea"}',)], "value string")
+    posts = with_post(table).where("length(_post.username) > 0 and length(_post.tweet) > 0").select("_post.tweet")
+    posts.explain()
+    plan = capsys.readouterr().out
+    # Only values that hold numbers are read a second time, with these quoted.
+    assert all("regexp_replace(" in parse.split('"hash"')[0] for line in plan.splitlines() if "Generate" not in line for parse in line.split("from_json(")[1:])
+    assert posts.first().tweet == "tea"
