@@ -222,9 +222,9 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = WindowNetwork(flat)
         for batch in batches:
-            words, sums, rare = [], [], []
+            # Rare words take far more room than their texts, so they leave after every few documents.
             for at in range(0, batch.num_rows, 64):
-                read = [t.as_py() for t in batch.column(1)[at : at + 64]]
+                keys, read = batch.column(0)[at : at + 64], batch.column(1)[at : at + 64].to_pylist()
                 texts = [vocabulary.numbers(t) for t in read]
                 numbers = np.concatenate(texts)
                 places = np.flatnonzero(numbers)
@@ -232,14 +232,11 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
                 lengths = np.array([len(t) - 2 * SIDE for t in texts])
                 totals = np.concatenate([[0.0], np.cumsum(scores - sizes[numbers[places]], dtype=np.float64)])
                 ends = np.cumsum(lengths)
-                words.append(lengths)
-                sums.append(totals[ends] - totals[ends - lengths])
-                rare += [list(compress(split_words(t), (n[SIDE:-SIDE] > FREQUENT).tolist())) for t, n in zip(read, texts)]
-            words = np.concatenate(words) if words else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.int64()), pa.array(np.concatenate(sums) if sums else [], pa.float64()), pa.array(rare, pa.list_(pa.string()))],
-                names=["doc_id", "words", "least", "rare"],
-            )
+                rare = [list(compress(split_words(t), (n[SIDE:-SIDE] > FREQUENT).tolist())) for t, n in zip(read, texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [keys, pa.array(lengths, pa.int64()), pa.array(totals[ends] - totals[ends - lengths]), pa.array(rare, pa.list_(pa.string()))],
+                    names=["doc_id", "words", "least", "rare"],
+                )
 
     scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, words long, least double, rare array<string>")
     # The row numbers are written, so that both sides of the last join read the same ones.
