@@ -2,9 +2,9 @@
 
 A passage is found by every window of the least number of words it must have, so
 it may begin and end anywhere.  Windows are compared by hashes.  To compare few of
-them, each window names the run of half its words with the lowest hash; equal
+them, each window names the run of a third of its words with the lowest hash; equal
 windows name equal runs.  Runs named at one place only rule their windows out, and
-about one run in thirteen is named at all when windows have 51 words.
+about one run in eighteen is named at all when windows have 51 words.
 """
 
 from __future__ import annotations
@@ -121,20 +121,25 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return sliding(words, length, _paired)
 
 
+def run_length(window: int) -> int:
+    """How many words the runs have that windows of ``window`` words name."""
+    return (window + 2) // 3
+
+
 def named_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of ``length`` words the lowest hash among its runs of half as many.
+    """For each window of ``length`` words the lowest hash among its runs of a third as many.
 
     It is 0 for windows that reach into the next text.  Second, the places of the
     runs that have the lowest hash of some window.
     """
-    half = (length + 1) // 2
-    runs = window_hashes(words.hashes, half)
-    lowest = sliding(runs, length - half + 1, np.minimum)
+    short = run_length(length)
+    runs = window_hashes(words.hashes, short)
+    lowest = sliding(runs, length - short + 1, np.minimum)
     if not len(lowest):
         return lowest, np.empty(0, np.int64)
     lowest = np.where(words.left[: len(lowest)] >= length, lowest, np.uint64(0))
-    around = np.pad(lowest, length - half)
-    return lowest, np.flatnonzero((runs == sliding(around, length - half + 1, np.maximum)) & (runs > 0))
+    around = np.pad(lowest, length - short)
+    return lowest, np.flatnonzero((runs == sliding(around, length - short + 1, np.maximum)) & (runs > 0))
 
 
 def _pairs(keys: np.ndarray, text: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
@@ -153,7 +158,7 @@ def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
             for a, b in slices(batch.column(1)):
                 words = Words(batch.column(1)[a:b])
                 at = named_runs(words, least_words)[1]
-                yield _pairs(keys[a:b], words.text[at], window_hashes(words.hashes, (least_words + 1) // 2)[at])
+                yield _pairs(keys[a:b], words.text[at], window_hashes(words.hashes, run_length(least_words))[at])
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
