@@ -142,15 +142,23 @@ def named_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return lowest, np.flatnonzero((runs == sliding(around, length - short + 1, np.maximum)) & (runs > 0))
 
 
-def _pairs(keys: np.ndarray, text: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Each hash once for every text that has it, with the text's key."""
-    once = np.unique(_paired(hashes, text.astype(np.uint64)), return_index=True)[1]
-    keys, hashes = keys[text[once]], hashes[once]
-    return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(hashes.view(np.int64))], names=["doc_id", "hash"])
+def _once(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each hash in every text that has it, and of those that a text has more than once."""
+    _, first, times = np.unique(_paired(hashes, text.astype(np.uint64)), return_index=True, return_counts=True)
+    return first, first[times > 1]
+
+
+def _pairs(keys: np.ndarray, hashes: np.ndarray, marked: np.ndarray) -> pa.RecordBatch:
+    """Keys of texts with their hashes, and the keys ``marked`` with a null."""
+    hashes = pa.concat_arrays([pa.array(hashes.view(np.int64)), pa.nulls(len(marked), pa.int64())])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys, marked]), pa.int64()), hashes], names=["doc_id", "hash"])
 
 
 def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id`` and ``hash`` of windows of ``least_words`` words that stand in a document with a smaller id."""
+    """``doc_id`` and ``hash`` of windows of ``least_words`` words that stand in a document with a smaller id.
+
+    A document that has a window more than once itself also gets a row with a null ``hash``.
+    """
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +166,10 @@ def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
             for a, b in slices(batch.column(1)):
                 words = Words(batch.column(1)[a:b])
                 at = named_runs(words, least_words)[1]
-                yield _pairs(keys[a:b], words.text[at], window_hashes(words.hashes, run_length(least_words))[at])
+                text, hashes = words.text[at], window_hashes(words.hashes, run_length(least_words))[at]
+                # A run that its text repeats counts twice, so it is common even if no other text has it.
+                at = np.concatenate(_once(text, hashes))
+                yield _pairs(keys[a:b][text[at]], hashes[at], keys[:0])
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +179,9 @@ def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
                 # A window's run is named in its own document, so it is in that document's list if it is in any.
                 shared = np.unique(batch.column(2)[a:b].flatten().to_numpy().view(np.uint64))
                 at = np.flatnonzero(_among(named_runs(words, least_words)[0], shared))
-                yield _pairs(keys[a:b], words.text[at], words.windows(least_words)[0][at])
+                text, hashes = words.text[at], words.windows(least_words)[0][at]
+                at, again = _once(text, hashes)
+                yield _pairs(keys[a:b][text[at]], hashes[at], keys[a:b][np.unique(text[again])])
 
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Tables are written before they are joined, so Spark can split the rows of a very common passage.
@@ -176,8 +189,9 @@ def repeated_windows(docs: DataFrame, least_words: int) -> DataFrame:
     common = written(named.groupBy("hash").count().where("count > 1").select("hash"), "common_runs")
     shared = written(named.join(common, "hash"), "shared_runs").groupBy("doc_id").agg(F.collect_list("hash").alias("shared"))
     candidates = written(known.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(windows, "doc_id long, hash long"), "windows")
-    first = candidates.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return candidates.join(written(first.drop("last"), "first_windows"), "hash").where("doc_id > first").select("doc_id", "hash")
+    first = candidates.where("hash is not null").groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = candidates.join(written(first.drop("last"), "first_windows"), "hash").where("doc_id > first").select("doc_id", "hash")
+    return later.union(candidates.where("hash is null"))
 
 
 def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -192,11 +206,10 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return found
 
 
-def repeated_words(words: Words, known: np.ndarray, earlier: pa.Array, least_words: int) -> np.ndarray:
+def repeated_words(words: Words, earlier: pa.Array, least_words: int) -> np.ndarray:
     """Which words stand in a window whose hash is in their text's list in ``earlier``, or that stands further up in the text.
 
     Windows that overlap their first copy do not count, so that copy stays whole.
-    Texts that are not ``known`` lose nothing.
     """
     hashes, whole = words.windows(least_words)
     gone = np.zeros(len(words.hashes) + 1, dtype=np.int64)
@@ -211,7 +224,7 @@ def repeated_words(words: Words, known: np.ndarray, earlier: pa.Array, least_wor
         at = np.flatnonzero(whole & _among(hashes, twice))
         _, first, which = np.unique(hashes[at], return_index=True, return_inverse=True)
         found[at] |= at[first[which]] + least_words <= at
-    starts = np.flatnonzero(found & whole & known[words.text[: len(hashes)]])
+    starts = np.flatnonzero(found & whole)
     gone[starts] += 1
     np.subtract.at(gone, starts + least_words, 1)
     return np.cumsum(gone)[:-1] > 0
@@ -250,18 +263,24 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = 51) -> DataFrame:
     docs = docs.drop("words_removed")
     removed = "__earlier"
     repeats = repeated_windows(docs, least_words).groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_list("hash").alias(removed))
+    # Written first, so that the files of its shuffles can go before the texts are shuffled.
+    repeats = written(repeats, "repeats")
     columns = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, lists, known = batch.column("text"), batch.column(removed), batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+            texts, lists = batch.column("text"), batch.column(removed)
             counts, changed = np.zeros(len(texts), dtype=np.int64), {}
-            for a, b in slices(texts):
-                words = Words(texts[a:b])
-                gone = repeated_words(words, known[a:b], lists[a:b], least_words)
+            # Only texts with a list, be it empty, have repeats.
+            listed = np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False))
+            read, lists = texts.take(pa.array(listed)), lists.take(pa.array(listed))
+            for a, b in slices(read):
+                words = Words(read[a:b])
+                gone = repeated_words(words, lists[a:b], least_words)
                 for k in np.unique(words.text[gone]).tolist():
                     edges = np.flatnonzero(np.diff(gone[words.first[k] : words.first[k + 1]], prepend=False, append=False)).tolist()
-                    changed[a + k], counts[a + k] = without_runs(texts[a + k].as_py(), [(x, y - x) for x, y in zip(edges[::2], edges[1::2])])
+                    at = int(listed[a + k])
+                    changed[at], counts[at] = without_runs(texts[at].as_py(), [(x, y - x) for x, y in zip(edges[::2], edges[1::2])])
             mask = np.zeros(len(texts), dtype=bool)
             mask[list(changed)] = True
             texts = pc.replace_with_mask(texts, pa.array(mask), pa.array([changed[k] for k in sorted(changed)], texts.type))

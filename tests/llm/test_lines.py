@@ -1,6 +1,6 @@
 import random
 
-from stancetide.llm.lines import remove_repeated_lines, without_runs
+from stancetide.llm.lines import remove_repeated_lines, repeated_windows, without_runs
 
 
 def gone_words(docs, least):
@@ -69,3 +69,13 @@ def test_passage_without_sentence_ends(spark):
 def test_replaces_a_column_named_like_its_own(spark):
     docs = spark.createDataFrame([(1, "a b c", "x"), (2, "a b c", "x")], "doc_id long, text string, words_removed string")
     assert sorted(map(tuple, remove_repeated_lines(docs, 3).collect())) == [(1, "a b c", 0), (2, "", 3)]
+
+
+def test_only_texts_with_repeats_are_listed(spark):
+    """Texts made up for the test: one repeats itself, one repeats another, two have nothing to lose."""
+    passage, other = (" ".join(f"{c}{k}" for k in range(12)) for c in "pq")
+    docs = [(1, passage), (2, f"{other} and {other}"), (3, f"so {passage}"), (4, "nothing here is said twice, not even in another text of these")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    listed = {(r.doc_id, r.hash is None) for r in repeated_windows(docs, 12).collect()}
+    assert listed == {(2, True), (3, False)}
+    assert {r.doc_id: r.words_removed for r in remove_repeated_lines(docs, 12).collect()} == {1: 0, 2: 12, 3: 12, 4: 0}
