@@ -28,7 +28,7 @@ GROUP = 16
 WORDS = 256
 FREQUENT = 191
 HIDDEN = 24
-REMEMBERED = 500_000
+REMEMBERED = 50_000
 OFFSETS = (-2, -1, 1, 2)
 
 
@@ -51,32 +51,35 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-class Vocabulary(dict[str, int]):
-    """Numbers of words: 0 beyond the text's ends, then frequent words, then classes of endings.
+class Endings(dict[str, int]):
+    """Classes of rare words by their last two letters; at most ``REMEMBERED`` are kept once looked up."""
+
+    def __missing__(self, ending: str) -> int:
+        classes = WORDS - FREQUENT - 1
+        number = WORDS - classes + zlib.crc32(ending.encode("utf-8", "surrogatepass")) % classes
+        if len(self) < REMEMBERED:
+            self[ending] = number
+        return number
 
-    Rare words are remembered once looked up, at most ``REMEMBERED`` of them.
-    """
+
+class Vocabulary(dict[str, int]):
+    """Numbers of words: 0 beyond the text's ends, then frequent words, then classes of endings."""
 
     def __init__(self, frequent: list[str]) -> None:
         super().__init__((w, k + 1) for k, w in enumerate(frequent))
-        self.frequent = frequent
+        self.frequent, self.endings = frequent, Endings()
 
     def __missing__(self, word: str) -> int:
-        classes = WORDS - FREQUENT - 1
-        number = WORDS - classes + zlib.crc32(word[-2:].encode("utf-8", "surrogatepass")) % classes
-        if len(self) < REMEMBERED:
-            self[word] = number
-        return number
+        return self.endings[word[-2:]]
 
     def __reduce__(self):
         return Vocabulary, (self.frequent,)
 
-    def numbers(self, text: str | None) -> np.ndarray:
-        """The text's words as numbers, with ``SIDE`` zeros at either end."""
-        words = split_words(text)
-        found = np.zeros(len(words) + 2 * SIDE, dtype=np.int32)
-        found[SIDE : SIDE + len(words)] = list(map(self.__getitem__, words))
-        return found
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The words as numbers of one byte, with ``SIDE`` zeros at either end."""
+        frequent, endings = self.get, self.endings
+        found = bytes(SIDE) + bytes([frequent(w) or endings[w[-2:]] for w in words]) + bytes(SIDE)
+        return np.frombuffer(found, np.uint8)
 
 
 def class_sizes(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -95,11 +98,12 @@ def class_sizes(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return np.log(sizes)
 
 
-def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each group that occurs, with its rows."""
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(WORDS // GROUP + 1)).tolist()
-    return ((g, order[a:b]) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
+def _missed(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """By how much the softmax of each row of ``scores`` misses a 1 at its ``right`` column; in place."""
+    np.exp(scores, out=scores)
+    scores /= -(scores @ np.ones(scores.shape[1], scores.dtype))[:, None]
+    scores[np.arange(len(scores)), right] += 1
+    return scores
 
 
 class WindowNetwork:
@@ -111,65 +115,81 @@ class WindowNetwork:
         "word": (WORDS // GROUP, HIDDEN, GROUP), "word_bias": (WORDS // GROUP, GROUP),
     }
 
+    CUTS = np.cumsum([0, *(int(np.prod(s)) for s in SHAPES.values())]).tolist()
+
     def __init__(self, flat: np.ndarray | None = None) -> None:
-        sizes = [int(np.prod(s)) for s in self.SHAPES.values()]
         if flat is None:
-            flat = np.random.default_rng(3).normal(0, 0.1, sum(sizes))
+            flat = np.random.default_rng(3).normal(0, 0.1, self.CUTS[-1])
         self.flat = np.array(flat, dtype=np.float32)
-        parts = np.split(self.flat, np.cumsum(sizes)[:-1])
-        for (name, shape), part in zip(self.SHAPES.items(), parts):
-            setattr(self, name, part.reshape(shape))
+        for (name, shape), start, end in zip(self.SHAPES.items(), self.CUTS, self.CUTS[1:]):
+            setattr(self, name, self.flat[start:end].reshape(shape))
 
     def _hidden(self, numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
-        h = self.bias + self.embed[0][numbers[at + OFFSETS[0]]]
+        h = self.embed[0].take(numbers[at + OFFSETS[0]], axis=0)
+        h += self.bias
         for k, offset in enumerate(OFFSETS[1:], 1):
-            h += self.embed[k][numbers[at + offset]]
-        return np.tanh(h)
+            h += self.embed[k].take(numbers[at + offset], axis=0)
+        return np.tanh(h, out=h)
+
+    def _in_group(self, h: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """Scores of all words in the group of each target, and the rows of each group; targets come in order."""
+        cuts = np.searchsorted(target, np.arange(0, WORDS + 1, GROUP)).tolist()
+        groups = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        scores = self.word_bias.take(target // GROUP, axis=0)
+        for g, rows in groups:
+            scores[rows] += h[rows] @ self.word[g]
+        return scores, groups
 
     def log_probabilities(self, numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log-probability of the word at each place of ``at``, given those around it."""
-        h, target = self._hidden(numbers, at), numbers[at]
-        group, out = target // GROUP, np.empty(len(at), dtype=np.float32)
-        scores = h @ self.group + self.group_bias
-        out[:] = scores[np.arange(len(at)), group] - np.log(np.exp(scores).sum(axis=1))
-        for g, rows in _by_group(group):
-            scores = h[rows] @ self.word[g] + self.word_bias[g]
-            out[rows] += scores[np.arange(len(rows)), target[rows] % GROUP] - np.log(np.exp(scores).sum(axis=1))
+        order = np.argsort(numbers[at], kind="stable")
+        at = at[order]
+        h, target = self._hidden(numbers, at), numbers[at].astype(np.int64)
+        out, each = np.empty(len(at), dtype=np.float32), np.arange(len(at))
+        found = np.zeros(len(at), dtype=np.float32)
+        for scores, right in ((h @ self.group + self.group_bias, target // GROUP), (self._in_group(h, target)[0], target % GROUP)):
+            found += scores[each, right]
+            found -= np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
+        out[order] = found
         return out
 
     def gradient(self, numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Gradient of the mean log-probability over the places of ``at``, as one flat array."""
         found = WindowNetwork(np.zeros_like(self.flat))
-        h, target = self._hidden(numbers, at), numbers[at]
-        group, each = target // GROUP, np.arange(len(at))
-        miss = -np.exp(h @ self.group + self.group_bias)
-        miss /= -miss.sum(axis=1, keepdims=True)
-        miss[each, group] += 1
+        # In order of their targets, the places of a group stand together.
+        at = at[np.argsort(numbers[at], kind="stable")]
+        h, target = self._hidden(numbers, at), numbers[at].astype(np.int64)
+        miss = _missed(h @ self.group + self.group_bias, target // GROUP)
         found.group[:], found.group_bias[:] = h.T @ miss, miss.sum(axis=0)
         back = miss @ self.group.T
-        for g, rows in _by_group(group):
-            miss = -np.exp(h[rows] @ self.word[g] + self.word_bias[g])
-            miss /= -miss.sum(axis=1, keepdims=True)
-            miss[np.arange(len(rows)), target[rows] % GROUP] += 1
-            found.word[g], found.word_bias[g] = h[rows].T @ miss, miss.sum(axis=0)
-            back[rows] += miss @ self.word[g].T
+        scores, groups = self._in_group(h, target)
+        miss = _missed(scores, target % GROUP)
+        for g, rows in groups:
+            found.word[g] = h[rows].T @ miss[rows]
+            back[rows] += miss[rows] @ self.word[g].T
+        found.word_bias[[g for g, _ in groups]] = np.add.reduceat(miss, [rows.start for _, rows in groups], axis=0)
         back *= 1 - h * h
         found.bias[:] = back.sum(axis=0)
-        cells, flat = np.arange(HIDDEN), back.ravel()
-        for k, offset in enumerate(OFFSETS):
-            places = (numbers[at + offset][:, None] * HIDDEN + cells).ravel()
-            found.embed[k] = np.bincount(places, flat, WORDS * HIDDEN).reshape(WORDS, HIDDEN)
-        return found.flat / len(at)
+        # Rows of the same embedding stand together, so each is added up in one run.
+        near = np.concatenate([numbers[at + offset] + np.uint16(k * WORDS) for k, offset in enumerate(OFFSETS)])
+        times = np.bincount(near)
+        used = np.flatnonzero(times)
+        rows = back.take(np.argsort(near, kind="stable") % len(at), axis=0)
+        found.embed.reshape(-1, HIDDEN)[used] = np.add.reduceat(rows, (np.cumsum(times) - times)[used], axis=0)
+        found.flat /= len(at)
+        return found.flat
 
 
 def _windows(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch], first: int, stride: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers of each batch's texts end to end, and the places of every ``stride``-th word of each text from ``first`` on."""
     for batch in batches:
-        texts = [vocabulary.numbers(t.as_py()) for t in batch.column(0)]
+        texts = [vocabulary.numbers(split_words(t.as_py())) for t in batch.column(0)]
         if texts:
-            numbers = np.concatenate(texts)
-            within = np.concatenate([np.arange(len(t)) for t in texts])
-            yield numbers, np.flatnonzero((numbers > 0) & (within % stride == first % stride))
+            ends = np.cumsum([len(t) for t in texts]).tolist()
+            begin = SIDE + (first - SIDE) % stride
+            # Half as wide as usual numbers, as a batch has millions of words.
+            places = [np.arange(end - len(t) + begin, end - SIDE, stride, dtype=np.int32) for t, end in zip(texts, ends)]
+            yield np.concatenate(texts), np.concatenate(places)
 
 
 def train(docs: DataFrame, rounds: int = 2, stride: int = 2, batch: int = 512, rate: float = 0.01) -> tuple[Vocabulary, WindowNetwork, DataFrame, np.ndarray]:
@@ -195,8 +215,10 @@ def train(docs: DataFrame, rounds: int = 2, stride: int = 2, batch: int = 512, r
                 for at in range(0, len(places), batch):
                     step += 1
                     g = own.gradient(numbers, places[at : at + batch])
-                    m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-                    own.flat += rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+                    m += 0.1 * (g - m)
+                    g *= g
+                    v += 0.01 * (g - v)
+                    own.flat += rate / (1 - 0.9**step) * m / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
                 seen += len(places)
             if seen:
                 place = pa.array(np.arange(len(own.flat), dtype=np.int32))
@@ -224,7 +246,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
         for batch in batches:
             # Rare words take far more room than their texts, so they leave after every few documents.
             for at in range(0, batch.num_rows, 64):
-                keys, read = batch.column(0)[at : at + 64], batch.column(1)[at : at + 64].to_pylist()
+                keys, read = batch.column(0)[at : at + 64], [split_words(t.as_py()) for t in batch.column(1)[at : at + 64]]
                 texts = [vocabulary.numbers(t) for t in read]
                 numbers = np.concatenate(texts)
                 places = np.flatnonzero(numbers)
@@ -232,7 +254,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
                 lengths = np.array([len(t) - 2 * SIDE for t in texts])
                 totals = np.concatenate([[0.0], np.cumsum(scores - sizes[numbers[places]], dtype=np.float64)])
                 ends = np.cumsum(lengths)
-                rare = [list(compress(split_words(t), (n[SIDE:-SIDE] > FREQUENT).tolist())) for t, n in zip(read, texts)]
+                rare = [list(compress(t, (n[SIDE:-SIDE] > FREQUENT).tolist())) for t, n in zip(read, texts)]
                 yield pa.RecordBatch.from_arrays(
                     [keys, pa.array(lengths, pa.int64()), pa.array(totals[ends] - totals[ends - lengths]), pa.array(rare, pa.list_(pa.string()))],
                     names=["doc_id", "words", "least", "rare"],

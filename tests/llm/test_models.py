@@ -138,6 +138,14 @@ def test_rounds_cover_every_word():
     assert sorted(seen) == list(range(1, 9))
 
 
+def test_rare_words_take_no_lasting_memory():
+    """Words made up for the test: however many there are, only their one ending is kept, and each takes one byte."""
+    vocabulary = scoring.Vocabulary(["a"])
+    numbers = vocabulary.numbers(["a", *(f"rare{k}-xy" for k in range(1000))])
+    assert numbers.nbytes == 1001 + 2 * scoring.SIDE and len(set(numbers[3:-2].tolist())) == 1
+    assert len(vocabulary) == 1 and len(vocabulary.endings) == 1
+
+
 def test_language_model_on_odd_documents(odd_docs, no_docs):
     model = scoring.train(odd_docs)
     found = {r.doc_id: r for r in scoring.score_documents(odd_docs, *model).collect()}
