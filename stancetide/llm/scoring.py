@@ -11,13 +11,12 @@ word its share of all words in its class.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +28,28 @@ WORDS = 256
 FREQUENT = 191
 HIDDEN = 24
 REMEMBERED = 50_000
+TOGETHER = 1024
 OFFSETS = (-2, -1, 1, 2)
 
 
-def split_words(text: str | None) -> list[str]:
-    """Lower-cased words of a text, cut at white space."""
-    return (text or "").lower().split()
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """How many words each text has, cut at white space, the place of each word in a list, and that list.
+
+    Only the words in the list are lower-cased, so two of them can be equal.
+    """
+    trimmed = pc.utf8_trim_whitespace(texts)
+    words = pc.utf8_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    found = words.flatten().dictionary_encode()
+    lengths = pc.fill_null(pc.list_value_length(words), 0).to_numpy(zero_copy_only=False)
+    return lengths, found.indices.to_numpy(), [w.lower() for w in found.dictionary.to_numpy(zero_copy_only=False)]
+
+
+def end_to_end(lengths: np.ndarray, places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The words of all texts as numbers, each text between ``SIDE`` zeros; ``numbers`` are those of the list."""
+    found = np.zeros(len(places) + 2 * SIDE * len(lengths), np.uint8)
+    zeros = np.repeat(np.arange(SIDE, 2 * SIDE * len(lengths), 2 * SIDE), lengths)
+    found[np.arange(len(places)) + zeros] = numbers[places + SIDE]
+    return found
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -42,10 +57,13 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[str] = Counter()
-            for text in batch.column(0):
-                counts.update(split_words(text.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "count"])
+            parts = []
+            for at in range(0, batch.num_rows, TOGETHER):
+                _, places, words = split_words(batch.column(0)[at : at + TOGETHER])
+                parts.append(pa.table({"word": pa.array(words, pa.string()), "count": pa.array(np.bincount(places, minlength=len(words)), pa.int64())}))
+            if parts:
+                whole = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+                yield from whole.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
 
     parts = docs.select(F.col("text").cast("string")).mapInArrow(run, "word string, count long")
     return parts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -89,15 +107,27 @@ def class_sizes(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """
 
     @F.pandas_udf("int")
-    def number_of(words: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary[w] for w in words], dtype=np.int32)
+    def number_of(endings: pd.Series) -> pd.Series:
+        return pd.Series([vocabulary.endings[e] for e in endings], dtype=np.int32)
 
     sizes = np.ones(WORDS)
-    for number, total in counts.groupBy(number_of("word").alias("number")).agg(F.sum("count")).where(F.col("number") > FREQUENT).collect():
+    # Added up by ending first, so that Python sees few rows.
+    endings = counts.where(~F.col("word").isin(vocabulary.frequent)).groupBy(F.right("word", F.lit(2)).alias("ending")).agg(F.sum("count").alias("count"))
+    for number, total in endings.groupBy(number_of("ending").alias("number")).agg(F.sum("count")).collect():
         sizes[number] += total
     return np.log(sizes)
 
 
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Matrix product by blocks of rows, so small that one thread does each; several would mostly wait."""
+    if len(left) <= 512:
+        return left @ right
+    found = np.empty((len(left), right.shape[1]), np.float32)
+    for at in range(0, len(left), 512):
+        np.matmul(left[at : at + 512], right, out=found[at : at + 512])
+    return found
+
+
 def _missed(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
     """By how much the softmax of each row of ``scores`` misses a 1 at its ``right`` column; in place."""
     np.exp(scores, out=scores)
@@ -120,15 +150,21 @@ class WindowNetwork:
     def __init__(self, flat: np.ndarray | None = None) -> None:
         if flat is None:
             flat = np.random.default_rng(3).normal(0, 0.1, self.CUTS[-1])
-        self.flat = np.array(flat, dtype=np.float32)
+        self.flat = np.asarray(flat, dtype=np.float32)
         for (name, shape), start, end in zip(self.SHAPES.items(), self.CUTS, self.CUTS[1:]):
             setattr(self, name, self.flat[start:end].reshape(shape))
 
-    def _hidden(self, numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
-        h = self.embed[0].take(numbers[at + OFFSETS[0]], axis=0)
+    @staticmethod
+    def _near(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rows of the embeddings of the words around each place; one line for each of ``OFFSETS``."""
+        return numbers[at + np.array(OFFSETS, at.dtype)[:, None]] + np.arange(0, len(OFFSETS) * WORDS, WORDS, np.uint16)[:, None]
+
+    def _hidden(self, near: np.ndarray) -> np.ndarray:
+        embed = self.embed.reshape(-1, HIDDEN)
+        h = embed.take(near[0], axis=0)
         h += self.bias
-        for k, offset in enumerate(OFFSETS[1:], 1):
-            h += self.embed[k].take(numbers[at + offset], axis=0)
+        for line in near[1:]:
+            h += embed.take(line, axis=0)
         return np.tanh(h, out=h)
 
     def _in_group(self, h: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -137,19 +173,19 @@ class WindowNetwork:
         groups = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         scores = self.word_bias.take(target // GROUP, axis=0)
         for g, rows in groups:
-            scores[rows] += h[rows] @ self.word[g]
+            scores[rows] += _product(h[rows], self.word[g])
         return scores, groups
 
     def log_probabilities(self, numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log-probability of the word at each place of ``at``, given those around it."""
         order = np.argsort(numbers[at], kind="stable")
         at = at[order]
-        h, target = self._hidden(numbers, at), numbers[at].astype(np.int64)
+        h, target = self._hidden(self._near(numbers, at)), numbers[at].astype(np.int64)
         out, each = np.empty(len(at), dtype=np.float32), np.arange(len(at))
         found = np.zeros(len(at), dtype=np.float32)
-        for scores, right in ((h @ self.group + self.group_bias, target // GROUP), (self._in_group(h, target)[0], target % GROUP)):
+        for scores, right in ((_product(h, self.group) + self.group_bias, target // GROUP), (self._in_group(h, target)[0], target % GROUP)):
             found += scores[each, right]
-            found -= np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
+            found -= np.log(_product(np.exp(scores, out=scores), np.ones((scores.shape[1], 1), np.float32))[:, 0])
         out[order] = found
         return out
 
@@ -158,24 +194,30 @@ class WindowNetwork:
         found = WindowNetwork(np.zeros_like(self.flat))
         # In order of their targets, the places of a group stand together.
         at = at[np.argsort(numbers[at], kind="stable")]
-        h, target = self._hidden(numbers, at), numbers[at].astype(np.int64)
+        near = self._near(numbers, at)
+        h, target = self._hidden(near), numbers[at].astype(np.int64)
         miss = _missed(h @ self.group + self.group_bias, target // GROUP)
         found.group[:], found.group_bias[:] = h.T @ miss, miss.sum(axis=0)
         back = miss @ self.group.T
         scores, groups = self._in_group(h, target)
         miss = _missed(scores, target % GROUP)
+        inner = np.empty_like(back)
         for g, rows in groups:
-            found.word[g] = h[rows].T @ miss[rows]
-            back[rows] += miss[rows] @ self.word[g].T
+            own = miss[rows]
+            np.matmul(h[rows].T, own, out=found.word[g])
+            np.matmul(own, self.word[g].T, out=inner[rows])
+        back += inner
         found.word_bias[[g for g, _ in groups]] = np.add.reduceat(miss, [rows.start for _, rows in groups], axis=0)
         back *= 1 - h * h
         found.bias[:] = back.sum(axis=0)
         # Rows of the same embedding stand together, so each is added up in one run.
-        near = np.concatenate([numbers[at + offset] + np.uint16(k * WORDS) for k, offset in enumerate(OFFSETS)])
+        near = near.ravel()
         times = np.bincount(near)
         used = np.flatnonzero(times)
         rows = back.take(np.argsort(near, kind="stable") % len(at), axis=0)
-        found.embed.reshape(-1, HIDDEN)[used] = np.add.reduceat(rows, (np.cumsum(times) - times)[used], axis=0)
+        # Seen as complex numbers, two neighbours are added at a time.
+        sums = np.add.reduceat(rows.view(np.complex64), (np.cumsum(times) - times)[used], axis=0)
+        found.embed.reshape(-1, HIDDEN)[used] = sums.view(np.float32)
         found.flat /= len(at)
         return found.flat
 
@@ -183,12 +225,15 @@ class WindowNetwork:
 def _windows(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch], first: int, stride: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers of each batch's texts end to end, and the places of every ``stride``-th word of each text from ``first`` on."""
     for batch in batches:
-        texts = [vocabulary.numbers(split_words(t.as_py())) for t in batch.column(0)]
+        sizes, texts = [], []
+        for at in range(0, batch.num_rows, TOGETHER):
+            lengths, found, words = split_words(batch.column(0)[at : at + TOGETHER])
+            sizes += (lengths + 2 * SIDE).tolist()
+            texts.append(end_to_end(lengths, found, vocabulary.numbers(words)))
         if texts:
-            ends = np.cumsum([len(t) for t in texts]).tolist()
             begin = SIDE + (first - SIDE) % stride
             # Half as wide as usual numbers, as a batch has millions of words.
-            places = [np.arange(end - len(t) + begin, end - SIDE, stride, dtype=np.int32) for t, end in zip(texts, ends)]
+            places = [np.arange(end - size + begin, end - SIDE, stride, dtype=np.int32) for size, end in zip(sizes, np.cumsum(sizes).tolist())]
             yield np.concatenate(texts), np.concatenate(places)
 
 
@@ -207,18 +252,27 @@ def train(docs: DataFrame, rounds: int = 2, stride: int = 2, batch: int = 512, r
     for turn in range(rounds):
 
         def run(batches: Iterable[pa.RecordBatch], start=network.flat, turn=turn) -> Iterator[pa.RecordBatch]:
-            own, seen, step = WindowNetwork(start), 0, 0
-            m, v = np.zeros_like(own.flat), np.zeros_like(own.flat)
+            own, seen, step = WindowNetwork(start.copy()), 0, 0
+            m, v, change = np.zeros_like(own.flat), np.zeros_like(own.flat), np.empty_like(own.flat)
             rng = np.random.default_rng(turn)
             for numbers, places in _windows(vocabulary, batches, turn, stride):
                 places = rng.permutation(places)
                 for at in range(0, len(places), batch):
                     step += 1
                     g = own.gradient(numbers, places[at : at + batch])
-                    m += 0.1 * (g - m)
+                    # In place, as new arrays take longer than the sums.
+                    np.subtract(g, m, out=change)
+                    change *= 0.1
+                    m += change
                     g *= g
-                    v += 0.01 * (g - v)
-                    own.flat += rate / (1 - 0.9**step) * m / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+                    g -= v
+                    g *= 0.01
+                    v += g
+                    np.sqrt(np.divide(v, 1 - 0.99**step, out=g), out=g)
+                    g += 1e-6
+                    np.multiply(m, rate / (1 - 0.9**step), out=change)
+                    change /= g
+                    own.flat += change
                 seen += len(places)
             if seen:
                 place = pa.array(np.arange(len(own.flat), dtype=np.int32))
@@ -231,39 +285,43 @@ def train(docs: DataFrame, rounds: int = 2, stride: int = 2, batch: int = 512, r
     return vocabulary, network, counts, class_sizes(counts, vocabulary)
 
 
-def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, counts: DataFrame, sizes: np.ndarray) -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork, counts: DataFrame, sizes: np.ndarray, known: int = 500_000) -> DataFrame:
     """``doc_id``, its number of ``words``, their summed ``log_likelihood`` and the mean per word.
 
     A rare word's probability is that of its class times its part of the class's
-    words.  Its count is looked up by a join, as the table grows with the corpus;
-    a word that the corpus lacks counts as seen once.  A text without words has a
-    sum of 0 and no mean.
+    words.  Every task knows the counts of words that make up one in ``known`` of
+    the corpus or more, so of ``known`` words at most.  Those of all others are
+    looked up by a join, as their table grows with the corpus; a word that the
+    corpus lacks counts as seen once.  A text without words has a sum of 0 and no mean.
     """
     flat = network.flat
+    often = F.col("count") * known >= (counts.agg(F.sum("count")).first()[0] or 0)
+    common = counts.where(often).toPandas()
+    gain_of = dict(zip(common["word"], np.log(common["count"].to_numpy(np.float64)).tolist())) | dict.fromkeys(vocabulary.frequent, 0.0)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = WindowNetwork(flat)
         for batch in batches:
-            # Rare words take far more room than their texts, so they leave after every few documents.
-            for at in range(0, batch.num_rows, 64):
-                keys, read = batch.column(0)[at : at + 64], [split_words(t.as_py()) for t in batch.column(1)[at : at + 64]]
-                texts = [vocabulary.numbers(t) for t in read]
-                numbers = np.concatenate(texts)
+            for at in range(0, batch.num_rows, TOGETHER):
+                lengths, found, words = split_words(batch.column(1)[at : at + TOGETHER])
+                numbers = end_to_end(lengths, found, vocabulary.numbers(words))
                 places = np.flatnonzero(numbers)
                 scores = np.concatenate([own.log_probabilities(numbers, places[k : k + 8192]) for k in range(0, len(places), 8192)] or [np.empty(0)])
-                lengths = np.array([len(t) - 2 * SIDE for t in texts])
-                totals = np.concatenate([[0.0], np.cumsum(scores - sizes[numbers[places]], dtype=np.float64)])
-                ends = np.cumsum(lengths)
-                rare = [list(compress(t, (n[SIDE:-SIDE] > FREQUENT).tolist())) for t, n in zip(read, texts)]
+                gains = np.array([gain_of.get(w, np.nan) for w in words], dtype=np.float64)
+                rare = np.isnan(gains)[found]
+                totals = np.concatenate([[0.0], np.cumsum(scores - sizes[numbers[places]] + np.nan_to_num(gains)[found])])
+                ends = np.concatenate([[0], np.cumsum(lengths)])
+                cuts = np.concatenate([[0], np.cumsum(rare)])[ends]
+                left = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(words, pa.string()).take(pa.array(found[rare])))
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(lengths, pa.int64()), pa.array(totals[ends] - totals[ends - lengths]), pa.array(rare, pa.list_(pa.string()))],
+                    [batch.column(0)[at : at + TOGETHER], pa.array(lengths, pa.int64()), pa.array(np.diff(totals[ends])), left],
                     names=["doc_id", "words", "least", "rare"],
                 )
 
     scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, words long, least double, rare array<string>")
     # The row numbers are written, so that both sides of the last join read the same ones.
     scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    repeated = counts.where("count > 1").select("word", F.log("count").alias("gain"))
+    repeated = counts.where((F.col("count") > 1) & ~often).select("word", F.log("count").alias("gain"))
     gains = scored.select("row", F.explode("rare").alias("word")).join(repeated, "word").groupBy("row").agg(F.sum("gain").alias("gain"))
     whole = scored.drop("rare").join(gains, "row", "left").select("doc_id", "words", (F.col("least") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood"))
     return whole.withColumn("mean_log_likelihood", F.when(F.col("words") > 0, F.col("log_likelihood") / F.col("words")))

@@ -131,6 +131,29 @@ def test_rare_words_score_by_their_own_counts(spark):
     assert np.isclose(found[0] - found[1], np.log(6)) and np.isclose(found[1], found[2]) and found[3] < found[2]
 
 
+def test_only_words_that_few_texts_use_are_joined(spark, monkeypatch):
+    """Made-up words: tasks know the counts of common ones, and scores are the same as if all were joined."""
+    kept = {}
+    monkeypatch.setattr(scoring, "written", lambda df, name: kept.setdefault(name, df.localCheckpoint()))
+    common = " ".join(f"c{k}" for k in range(scoring.FREQUENT)) + " "
+    texts = [common * 90 + "often-xy " * 60 + "seldom-xy " * 2, "Often-XY seldom-xy never-xy c1", None, " \u2003 "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = scoring.train(docs.where("doc_id = 0"))
+    found = []
+    for known, joined in ((1000, ["seldom-xy", "never-xy"]), (1, ["often-xy", "seldom-xy", "never-xy"])):
+        found.append({r.doc_id: r.log_likelihood for r in scoring.score_documents(docs, *model, known=known).collect()})
+        assert kept.pop("scored").where("doc_id = 1").first().rare == joined
+    assert all(np.isclose(found[0][k], found[1][k]) for k in range(4)) and found[0][2] == found[0][3] == 0
+
+
+def test_words_are_split_as_python_does():
+    """Texts made up for the test, with letters that change in lower case and every kind of white space."""
+    texts = [None, "", " \n", "The the THE", "\u0130x \u039f\u03a3 \u039f\u03a3.\u03a3", "".join(f"a{chr(c)}" for c in range(0x3001) if chr(c).isspace()), "a\x00b \U0001f600 \u200d"]
+    lengths, places, words = scoring.split_words(pa.array(texts, pa.string()))
+    want = [(t or "").lower().split() for t in texts]
+    assert lengths.tolist() == [len(w) for w in want] and [words[k] for k in places] == sum(want, [])
+
+
 def test_rounds_cover_every_word():
     batches = [pa.RecordBatch.from_arrays([pa.array(["a b c d e", None, "f", "g h"])], names=["text"])]
     vocabulary = scoring.Vocabulary(list("abcdefgh"))
