@@ -11,8 +11,8 @@ a merge of these skybands holds every term of the exact top k.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ from stancetide.operators.posts import top_n_per_group
 # A term's frequency is 1 + floor(SCALE * (count + SMOOTHING) / (total + SMOOTHING * terms)).
 SCALE = 1_000_000_000
 SMOOTHING = 5
-# Distinct terms that a task counts before it passes them on.
-COUNTED_TERMS = 200_000
+# Terms that a task counts before it passes them on, unless a single text has more.
+COUNTED_TERMS = 1_000_000
 # Terms compared with a skyband, or pairs of sources, at once.
 BLOCK = 256
 # ASCII letters in lower case; every other ASCII character ends a term.
@@ -36,26 +36,37 @@ GROUP = ["lang", "source"]
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each term, and documents with it, by language and source."""
-    counted: dict[tuple, list[Counter]] = {}
-
-    def rows() -> pa.RecordBatch:
-        found = [(*group, t, n, docs[t]) for group, (terms, docs) in counted.items() for t, n in terms.items()]
-        lang, source, term, count, docs = zip(*found)
-        columns = [pa.array(lang, pa.string()), pa.array(source, pa.string()), pa.array(term, pa.binary()), pa.array(count, pa.int64()), pa.array(docs, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "count", "docs"])
+    """Occurrences of each term, and documents with it, by language and source.
 
+    A batch is counted in parts, so a term can come more than once; memory depends on
+    the size of a part and not on how many different terms a batch has.
+    """
     for batch in batches:
-        for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
-            terms, docs = counted.setdefault((lang, source), [Counter(), Counter()])
-            words = Counter(text.translate(_LETTERS).split())
-            terms.update(words)
-            docs.update(words.keys())
-        if sum(len(terms) for terms, _ in counted.values()) > COUNTED_TERMS:
-            yield rows()
-            counted.clear()
-    if any(terms for terms, _ in counted.values()):
-        yield rows()
+        # Two terms have a space between them, so n bytes hold at most (n + 1) / 2 terms.
+        most = np.cumsum((pc.binary_length(batch["text"]).to_numpy() + 1) // 2)
+        cuts = np.flatnonzero(np.diff(most // COUNTED_TERMS)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield _counted(batch.slice(start, end - start))
+
+
+def _counted(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """The same for a few documents, with one row for each term of a language and source."""
+    plain = pa.array([text.translate(_LETTERS) for text in docs["text"].to_pylist()], pa.binary())
+    split = pc.ascii_split_whitespace(plain.view(pa.string()))
+    words = split.flatten().dictionary_encode()
+    size = len(words.dictionary)
+    lang, source = (docs[name].dictionary_encode() for name in GROUP)
+    group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+    # Each term of each document once, then each term of each group once.
+    pairs, times = np.unique(pc.list_parent_indices(split).to_numpy() * size + words.indices.to_numpy(), return_counts=True)
+    doc, word = np.divmod(pairs, size)
+    _, first, place = np.unique(group[doc] * size + word, return_index=True, return_inverse=True)
+    count = np.zeros(len(first), np.int64)
+    np.add.at(count, place, times)
+    groups, term = docs.select(GROUP).take(pa.array(doc[first])), words.dictionary.take(pa.array(word[first]))
+    columns = [groups["lang"], groups["source"], term.cast(pa.binary()), pa.array(count), pa.array(np.bincount(place, minlength=len(first)), pa.int64())]
+    found = pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "count", "docs"])
+    return found.filter(pc.not_equal(term, ""))  # Space at either end of a text leaves an empty word.
 
 
 def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:

@@ -1,5 +1,6 @@
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stancetide.llm import divergence, queries
@@ -43,6 +44,19 @@ def test_small_batches_change_nothing(spark, odd_docs):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_terms_are_passed_on_within_a_batch(monkeypatch):
+    monkeypatch.setattr(divergence, "COUNTED_TERMS", 500)
+    # Made-up words, all different but for one that every text has twice; texts without words stand between them.
+    texts = [" ".join(["Same", *(chr(0x4E00 + k) + chr(0x4E00 + n) for n in range(40)), "same."]) if k % 3 else " . " for k in range(300)]
+    docs = pa.record_batch({"lang": ["en"] * 300, "source": ["a", "b"] * 150, "text": pa.array([t.encode() for t in texts])})
+    found = list(divergence._count_terms([docs, docs.slice(0, 0)]))
+    assert max(map(len, found)) <= 500
+    rows = pa.Table.from_batches(found).group_by(["source", "term"]).aggregate([("count", "sum"), ("docs", "sum")]).to_pylist()
+    assert len(rows) == 200 * 40 + 2
+    assert sorted((r["source"], r["count_sum"], r["docs_sum"]) for r in rows if r["term"] == b"same") == [("a", 200, 100), ("b", 200, 100)]
+    assert all(r["count_sum"] == r["docs_sum"] == 1 for r in rows if r["term"] != b"same")
+
+
 def test_few_rows(spark, no_docs):
     assert divergence.source_divergence(no_docs).count() == 0
     docs = spark.createDataFrame([("en", "a", "..."), ("en", "b", None), (None, None, "Äpfel äpfel ÄPFEL")], "lang string, source string, text string")
