Most repeated posts: rank texts before counting their senders

Symptom: most_repeated_posts shuffled every text three times, once to drop landed copies, once per sender and once per text, though it returns only a few texts per subject.
Evidence: over 0.06 GB of messages it wrote 269 MB of shuffle and read 269 MB, with 0.27 GB of disk in use.
Fix: texts are ranked by their copies first; the ranked texts, at most k per subject, are broadcast, and only posts with one of them are shuffled by sender. Both steps read the same shuffle of decoded posts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 411 -> 453 s, shuffle 2.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 403 -> 319 MB; at 6 GB of input CPU 1704 -> 1662 s, shuffle 17.13 -> 10.78 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 419 -> 418 s, shuffle 2.76 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 403 -> 319 MB.

@@ -190,13 +190,18 @@ def top_posters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
 
 
 def most_repeated_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` most repeated texts per subject, with copies and distinct senders."""
-    per_user = _posts(spark, tables_dir, "username", "tweet").groupBy("subject", "tweet", "username").agg(F.count(F.lit(1)).alias("n"))
-    per_text = per_user.groupBy("subject", "tweet").agg(
-        F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("users")
-    )
-    ranked = top_n_per_group(per_text, ["subject"], [F.desc("copies"), F.asc("tweet")], k)
-    return ranked.select("subject", "rank", "tweet", "copies", "users")
+    """The ``k`` most repeated texts per subject, with copies and distinct senders.
+
+    Texts are ranked first, so only posts with one of these few texts are shuffled by sender.
+    """
+    posts = _posts(spark, tables_dir, "username", "tweet")
+    copies = posts.groupBy("subject", "tweet").agg(F.count(F.lit(1)).alias("copies"))
+    ranked = top_n_per_group(copies, ["subject"], [F.desc("copies"), F.asc("tweet")], k)
+    # At most k rows per subject, however many posts there are.
+    top = F.broadcast(ranked.withColumnsRenamed({"subject": "_subject", "tweet": "_tweet"}))
+    # Plain equality would add null filters to this use of the posts only, and Spark would decode and shuffle them twice.
+    same_text = F.col("subject").eqNullSafe(F.col("_subject")) & F.col("tweet").eqNullSafe(F.col("_tweet"))
+    return posts.join(top, same_text).groupBy("subject", "rank", "tweet", "copies").agg(F.count_distinct("username").alias("users"))
 
 
 def distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
