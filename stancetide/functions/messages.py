Totals of unique posts: shuffle digests instead of texts

Symptom: unique_post_totals returns only counts, but sent every username and tweet through two shuffles to compare posts.
Evidence: over 0.06 GB of messages it wrote and read 237 MB of shuffle, nearly all of it texts.
Fix: each post's username and tweet are replaced by their SHA-256 digest before landed copies are dropped, and the earliest copy of a post is carried once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 441 -> 414 s, shuffle 2.45 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 386 -> 268 MB; at 6 GB of input CPU 1760 -> 1469 s, shuffle 15.13 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 3.66 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 427 -> 429 s, shuffle 2.45 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 386 -> 268 MB.

@@ -105,6 +105,15 @@ def encode_post(username: Column | str = "username", tweet: Column | str = "twee
     return F.to_json(F.struct(u.alias("username"), t.alias("tweet")), {"ignoreNullFields": "false"})
 
 
+def post_digest(username: Column | str = "username", tweet: Column | str = "tweet") -> Column:
+    """32 bytes that are equal only for posts with the same username and tweet (their SHA-256).
+
+    They stand for long texts where a job compares posts but doesn't return them.
+    The length in front keeps apart posts that differ in where the username ends.
+    """
+    return F.unhex(F.sha2(F.concat(F.length(username), F.lit(":"), username, tweet), 256))
+
+
 SOURCE_HEADER, POSITION_HEADER = "source", "position"
 
 

@@ -211,12 +211,13 @@ def distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unique_post_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive and Negative over one representative per distinct post (its
-    earliest copy), with all posts and distinct posts counted."""
-    p = _posts(spark, tables_dir)
-    order = F.struct("ts", "partition", "offset")
-    groups = p.groupBy("subject", "username", "tweet").agg(
-        F.count(F.lit(1)).alias("copies"), F.min_by(F.struct(*RECORD_KEY), order).alias("rep")
-    )
+    earliest copy), with all posts and distinct posts counted.
+
+    No text is returned, so digests are shuffled in place of usernames and tweets.
+    """
+    p = _posts(spark, tables_dir, "ts", "digest")
+    earliest = F.min(F.struct("ts", "partition", "offset", "topic"))
+    groups = p.groupBy("subject", "digest").agg(F.count(F.lit(1)).alias("copies"), earliest.alias("rep"))
     labelled = groups.withColumn("label", baseline_label("rep.topic", "rep.partition", "rep.offset"))
     return labelled.groupBy("subject").agg(
         F.count_if(F.col("label") == POSITIVE).alias("positive"),

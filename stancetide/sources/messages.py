@@ -21,6 +21,7 @@ from stancetide.functions.messages import (
     SOURCE_HEADER,
     header,
     is_valid_post,
+    post_digest,
     quarantine_reason,
     subject_of_topic,
     value_text,
@@ -88,13 +89,14 @@ POST_FIELDS = ("ts", "username", "tweet")
 def valid_posts(messages: DataFrame, fields: tuple[str, ...] = POST_FIELDS) -> DataFrame:
     """Records once each whose username and tweet are non-null and non-empty
     (tested before stripping), decoded: the record key, ``subject`` and the
-    requested ``fields`` (any of ``ts``, ``username``, ``tweet``).
+    requested ``fields`` (any of ``ts``, ``username``, ``tweet`` and ``digest``,
+    which stands for username and tweet where only their equality matters).
 
     The validity filter runs before copies are removed, since both copies of a
     record agree on it, and only the requested fields are carried through the
     de-duplication shuffle: a job that counts posts shuffles record keys only.
     """
-    decoded = decode_messages(messages).where(is_valid_post("username", "tweet"))
+    decoded = decode_messages(messages).where(is_valid_post("username", "tweet")).withColumn("digest", post_digest())
     return unique_records(decoded.select(*RECORD_KEY, "subject", *fields))
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
+import re
 
 import pytest
 
@@ -58,3 +60,25 @@ def test_most_repeated_posts(spark, landed):
 
 def test_ranking_and_counting_senders_share_one_shuffle_of_the_posts(spark, landed):
     assert "ReusedExchange" in _final_plan(messages.most_repeated_posts(spark, landed))
+
+
+def test_unique_post_totals(spark, landed):
+    def positive(key: str) -> bool:
+        return int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) % 2 == 1
+
+    # All posts of a subject, and the earliest record of each distinct one.
+    subjects = {
+        "x": (8, ["x_posts:0:1", "x_posts:1:1", "x_posts:1:2", "x_posts:1:3", "x_posts:1:4", "x:5:9"]),
+        "y": (2, ["y_posts:0:0", "y_posts:0:1"]),
+        None: (1, ["3:0"]),
+    }
+    got = {r["subject"]: tuple(r)[1:] for r in messages.unique_post_totals(spark, landed).collect()}
+    for subject, (posts, first) in subjects.items():
+        up = sum(map(positive, first))
+        assert got.pop(subject) == (up, len(first) - up, posts, len(first))
+    assert not got
+
+
+def test_totals_of_unique_posts_shuffle_no_texts(spark, landed):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", _final_plan(messages.unique_post_totals(spark, landed)))
+    assert shuffles and not any("tweet" in keys or "username" in keys for keys in shuffles)
