@@ -82,3 +82,27 @@ def test_unique_post_totals(spark, landed):
 def test_totals_of_unique_posts_shuffle_no_texts(spark, landed):
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", _final_plan(messages.unique_post_totals(spark, landed)))
     assert shuffles and not any("tweet" in keys or "username" in keys for keys in shuffles)
+
+
+def test_distinct_posts(spark, landed):
+    def at(hour):
+        return hour and hour.replace(tzinfo=None)
+
+    want = {
+        ("x", "ann", "vote", 3, at(T[1]), 0, 1),
+        ("x", "bob", "vote", 1, at(T[2]), 1, 1),
+        ("x", "bob", "Vote", 1, at(T[2]), 1, 2),
+        ("x", "a", "b:c", 1, at(T[0]), 1, 3),
+        ("x", "a:b", "c", 1, at(T[0]), 1, 4),
+        ("x", "cem", "b:c", 1, at(T[4]), 5, 9),
+        ("y", "ann", "vote", 1, None, 0, 0),
+        ("y", "ann", " ", 1, at(T[5]), 0, 1),
+        (None, "ann", "vote", 1, at(T[0]), 3, 0),
+    }
+    assert {*map(tuple, messages.distinct_posts(spark, landed).collect())} == want
+
+
+def test_distinct_posts_shuffle_the_first_copy_once(spark, landed):
+    # min_by would shuffle the first copy both as the value and as what it is ordered by.
+    plan = _final_plan(messages.distinct_posts(spark, landed))
+    assert "partial_min(" in plan and "min_by(" not in plan
